@@ -48,10 +48,15 @@ def due_fixed(anchor: Column, hours: Column) -> Column:
     return plus_hours(anchor, hours)
 
 
+def jitter_at(anchor: Column, hours: Column, minute: Column) -> Column:
+    """Jitter with given draws: ``hours`` whole hours later, minute replaced."""
+    return with_minute(plus_hours(anchor, hours), minute)
+
+
 def due_jittered(anchor: Column, lo: Column, hi: Column, seed, keys: list[Column]) -> Column:
     hours = draw_between(seed, keys, "hour", lo, hi)
     minute = draw_index(seed, keys, "minute", 60)
-    return with_minute(plus_hours(anchor, hours), minute)
+    return jitter_at(anchor, hours, minute)
 
 
 def _second_of_day(ts: Column) -> Column:
@@ -75,14 +80,19 @@ def next_opening_day(anchor: Column) -> Column:
     return F.when(before_opening, day).otherwise(F.date_add(day, step))
 
 
-def due_business_hours(anchor: Column, fraction_nanos: Column, seed, keys: list[Column]) -> Column:
-    hours = draw_index(seed, keys, "hour", 2)
-    minute = draw_index(seed, keys, "minute", 60)
+def business_at(anchor: Column, fraction_nanos: Column, hours: Column, minute: Column) -> Column:
+    """Business hours with given draws (``hours`` 0 or 1 after opening)."""
     opening = next_opening_day(anchor).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(OPENING_HOUR) + hours, minute, F.lit(0))
     return F.when(business_is_open(anchor, fraction_nanos), plus_hours(anchor, 1)).otherwise(opening)
 
 
+def due_business_hours(anchor: Column, fraction_nanos: Column, seed, keys: list[Column]) -> Column:
+    hours = draw_index(seed, keys, "hour", 2)
+    minute = draw_index(seed, keys, "minute", 60)
+    return business_at(anchor, fraction_nanos, hours, minute)
+
+
 def night_hour_from_index(index: Column) -> Column:
     return F.when(index < 6, index).otherwise(index + 12)
 
@@ -92,11 +102,16 @@ def night_offset_hours(base_hour: Column, night_hour: Column) -> Column:
     return F.when(night_hour >= EVENING_FROM_HOUR, diff).otherwise(24 - diff)
 
 
-def due_night_window(anchor: Column, seed, keys: list[Column]) -> Column:
+def night_at(anchor: Column, night_hour: Column, minute: Column) -> Column:
+    """Night window with given draws (``night_hour`` in 0..5 or 18..23)."""
     base = plus_hours(anchor, 12)
+    return with_minute(plus_hours(base, night_offset_hours(F.hour(base), night_hour)), minute)
+
+
+def due_night_window(anchor: Column, seed, keys: list[Column]) -> Column:
     night_hour = night_hour_from_index(draw_index(seed, keys, "hour", len(NIGHT_HOURS)))
     minute = draw_index(seed, keys, "minute", 60)
-    return with_minute(plus_hours(base, night_offset_hours(F.hour(base), night_hour)), minute)
+    return night_at(anchor, night_hour, minute)
 
 
 def due_never() -> Column:
