@@ -45,10 +45,16 @@ def event_name(value: Column) -> Column:
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
-    """Add ``body`` (the parsed JSON) and ``kind`` (null when not handled)."""
+    """Add ``body`` (the parsed JSON) and ``kind`` (null when not handled).
+
+    The parse sits in a one-element ``explode``: the optimizer pushes filters
+    through projections by copying the projected expression into the filter,
+    which would parse each value again for every field a filter reads.  A
+    generator output cannot be inlined, so every value is parsed exactly once.
+    """
     kind = F.lit(None).cast("string")
     body = F.from_json(F.col("value"), MESSAGE_BODY, _JSON_OPTIONS)
-    parsed = messages.withColumn("body", body)
+    parsed = messages.select(*messages.columns, F.explode(F.array(body)).alias("body"))
     name = F.col("body").getField("@event_name")
     for event, label in EVENT_KINDS.items():
         kind = F.when(name == event, F.lit(label)).otherwise(kind)

@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.schemas import TABLE_SCHEMAS
 
+# Tables whose rows are expensive to process (JSON parsing): when the files
+# give fewer scan partitions than the cluster has cores, the rows are spread
+# round-robin first.  Large inputs already have more partitions than cores and
+# are read as they are.
+_SPREAD_WHEN_NARROW = {"messages"}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -18,7 +24,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``tables_dir/<name>.parquet``."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    if name in _SPREAD_WHEN_NARROW:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
