@@ -75,9 +75,8 @@ class VersionedTable:
         if self.sort_column:
             out = out.sortWithinPartitions(self.sort_column)
         out.write.mode("overwrite").parquet(self._data_path(version))
-        count = self.spark.read.schema(self.schema).parquet(self._data_path(version)).count()
         record = self.spark.createDataFrame(
-            [(version, high_water_mark, batch_id, count)], _COMMIT_SCHEMA)
+            [(version, high_water_mark, batch_id, None)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
         return version
 
