@@ -14,6 +14,7 @@ from casewatch.operators.changelog import snapshot_deletes, snapshot_upserts
 from casewatch.operators.messages import (
     event_name, parse_snapshots, snapshot_rows, state_change_rows,
 )
+from casewatch.operators.ordered import with_max_before, with_next
 from casewatch.operators.policy import open_rows, with_policy
 from casewatch.operators.reminders import _ts, due_rows
 
@@ -114,14 +115,17 @@ def heavy_message_keys(messages: DataFrame, min_share: float = HEAVY_KEY_SHARE)
 
 def ordered_changes(messages: DataFrame) -> DataFrame:
     """Valid state changes with republished copies removed, with the next
-    change of the same period (``next_state``, ``next_changed_at``)."""
+    change of the same period (``next_state``, ``next_changed_at``).
+
+    The neighbour is found with :func:`casewatch.operators.ordered.with_next`,
+    which keeps a period with a very long history spread over many tasks.
+    """
     changes = (state_change_rows(messages)
                .select("seq", "period_id", "state", "changed_at", "changed_at_nanos")
                .groupBy("period_id", "state", "changed_at", "changed_at_nanos")
                .agg(F.min("seq").alias("seq")))
-    w = Window.partitionBy("period_id").orderBy("changed_at", "changed_at_nanos", "seq")
-    return (changes.withColumn("next_state", F.lead("state").over(w))
-            .withColumn("next_changed_at", F.lead("changed_at").over(w)))
+    return with_next(changes, "period_id", ["changed_at", "changed_at_nanos", "seq"],
+                     ["state", "changed_at"])
 
 
 def state_transitions(messages: DataFrame) -> DataFrame:
@@ -156,10 +160,8 @@ def late_changes(messages: DataFrame) -> DataFrame:
     """Changes that arrived after a strictly newer change of their period."""
     changes = state_change_rows(messages).select(
         "seq", "period_id", "changed_at", "changed_at_nanos", "published_at")
-    before = Window.partitionBy("period_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    newest = F.max(F.struct("changed_at", "changed_at_nanos")).over(before)
-    flagged = changes.withColumn("newest", newest)
+    flagged = with_max_before(changes, "period_id", ["seq"],
+                              F.struct("changed_at", "changed_at_nanos"), "newest")
     late = flagged.filter(F.col("newest").isNotNull() & (
         F.col("newest") > F.struct("changed_at", "changed_at_nanos")))
     return late.select(
