@@ -69,11 +69,12 @@ def reminded_state(state: DataFrame, policy: DataFrame, as_of, seed=DEFAULT_SEED
     next_due = R.due_time(F.col("rule"), F.col("lo_hours"), F.col("hi_hours"), as_of_col,
                           R.anchor_fraction_nanos(F.lit(False), F.lit(0), as_of_col), seed,
                           [F.col("period_id"), F.col("state"), new_count])
-    out = (ruled
-           .withColumn("next_due", F.when(is_due, next_due).otherwise(F.col("next_due")))
-           .withColumn("last_reminded_at", F.when(is_due, as_of_col)
+    due = F.col("_due")
+    out = (ruled.withColumn("_due", is_due)
+           .withColumn("next_due", F.when(due, next_due).otherwise(F.col("next_due")))
+           .withColumn("last_reminded_at", F.when(due, as_of_col)
                        .otherwise(F.col("last_reminded_at")))
-           .withColumn("reminder_count", F.when(is_due, new_count)
+           .withColumn("reminder_count", F.when(due, new_count)
                        .otherwise(F.col("reminder_count"))))
     return out.select(*state.columns)
 
