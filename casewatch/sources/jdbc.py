@@ -69,3 +69,32 @@ def export_state_jdbc(state: DataFrame, url: str, target: str = "paminnelse",
         statement.close()
     finally:
         connection.close()
+
+
+def read_state_jdbc(spark, url: str, table: str = "paminnelse",
+                    properties: dict[str, str] | None = None, partitions: int = 16):
+    """Import the relational reminder table as reminder rows.
+
+    The read is split into ``partitions`` ranges of the table's numeric ``id``
+    column so several connections read in parallel.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .options(**(properties or {})))
+    bounds = (reader.option("dbtable", f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b")
+              .load().first())
+    rows = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+            .options(**(properties or {}))
+            .option("partitionColumn", "id").option("lowerBound", bounds[0] or 0)
+            .option("upperBound", (bounds[1] or 0) + 1).option("numPartitions", partitions)
+            .load())
+    return rows.select(
+        F.col("vedtaksperiode_id").alias("period_id"), F.col("fnr").alias("person_id"),
+        F.col("organisasjonsnummer").alias("org_id"), F.col("tilstand").alias("state"),
+        F.col("endringstidspunkt").cast("timestamp_ntz").alias("changed_at"),
+        F.col("endringstidspunkt_nanos").cast("bigint").alias("changed_at_nanos"),
+        F.col("neste_paminnelsetidspunkt").cast("timestamp_ntz").alias("next_due"),
+        F.col("antall_ganger_paminnet").cast("int").alias("reminder_count"),
+        F.lit(None).cast("timestamp_ntz").alias("last_reminded_at"),
+        F.col("skal_reberegnes").alias("recompute"),
+        F.col("data").cast("string").alias("payload"),
+        F.col("opprettet").cast("timestamp").alias("created_at"))
