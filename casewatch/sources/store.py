@@ -93,6 +93,10 @@ class BatchSink:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").format(self.fmt).save(f"{self.root}/batch={batch_id:010d}")
 
+    def exists(self) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:

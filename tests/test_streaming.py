@@ -54,3 +54,23 @@ def test_stream_equals_batch_across_restart(spark):
     batch = jobs.maintain_reminder_state(spark, tables)
     assert _state(ws.state.read()) == _state(batch)
     assert len(ws.state.commits()) >= 3
+
+
+def test_keyed_state_stream_equals_batch_across_restart(spark):
+    from casewatch.streaming.keyed_state import current_rows, maintain_keyed_state_stream
+    tables = data_dir("sf0.01")
+    landing = _land_in_parts(spark, tables, 3)
+    stored = read_table(spark, tables, "reminder_state")
+    policy = read_table(spark, tables, "reminder_policy")
+    ws = Workspace.fresh(spark, "keyed-test")
+    folders = sorted(os.listdir(landing))
+    source = tempfile.mkdtemp(prefix="source-")
+    schema = read_table(spark, tables, "messages").schema
+    for names in (folders[:1], folders[1:]):
+        for name in names:
+            os.symlink(os.path.join(landing, name), os.path.join(source, name))
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", 1).parquet(source))
+        maintain_keyed_state_stream(stream, stored, policy, ws)
+    batch = jobs.maintain_reminder_state(spark, tables)
+    assert _state(current_rows(ws, stored)) == _state(batch)
