@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions.timestamps import (
@@ -38,11 +38,19 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     return per_text.filter(F.col("rows") > 1).select("first_seq", "seqs", "rows")
 
 
+def json_event_name(value: Column) -> Column:
+    """``@event_name`` when the value is a JSON object and the name a JSON string."""
+    parsed = F.try_parse_json(value)
+    name = F.variant_get(parsed, "$['@event_name']", "variant")
+    return F.when(F.schema_of_variant(name) == "STRING",
+                  F.variant_get(parsed, "$['@event_name']", "string"))
+
+
 def message_rate_hourly(messages: DataFrame) -> DataFrame:
     """Messages per UTC hour of arrival and event name."""
     named = unique_messages(messages.select("seq", "published_at", "value")).select(
         F.window("published_at", "1 hour").getField("start").alias("window_start"),
-        event_name(F.col("value")).alias("event_name"))
+        json_event_name(F.col("value")).alias("event_name"))
     return named.groupBy("window_start", "event_name").agg(F.count("*").alias("messages"))
 
 
@@ -339,21 +347,30 @@ def stale_sends(sends: DataFrame, state: DataFrame) -> DataFrame:
 def reminder_response(sends: DataFrame, messages: DataFrame) -> DataFrame:
     """Per state, the share of reminders answered by a state change within a day.
 
-    The answer search is a range join on the period: each send is joined
-    with its period's changes and the time condition filtered, then reduced
-    to one flag per send.
+    Sends and changes of a period form one timeline; the first change strictly
+    after each send comes from a running value over the reversed timeline
+    (:func:`casewatch.operators.ordered.with_max_before`), so no send is paired
+    with every change of its period.
     """
     unique = sends.select("message_id", "period_id", "state", "sent_at").distinct()
-    changes = (state_change_rows(messages).select("period_id", "changed_at")
-               .groupBy("period_id", "changed_at").count().drop("count"))
-    window_end = F.col("sent_at") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    answered = (unique.select("message_id", "period_id", "sent_at")
-                .join(changes, "period_id")
-                .filter((F.col("changed_at") > F.col("sent_at")) & (F.col("changed_at") <= window_end))
-                .select("message_id").distinct().withColumn("answered", F.lit(1)))
-    return (unique.join(answered, "message_id", "left")
+    changes = state_change_rows(messages).select("period_id", "changed_at").distinct()
+    timeline = unique.select("period_id", "message_id", "state", F.col("sent_at").alias("t"),
+                             F.lit(1).alias("kind")).unionByName(
+        changes.select("period_id", F.lit(None).cast("string").alias("message_id"),
+                       F.lit(None).cast("string").alias("state"), F.col("changed_at").alias("t"),
+                       F.lit(0).alias("kind")))
+    micros = epoch_micros(F.col("t"))
+    # Reversed order: later times first; at equal times the send precedes the
+    # change, so a change at the send's own time does not count as after it.
+    timeline = timeline.withColumn("_rt", -micros).withColumn("_rk", -F.col("kind"))
+    nearest = with_max_before(timeline, "period_id", ["_rt", "_rk"],
+                              F.when(F.col("kind") == 0, -micros), "_neg_next_change")
+    day = 24 * MICROS_PER_HOUR
+    answered = (F.col("_neg_next_change").isNotNull()
+                & (-F.col("_neg_next_change") <= micros + F.lit(day)))
+    return (nearest.filter(F.col("kind") == 1)
             .groupBy("state")
-            .agg(F.count("*").alias("sends"), F.count("answered").alias("answered"))
+            .agg(F.count("*").alias("sends"), F.count(F.when(answered, 1)).alias("answered"))
             .withColumn("rate", F.col("answered") / F.col("sends")))
 
 

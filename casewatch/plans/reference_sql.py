@@ -385,6 +385,131 @@ s AS (SELECT *, sum(brk) OVER (PARTITION BY msg_key ORDER BY published_at ROWS U
 SELECT msg_key, min(published_at) AS session_start, max(published_at) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS messages FROM s GROUP BY msg_key, sid"""
 
+MESSAGE_RATE_HOURLY = """WITH u AS (SELECT DISTINCT seq, published_at, value FROM messages)
+SELECT time_bucket(INTERVAL 1 HOUR, published_at) AS window_start,
+       CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+             AND json_type(value, '$."@event_name"') = 'VARCHAR'
+            THEN json_extract_string(value, '$."@event_name"') END AS event_name,
+       count(*) AS messages
+FROM u GROUP BY ALL"""
+
+MESSAGE_RATE_SLIDING = f"""WITH {_MESSAGES},
+c AS (SELECT DISTINCT seq, period_id, published_at FROM valid_changes),
+w AS (SELECT c.*, time_bucket(INTERVAL 15 MINUTE, published_at) - INTERVAL 15 MINUTE * k AS window_start
+      FROM c, range(4) t(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS changes,
+       count(DISTINCT period_id) AS periods FROM w GROUP BY window_start"""
+
+REMINDER_RESPONSE = f"""WITH {_MESSAGES},
+s AS (SELECT DISTINCT message_id, period_id, state, sent_at FROM reminder_sends),
+a AS (SELECT s.message_id, bool_or(c.changed_at > s.sent_at AND c.changed_at <= s.sent_at + INTERVAL 24 HOUR) AS answered
+      FROM s LEFT JOIN valid_changes c USING (period_id) GROUP BY s.message_id)
+SELECT s.state, count(*) AS sends, count(*) FILTER (WHERE a.answered) AS answered,
+       count(*) FILTER (WHERE a.answered) / count(*) AS rate
+FROM s JOIN a USING (message_id) GROUP BY s.state"""
+
+OVERDUE_AGE_BUCKETS = f"""WITH {_RULED_STATE},
+d AS (SELECT next_due, epoch_us(TIMESTAMP '2024-02-15 00:00:00') - epoch_us(next_due) AS age FROM ruled
+      WHERE NOT terminal AND next_due <= TIMESTAMP '2024-02-15 00:00:00')
+SELECT CASE WHEN age < 3600000000 THEN 'under_1h' WHEN age < 86400000000 THEN 'under_1d'
+            WHEN age < 604800000000 THEN 'under_1w' ELSE 'older' END AS band,
+       count(*) AS rows, min(next_due) AS oldest_due FROM d GROUP BY band"""
+
+DUE_FORECAST_HOURLY = f"""WITH {_RULED_STATE}
+SELECT date_trunc('hour', next_due) AS hour, count(*) AS rows,
+       count(*) FILTER (WHERE p_rule = 'jitter') AS jitter_rows,
+       count(*) FILTER (WHERE p_rule = 'fixed') AS fixed_rows,
+       count(*) FILTER (WHERE p_rule = 'business') AS business_rows,
+       count(*) FILTER (WHERE p_rule = 'night') AS night_rows
+FROM ruled WHERE NOT terminal AND next_due > TIMESTAMP '2024-02-15 00:00:00'
+  AND next_due <= TIMESTAMP '2024-02-17 00:00:00' GROUP BY ALL"""
+
+STUCK_PERIODS = f"""WITH {_RULED_STATE}
+SELECT period_id, person_id, state, reminder_count,
+       (epoch_us(TIMESTAMP '2024-02-15 00:00:00') - epoch_us(changed_at)) / 86400000000.0 AS days_in_state,
+       reminder_count >= 10 AS by_count,
+       changed_at <= TIMESTAMP '2024-02-15 00:00:00' - INTERVAL 30 DAY AS by_age
+FROM ruled WHERE NOT terminal
+  AND (reminder_count >= 10 OR changed_at <= TIMESTAMP '2024-02-15 00:00:00' - INTERVAL 30 DAY)"""
+
+def _stored_fold(op_filter: str, msg_filter: str = "TRUE") -> str:
+    """CTEs folding the filtered log into the stored rows (``folded``)."""
+    return f"""{_MESSAGES},
+log_ops AS (SELECT o.* FROM ops o JOIN msg m USING (seq) WHERE ({op_filter}) AND ({msg_filter})),
+all_ops AS (
+  SELECT seq, employer_pos, phase, item_pos, op, period_id, person_id, org_id, state, changed_at,
+         changed_at_nanos, false AS is_stored FROM log_ops
+  UNION ALL
+  SELECT NULL, 0, 0, 0, 'upsert', period_id, person_id, org_id, state, changed_at,
+         changed_at_nanos, true FROM reminder_state
+),
+last_delete AS (
+  SELECT period_id, max((seq, employer_pos, phase, item_pos)) AS ld FROM all_ops WHERE op = 'delete'
+  GROUP BY period_id
+),
+alive AS (
+  SELECT o.* FROM all_ops o LEFT JOIN last_delete d USING (period_id)
+  WHERE o.op = 'upsert' AND (d.ld IS NULL OR (NOT o.is_stored AND
+        (o.seq, o.employer_pos, o.phase, o.item_pos) > d.ld))
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY changed_at DESC,
+           changed_at_nanos DESC, is_stored DESC, seq, employer_pos, phase, item_pos) AS rn
+  FROM alive
+),
+folded AS (
+  SELECT r.period_id, r.person_id, r.org_id, r.state, r.changed_at, r.changed_at_nanos, r.is_stored,
+         CASE WHEN r.is_stored THEN s.next_due ELSE
+           {_due("coalesce(p.rule, 'night')", "CASE WHEN p.rule IS NOT NULL THEN p.lo_hours END",
+                 "CASE WHEN p.rule IS NOT NULL THEN p.hi_hours END", 'r.changed_at',
+                 'r.changed_at_nanos', "r.period_id, r.state, '0'")} END AS next_due,
+         CASE WHEN r.is_stored THEN s.reminder_count ELSE 0 END AS reminder_count
+  FROM ranked r LEFT JOIN reminder_state s ON r.is_stored AND s.period_id = r.period_id
+  LEFT JOIN reminder_policy p ON r.state = p.state
+  WHERE r.rn = 1
+)"""
+
+
+APPLY_DISCARDS = f"""WITH {_MESSAGES}
+SELECT period_id, person_id, org_id, state, changed_at, next_due, reminder_count FROM reminder_state
+WHERE period_id NOT IN (SELECT period_id FROM valid_discards)"""
+
+RECONCILE_PERSONS = f"""WITH {_stored_fold("employer_pos >= 0 AND seq IN (SELECT seq FROM valid_snaps)")}
+SELECT period_id, person_id, org_id, state, changed_at, changed_at_nanos, next_due, reminder_count
+FROM folded"""
+
+STATE_AS_OF = f"""WITH {_stored_fold("TRUE", "m.published_at <= TIMESTAMPTZ '2024-03-01 00:00:00+00'")}
+SELECT period_id, person_id, org_id, state, changed_at, changed_at_nanos, reminder_count FROM folded"""
+
+PERSON_ACTIVITY_MERGE = f"""WITH {_MESSAGES},
+a AS (SELECT seq, person_id, changed_at AS t FROM valid_changes
+      UNION ALL SELECT seq, person_id, created_at FROM valid_snaps),
+logged AS (SELECT person_id, max(t) AS log_activity FROM a
+           WHERE regexp_full_match(person_id, '[0-9]{{11}}') GROUP BY person_id),
+stored AS (SELECT lpad(CAST(person_id AS VARCHAR), 11, '0') AS person_id, last_activity, next_due
+           FROM person_rows)
+SELECT coalesce(s.person_id, l.person_id) AS person_id,
+       CASE WHEN s.last_activity IS NULL THEN l.log_activity WHEN l.log_activity IS NULL
+            THEN s.last_activity ELSE greatest(s.last_activity, l.log_activity) END AS last_activity,
+       s.next_due, s.person_id IS NOT NULL AS stored
+FROM stored s FULL JOIN logged l ON s.person_id = l.person_id"""
+
+PAYMENT_STATUS = f"""WITH {_MESSAGES},
+pays AS (
+  SELECT seq, employer_pos, j - 1 AS item_pos, person_id, org_id, {_s('id', 'u')} AS payment_id,
+         {_s('type', 'u')} AS type, {_s('status', 'u')} AS status,
+         {_ts(_s('oppdatert', 'u'))} AS changed_at, {_nanos(_s('oppdatert', 'u'))} AS changed_at_nanos
+  FROM (SELECT *, ut[j] AS u FROM (
+          SELECT *, {_s('organisasjonsnummer', 'e')} AS org_id,
+                 CAST(json_extract(e, '$.utbetalinger') AS JSON[]) AS ut,
+                 unnest(generate_series(1, len(CAST(json_extract(e, '$.utbetalinger') AS JSON[])))) AS j
+          FROM employers))
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY changed_at DESC,
+        changed_at_nanos DESC, seq DESC, employer_pos DESC, item_pos DESC) AS rn FROM pays)
+SELECT payment_id, person_id, org_id, type, status, changed_at, changed_at_nanos,
+       CAST(NULL AS TIMESTAMP) AS next_due FROM r WHERE rn = 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "route_messages": ROUTE_MESSAGES,
@@ -421,4 +546,15 @@ REFERENCE_SQL = {
     "policy_coverage": POLICY_COVERAGE,
     "latest_person_snapshot": LATEST_PERSON_SNAPSHOT,
     "person_sessions": PERSON_SESSIONS,
+    "message_rate_hourly": MESSAGE_RATE_HOURLY,
+    "message_rate_sliding": MESSAGE_RATE_SLIDING,
+    "reminder_response": REMINDER_RESPONSE,
+    "overdue_age_buckets": OVERDUE_AGE_BUCKETS,
+    "due_forecast_hourly": DUE_FORECAST_HOURLY,
+    "stuck_periods": STUCK_PERIODS,
+    "apply_discards": APPLY_DISCARDS,
+    "reconcile_persons": RECONCILE_PERSONS,
+    "state_as_of": STATE_AS_OF,
+    "person_activity_merge": PERSON_ACTIVITY_MERGE,
+    "payment_status": PAYMENT_STATUS,
 }
