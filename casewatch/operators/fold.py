@@ -11,12 +11,11 @@ Rules, per period:
 * A stored winner keeps all its values.  A new winner gets count 0, no last
   reminder, a cleared flag and ``next_due`` scheduled from its change time.
 
-The fold is written as aggregations, not as a window over each period: the
-last delete is a ``max`` per period and the winner a ``max_by`` per period,
-both with map-side partial aggregation, so a period holding a large share of
-the log is reduced inside every map task instead of landing whole in one
-task.  Exact redelivered copies are harmless (they tie with themselves), so
-callers need not de-duplicate first.
+The fold is written as aggregations over ``(period_id, seq bucket)`` groups,
+not as a window over each period (see :func:`pick_winners`), so a period
+holding a large share of the log is spread over many tasks.  Exact
+redelivered copies are harmless (they tie with themselves), so callers need
+not de-duplicate first.
 """
 
 from __future__ import annotations
@@ -76,28 +75,53 @@ def _ops_as_upserts(ops: DataFrame) -> DataFrame:
         order_key(F.col("seq"), F.col("employer_pos"), F.col("phase"), F.col("item_pos")).alias("ord"))
 
 
-def surviving_upserts(ops: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Upserts after their period's last delete (stored rows first)."""
+# Width of a seq range within which one period's operations are folded
+# together before ranges are combined.  It bounds the rows any one join or
+# aggregate group can hold, however large a single period's history is.
+SEQ_BUCKET = 1 << 20
+
+
+def _bucket(rows: DataFrame) -> DataFrame:
+    """Stored rows sit in bucket -1, before every message."""
+    return rows.withColumn("bucket", F.when(F.col("is_stored"), F.lit(-1).cast("bigint"))
+                           .otherwise(F.floor(F.col("seq") / F.lit(SEQ_BUCKET)).cast("bigint")))
+
+
+def _best(upserts: DataFrame, keys: list[str]) -> DataFrame:
+    """The winning upsert per group (greatest time, ties to the earliest)."""
+    neg_ord = F.when(F.col("is_stored"), _dec(_STORED_NEG_ORD)).otherwise(-F.col("ord"))
+    key = F.struct(F.col("changed_at"), F.col("changed_at_nanos"), neg_ord)
+    return upserts.groupBy(*keys).agg(
+        F.max_by(F.struct(*_VALUE_COLUMNS, "ord"), key).alias("w"))
+
+
+def pick_winners(ops: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The winning upsert per period after its last delete.
+
+    Level 1 folds each ``(period_id, seq bucket)`` group: its last delete, and
+    its best upsert after that delete.  A period's winner then comes from its
+    buckets at or after its last bucket holding a delete.  Every group is
+    bounded by the bucket width, so one period with a huge history is spread
+    over many tasks; only per-bucket summaries meet per period.
+    """
     rows = _ops_as_upserts(ops)
     if stored is not None:
         rows = _stored_as_upserts(stored).unionByName(rows)
-    last_delete = (rows.filter(F.col("op") == "delete")
-                   .groupBy("period_id").agg(F.max("ord").alias("last_delete")))
-    upserts = rows.filter(F.col("op") == "upsert")
-    # One row per period on the right: adaptive execution broadcasts it when
-    # its measured size is small and splits skewed partitions of the left.
-    joined = upserts.join(last_delete, "period_id", "left")
-    keep = F.col("last_delete").isNull() | (~F.col("is_stored") & (F.col("ord") > F.col("last_delete")))
-    return joined.filter(keep).drop("last_delete")
-
-
-def pick_winners(upserts: DataFrame) -> DataFrame:
-    """The winning upsert per period (greatest time, ties to the earliest)."""
-    neg_ord = F.when(F.col("is_stored"), _dec(_STORED_NEG_ORD)).otherwise(-F.col("ord"))
-    key = F.struct(F.col("changed_at"), F.col("changed_at_nanos"), neg_ord)
-    winners = upserts.groupBy("period_id").agg(
-        F.max_by(F.struct(*_VALUE_COLUMNS), key).alias("w"))
-    return winners.select("period_id", "w.*")
+    rows = _bucket(rows)
+    group = ["period_id", "bucket"]
+    local_delete = (rows.filter(F.col("op") == "delete").groupBy(*group)
+                    .agg(F.max("ord").alias("local_delete")))
+    upserts = rows.filter(F.col("op") == "upsert").join(local_delete, group, "left")
+    alive = upserts.filter(F.col("local_delete").isNull()
+                           | (~F.col("is_stored") & (F.col("ord") > F.col("local_delete"))))
+    local_best = _best(alive.drop("local_delete"), group)
+    last_delete_bucket = local_delete.groupBy("period_id").agg(
+        F.max("bucket").alias("delete_bucket"))
+    surviving = (local_best.join(last_delete_bucket, "period_id", "left")
+                 .filter(F.col("delete_bucket").isNull()
+                         | (F.col("bucket") >= F.col("delete_bucket")))
+                 .select("period_id", "w.*"))
+    return _best(surviving, ["period_id"]).select("period_id", "w.*").drop("ord")
 
 
 def finish_winners(winners: DataFrame, policy: DataFrame, seed=DEFAULT_SEED,
@@ -118,4 +142,4 @@ def fold(ops: DataFrame, stored: DataFrame | None, policy: DataFrame, seed=DEFAU
     The result carries ``created_at`` (null for new rows, stamped by the
     state store), ``seq`` of the winning message and ``is_stored``.
     """
-    return finish_winners(pick_winners(surviving_upserts(ops, stored)), policy, seed, lookup)
+    return finish_winners(pick_winners(ops, stored), policy, seed, lookup)

@@ -130,3 +130,16 @@ def test_fold_is_independent_of_partitioning(spark, policy):
     a = sorted(tuple(r) for r in fold(df, None, policy).collect())
     b = sorted(tuple(r) for r in fold(df.repartition(13), None, policy).collect())
     assert a == b
+
+
+def test_fold_across_many_seq_buckets(spark, policy, monkeypatch):
+    import casewatch.operators.fold as fold_module
+    monkeypatch.setattr(fold_module, "SEQ_BUCKET", 3)
+    test_fold_equals_row_by_row_application(spark, policy)
+    for ops, expected in CASES:
+        out = run(spark, policy, ops)
+        assert (out["p1"].state if "p1" in out else None) == expected
+    out = run(spark, policy, [U(10, "b", 2), X(11), U(12, "c", 0)], stored=[stored_row("a", 5)])
+    assert out["p1"].state == "c"
+    out = run(spark, policy, [U(10, "b", 2), U(20, "c", 0)], stored=[stored_row("a", 5)])
+    assert out["p1"].state == "a" and out["p1"].payload == "{}"
