@@ -31,7 +31,7 @@ from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
-from casewatch.sources.tables import read_table
+from casewatch.sources.tables import read_table, table_path
 
 STORED_AS_OF = "2024-02-15 00:00:00"
 LOG_AS_OF = "2024-04-01 00:00:00"
@@ -52,11 +52,11 @@ def _workspace(spark: SparkSession, purpose: str, workspace: Workspace | None) -
     return workspace if workspace is not None else Workspace.fresh(spark, purpose)
 
 
-def _base_version(ws: Workspace, stored: DataFrame) -> dict:
-    """Version 0 of a workspace is the imported stored table."""
+def _base_version(ws: Workspace, tables_dir: str) -> dict:
+    """Version 0 of a workspace is the stored table, adopted in place."""
     last = ws.state.latest()
     if last is None:
-        ws.state.write(stored, version=0, high_water_mark=None)
+        ws.state.adopt(table_path(tables_dir, "reminder_state"), version=0)
         last = ws.state.latest()
     return last
 
@@ -190,22 +190,19 @@ def policy_change_impact(spark, tables_dir, candidate: DataFrame | None = None):
 
 # --- keeping the reminder rows ------------------------------------------------------------
 
-def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None,
-              start_empty: bool = False, quarantine: bool = True):
-    messages, stored, policy = _read(spark, tables_dir, "messages", "reminder_state",
-                                     "reminder_policy")
+def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None):
+    """Fold the chosen kinds of the log into the workspace's latest version and
+    write the next version, with the rejected messages quarantined."""
+    messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
     if message_filter is not None:
         messages = messages.filter(message_filter)
     ws = _workspace(spark, purpose, workspace)
-    if start_empty:
-        stored = stored.limit(0)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     previous = ws.state.read(base["version"])
-    if quarantine:
-        rejected = M.rejected_messages(messages, with_text=True)
-        if kinds is not None:
-            rejected = rejected.filter(F.col("kind").isin(*kinds))
-        ws.quarantine.write(rejected, batch_id=base["version"] + 1)
+    rejected = M.rejected_messages(messages, with_text=True)
+    if kinds is not None:
+        rejected = rejected.filter(F.col("kind").isin(*kinds))
+    ws.quarantine.write(rejected, batch_id=base["version"] + 1)
     ops = C.changelog(messages, distinct=False, kinds=kinds)
     current = fold(ops, previous, policy, seed)
     hwm = messages.agg(F.max("seq")).first()[0]
@@ -227,9 +224,9 @@ def apply_state_changes(spark, tables_dir, workspace: Workspace | None = None, s
 
 
 def apply_discards(spark, tables_dir, workspace: Workspace | None = None):
-    messages, stored = _read(spark, tables_dir, "messages", "reminder_state")
+    (messages,) = _read(spark, tables_dir, "messages")
     ws = _workspace(spark, "discards", workspace)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     ws.quarantine.write(M.rejected_messages(messages, with_text=True)
                         .filter(F.col("kind") == "discard"), batch_id=base["version"] + 1)
     discarded = M.parse_discards(messages).select("period_id").distinct()
@@ -304,9 +301,9 @@ def due_reminders(spark, tables_dir, as_of: str = STORED_AS_OF, limit: int | Non
 def send_due_reminders(spark, tables_dir, as_of: str = STORED_AS_OF,
                        workspace: Workspace | None = None, seed=DEFAULT_SEED):
     """Publish one reminder per due row and write the rescheduled state."""
-    stored, policy = _read(spark, tables_dir, "reminder_state", "reminder_policy")
+    (policy,) = _read(spark, tables_dir, "reminder_policy")
     ws = _workspace(spark, "send", workspace)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     previous = ws.state.read(base["version"])
     sent = REM.send_due_reminders(previous, policy, as_of)
     batch = base["version"] + 1
@@ -325,10 +322,9 @@ def publish_reminders(spark, tables_dir, as_of: str = STORED_AS_OF,
 
 
 def record_reminders(spark, tables_dir, workspace: Workspace | None = None, seed=DEFAULT_SEED):
-    stored, sends, policy = _read(spark, tables_dir, "reminder_state", "reminder_sends",
-                                  "reminder_policy")
+    sends, policy = _read(spark, tables_dir, "reminder_sends", "reminder_policy")
     ws = _workspace(spark, "record", workspace)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     recorded = REM.record_reminders(ws.state.read(base["version"]), sends, policy, seed)
     ws.state.write(recorded.drop("updated"), version=base["version"] + 1)
     return recorded.select("period_id", "reminder_count", "last_reminded_at", "next_due",
@@ -336,9 +332,9 @@ def record_reminders(spark, tables_dir, workspace: Workspace | None = None, seed
 
 
 def recompute_flagged(spark, tables_dir, workspace: Workspace | None = None, seed=DEFAULT_SEED):
-    stored, policy = _read(spark, tables_dir, "reminder_state", "reminder_policy")
+    (policy,) = _read(spark, tables_dir, "reminder_policy")
     ws = _workspace(spark, "recompute", workspace)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     result = REM.recompute_flagged(ws.state.read(base["version"]), policy, seed)
     ws.state.write(result.drop("old_due", "was_flagged"), version=base["version"] + 1)
     return result.filter(F.col("was_flagged")).select(
@@ -347,10 +343,9 @@ def recompute_flagged(spark, tables_dir, workspace: Workspace | None = None, see
 
 def apply_not_reminded_replies(spark, tables_dir, workspace: Workspace | None = None,
                                seed=DEFAULT_SEED):
-    messages, stored, policy = _read(spark, tables_dir, "messages", "reminder_state",
-                                     "reminder_policy")
+    messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
     ws = _workspace(spark, "replies", workspace)
-    base = _base_version(ws, stored)
+    base = _base_version(ws, tables_dir)
     previous = ws.state.read(base["version"])
     replied = REM.apply_replies(previous, M.reply_rows(messages, distinct=False), policy, seed)
     ws.state.write(REM.merge_rows(previous, replied), version=base["version"] + 1)

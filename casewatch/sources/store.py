@@ -5,6 +5,9 @@ Reminder rows, persons and payments are kept as numbered versions::
     <root>/data/v=0000000003/part-*.parquet   rows of version 3
     <root>/_commits/v=0000000003/part-*.json  commit record: version, high-water mark, batch id
 
+A starting version can also be adopted in place: its commit record points at
+existing files (an exported table), so importing costs no copy.
+
 A version is visible once its commit record exists, so a failed write leaves
 the previous version as the current one.  Writing a version overwrites only
 that version's folder and record: a retried batch with the same number
@@ -24,6 +27,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("high_water_mark", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("path", T.StringType()),
 ])
 
 
@@ -58,12 +62,21 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     def read(self, version: int | None = None) -> DataFrame:
+        commits = self.commits()
         if version is None:
-            last = self.latest()
-            if last is None:
+            if not commits:
                 return self.spark.createDataFrame([], self.schema)
-            version = last["version"]
-        return self.spark.read.schema(self.schema).parquet(self._data_path(version))
+            version = commits[-1]["version"]
+        path = next((c["path"] for c in commits if c["version"] == version), None)
+        return self.spark.read.schema(self.schema).parquet(path or self._data_path(version))
+
+    def adopt(self, path: str, version: int = 0, high_water_mark: int | None = None) -> int:
+        """Commit existing Parquet files at ``path`` as ``version`` without
+        copying them; later versions are written under this table's root."""
+        record = self.spark.createDataFrame(
+            [(version, high_water_mark, None, None, path)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
+        return version
 
     def write(self, rows: DataFrame, version: int | None = None,
               high_water_mark: int | None = None, batch_id: int | None = None) -> int:
@@ -76,7 +89,7 @@ class VersionedTable:
             out = out.sortWithinPartitions(self.sort_column)
         out.write.mode("overwrite").parquet(self._data_path(version))
         record = self.spark.createDataFrame(
-            [(version, high_water_mark, batch_id, None)], _COMMIT_SCHEMA)
+            [(version, high_water_mark, batch_id, None, None)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
         return version
 
