@@ -18,6 +18,8 @@ statistics let due-time range filters skip most of the table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +50,34 @@ class VersionedTable:
         return f"{self.root}/_commits/v={version:010d}"
 
     def commits(self) -> list[dict]:
-        """Committed versions, oldest first."""
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        """Committed versions, oldest first.
+
+        Commit records are a few bytes each, so they are read directly through
+        the Hadoop file system client rather than by a Spark job.
+        """
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return []
-        rows = (self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-                .orderBy("version").collect())
-        return [r.asDict() for r in rows]
+        records = []
+        for folder in fs.listStatus(root):
+            if not folder.isDirectory():
+                continue
+            for part in fs.listStatus(folder.getPath()):
+                name = part.getPath().getName()
+                if not name.startswith("part-"):
+                    continue
+                stream = fs.open(part.getPath())
+                try:
+                    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                finally:
+                    stream.close()
+                for line in text.splitlines():
+                    if line.strip():
+                        record = json.loads(line)
+                        records.append({f.name: record.get(f.name) for f in _COMMIT_SCHEMA.fields})
+        return sorted(records, key=lambda r: r["version"])
 
     def latest(self) -> dict | None:
         commits = self.commits()
