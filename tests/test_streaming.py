@@ -74,3 +74,27 @@ def test_keyed_state_stream_equals_batch_across_restart(spark):
         maintain_keyed_state_stream(stream, stored, policy, ws)
     batch = jobs.maintain_reminder_state(spark, tables)
     assert _state(current_rows(ws, stored)) == _state(batch)
+
+
+def test_quarantine_and_activity_streams_across_batches(spark):
+    tables = data_dir("sf0.01")
+    landing = _land_in_parts(spark, tables, 4)
+    schema = read_table(spark, tables, "messages").schema
+    results = {}
+    for name, run in (("quarantine", S.rejected_stream), ("activity", S.activity_stream)):
+        ws = Workspace.fresh(spark, f"{name}-parts")
+        source = tempfile.mkdtemp(prefix="source-")
+        folders = sorted(os.listdir(landing))
+        for names in (folders[:2], folders[2:]):
+            for folder in names:
+                os.symlink(os.path.join(landing, folder), os.path.join(source, folder))
+            stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                      .option("maxFilesPerTrigger", 1).parquet(source))
+            run(stream, ws)
+        results[name] = ws
+    quarantine = results["quarantine"].quarantine.read().select("seq", "kind", "problems")
+    assert sorted(map(tuple, quarantine.collect())) == \
+        sorted(map(tuple, jobs.rejected_messages(spark, tables).collect()))
+    activity = results["activity"].activity.read()
+    assert sorted(map(tuple, activity.collect())) == \
+        sorted(map(tuple, jobs.person_activity(spark, tables).collect()))
