@@ -458,7 +458,7 @@ ranked AS (
   FROM alive
 ),
 folded AS (
-  SELECT r.period_id, r.person_id, r.org_id, r.state, r.changed_at, r.changed_at_nanos, r.is_stored,
+  SELECT r.period_id, r.person_id, r.org_id, r.state, r.changed_at, r.changed_at_nanos, r.is_stored, r.seq,
          CASE WHEN r.is_stored THEN s.next_due ELSE
            {_due("coalesce(p.rule, 'night')", "CASE WHEN p.rule IS NOT NULL THEN p.lo_hours END",
                  "CASE WHEN p.rule IS NOT NULL THEN p.hi_hours END", 'r.changed_at',
@@ -510,6 +510,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY changed_at D
 SELECT payment_id, person_id, org_id, type, status, changed_at, changed_at_nanos,
        CAST(NULL AS TIMESTAMP) AS next_due FROM r WHERE rn = 1"""
 
+APPLY_STATE_CHANGES = f"""WITH {_stored_fold("seq IN (SELECT seq FROM valid_changes) AND employer_pos = 0 AND op = 'upsert'")}
+SELECT f.period_id, f.person_id, f.org_id, f.state, f.changed_at, f.changed_at_nanos, f.next_due,
+       f.reminder_count,
+       CASE WHEN f.is_stored THEN s.last_reminded_at END AS last_reminded_at,
+       CASE WHEN f.is_stored THEN s.recompute ELSE false END AS recompute,
+       CASE WHEN f.is_stored THEN s.payload ELSE c.payload END AS payload
+FROM folded f LEFT JOIN reminder_state s ON f.is_stored AND s.period_id = f.period_id
+LEFT JOIN (SELECT DISTINCT seq, period_id, changed_at, changed_at_nanos, payload FROM valid_changes) c
+  ON NOT f.is_stored AND c.period_id = f.period_id AND c.changed_at = f.changed_at
+     AND c.changed_at_nanos = f.changed_at_nanos AND c.seq = f.seq"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "route_messages": ROUTE_MESSAGES,
@@ -557,4 +568,5 @@ REFERENCE_SQL = {
     "state_as_of": STATE_AS_OF,
     "person_activity_merge": PERSON_ACTIVITY_MERGE,
     "payment_status": PAYMENT_STATUS,
+    "apply_state_changes": APPLY_STATE_CHANGES,
 }
