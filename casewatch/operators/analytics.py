@@ -12,7 +12,7 @@ from casewatch.functions.timestamps import (
 )
 from casewatch.operators.changelog import snapshot_deletes, snapshot_upserts
 from casewatch.operators.messages import (
-    event_name, parse_snapshots, snapshot_rows, state_change_rows,
+    parse_snapshots, snapshot_rows, state_change_rows,
 )
 from casewatch.operators.ordered import with_max_before, with_next
 from casewatch.operators.policy import open_rows, with_policy

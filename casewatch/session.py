@@ -1,8 +1,10 @@
-"""Spark session settings and the shared checkpoint folder."""
+"""Spark session settings.
 
-from __future__ import annotations
+Jobs that write keep their files under ``spark.checkpoint.dir``; see
+:mod:`casewatch.plans.workspace`.
+"""
 
-import uuid
+from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
@@ -35,21 +37,3 @@ def build_session(app_name: str = "casewatch", master: str | None = None,
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this is a distributed file system path that every executor
-    can reach; the library never falls back to a machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
