@@ -190,14 +190,31 @@ def policy_change_impact(spark, tables_dir, candidate: DataFrame | None = None):
 
 # --- keeping the reminder rows ------------------------------------------------------------
 
-def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None):
-    """Fold the chosen kinds of the log into the workspace's latest version and
-    write the next version, with the rejected messages quarantined."""
+def _increment_base(ws: Workspace, tables_dir: str, mark: int) -> dict:
+    """The newest version whose high-water mark is at most ``mark``.
+
+    A retried increment finds the same base as its first attempt (the version
+    it wrote carries a higher mark), so it rewrites only its own version.
+    """
+    _base_version(ws, tables_dir)
+    fitting = [c for c in ws.state.commits()
+               if c["high_water_mark"] is None or c["high_water_mark"] <= mark]
+    return fitting[-1]
+
+
+def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None,
+              base_mark: int | None = None):
+    """Fold the chosen kinds of the log into the workspace's latest version (or,
+    for an increment, the version it starts from) and write the next version,
+    with the rejected messages quarantined."""
     messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
     if message_filter is not None:
         messages = messages.filter(message_filter)
     ws = _workspace(spark, purpose, workspace)
-    base = _base_version(ws, tables_dir)
+    if base_mark is None:
+        base = _base_version(ws, tables_dir)
+    else:
+        base = _increment_base(ws, tables_dir, base_mark)
     previous = ws.state.read(base["version"])
     rejected = M.rejected_messages(messages, with_text=True)
     if kinds is not None:
@@ -206,6 +223,8 @@ def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_f
     ops = C.changelog(messages, distinct=False, kinds=kinds)
     current = fold(ops, previous, policy, seed)
     hwm = messages.agg(F.max("seq")).first()[0]
+    if base_mark is not None:
+        hwm = base_mark if hwm is None else max(hwm, base_mark)
     version = ws.state.write(current, version=base["version"] + 1, high_water_mark=hwm)
     return ws.state.read(version)
 
@@ -250,8 +269,8 @@ def apply_log_increment(spark, tables_dir, high_water_mark: int = DEFAULT_HIGH_W
     """Apply the messages with ``seq > high_water_mark``; the new version records
     the new mark, and a retried increment overwrites only its own version."""
     return _fold_job(spark, tables_dir, "increment", ("state_change", "discard", "snapshot"),
-                     workspace, seed,
-                     message_filter=F.col("seq") > F.lit(high_water_mark)).select(*STATE_COLUMNS)
+                     workspace, seed, message_filter=F.col("seq") > F.lit(high_water_mark),
+                     base_mark=high_water_mark).select(*STATE_COLUMNS)
 
 
 DEFAULT_STATE_AS_OF = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)

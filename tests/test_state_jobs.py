@@ -48,9 +48,15 @@ def test_increments_compose(spark):
     messages = read_table(spark, tables, "messages")
     # First increment (w1, w2], then everything after w2, on the same workspace.
     jobs._fold_job(spark, tables, "inc", ("state_change", "discard", "snapshot"), twice, 0,
-                   message_filter=(F.col("seq") > w1) & (F.col("seq") <= w2))
-    two_steps = jobs.apply_log_increment(spark, tables, high_water_mark=w2, workspace=twice)
-    assert _rows(one_step) == _rows(two_steps)
+                   message_filter=(F.col("seq") > w1) & (F.col("seq") <= w2), base_mark=w1)
+    two_steps = _rows(jobs.apply_log_increment(spark, tables, high_water_mark=w2,
+                                               workspace=twice))
+    assert _rows(one_step) == two_steps
+    # Retrying the last increment rewrites its own version and nothing else.
+    versions = [c["version"] for c in twice.state.commits()]
+    retried = jobs.apply_log_increment(spark, tables, high_water_mark=w2, workspace=twice)
+    assert [c["version"] for c in twice.state.commits()] == versions
+    assert _rows(retried) == two_steps
     assert twice.state.latest()["high_water_mark"] == messages.agg(F.max("seq")).first()[0]
     again = jobs.apply_log_increment(spark, tables, high_water_mark=w1,
                                      workspace=Workspace.fresh(spark, "inc-again"))
