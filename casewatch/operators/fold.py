@@ -20,7 +20,7 @@ not de-duplicate first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.operators.schedule import DEFAULT_SEED, due_expression
@@ -115,11 +115,17 @@ def pick_winners(ops: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     alive = upserts.filter(F.col("local_delete").isNull()
                            | (~F.col("is_stored") & (F.col("ord") > F.col("local_delete"))))
     local_best = _best(alive.drop("local_delete"), group)
-    last_delete_bucket = local_delete.groupBy("period_id").agg(
-        F.max("bucket").alias("delete_bucket"))
-    surviving = (local_best.join(last_delete_bucket, "period_id", "left")
-                 .filter(F.col("delete_bucket").isNull()
-                         | (F.col("bucket") >= F.col("delete_bucket")))
+    # Both consumers read the same delete summary, so its shuffle runs once.
+    # A period's summaries are at most one row per bucket, so the window over
+    # them stays small even for a period with a huge history.
+    summaries = local_best.withColumn("local_delete", F.lit(None).cast("decimal(38,0)")) \
+        .unionByName(local_delete.withColumn("w", F.lit(None).cast(local_best.schema["w"].dataType)))
+    delete_bucket = F.max(F.when(F.col("local_delete").isNotNull(), F.col("bucket"))).over(
+        Window.partitionBy("period_id"))
+    surviving = (summaries.withColumn("delete_bucket", delete_bucket)
+                 .filter(F.col("w").isNotNull()
+                         & (F.col("delete_bucket").isNull()
+                            | (F.col("bucket") >= F.col("delete_bucket"))))
                  .select("period_id", "w.*"))
     return _best(surviving, ["period_id"]).select("period_id", "w.*").drop("ord")
 
