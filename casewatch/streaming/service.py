@@ -20,7 +20,7 @@ from casewatch.operators import persons as PER
 from casewatch.operators import reminders as REM
 from casewatch.operators.schedule import DEFAULT_SEED
 from casewatch.plans.workspace import Workspace
-from casewatch.sources.tables import read_table
+from casewatch.sources.tables import read_table, table_path
 from casewatch.streaming.jobs import _stream_of_table, maintain_state_stream
 
 SERVICE_ZONE = "Europe/Oslo"
@@ -39,7 +39,6 @@ def run_reminder_service(spark, tables_dir, workspace: Workspace | None = None,
                          available_now: bool = True) -> DataFrame:
     """Run the service over the landed log; returns the final reminder rows."""
     ws = workspace if workspace is not None else Workspace.fresh(spark, "service")
-    stored = read_table(spark, tables_dir, "reminder_state")
     policy = read_table(spark, tables_dir, "reminder_policy")
     persons = read_table(spark, tables_dir, "person_rows")
     if ws.persons.latest() is None:
@@ -65,6 +64,7 @@ def run_reminder_service(spark, tables_dir, workspace: Workspace | None = None,
         ws.persons.write(updated, version=batch_id + 1, batch_id=batch_id)
         return REM.reminded_state(current, policy, as_of, seed)
 
-    maintain_state_stream(_stream_of_table(spark, tables_dir), stored, policy, ws, seed,
-                          available_now, after_fold=send_and_reconcile)
+    maintain_state_stream(_stream_of_table(spark, tables_dir), None, policy, ws, seed,
+                          available_now, after_fold=send_and_reconcile,
+                          stored_path=table_path(tables_dir, "reminder_state"))
     return ws.state.read()
