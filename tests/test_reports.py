@@ -76,6 +76,8 @@ def test_streamed_quarantine_and_activity_equal_batch(spark):
     assert activity == sorted(tuple(r) for r in jobs.person_activity(spark, tables).collect())
     due = sorted(tuple(r) for r in S.due_reminders_stream(spark, tables).collect())
     assert due == sorted(tuple(r) for r in jobs.due_from_log(spark, tables).collect())
+    kept = sorted(tuple(r) for r in S.maintain_reminder_state_stream(spark, tables).collect())
+    assert kept == sorted(tuple(r) for r in jobs.maintain_reminder_state(spark, tables).collect())
 
 
 def test_service_sends_reminders(spark):
