@@ -1,83 +1,101 @@
-"""Versioned table store on any Hadoop file system, plus append-only sinks.
+"""Versioned tables and batch sinks on any Hadoop file system, write-once.
 
 Reminder rows, persons and payments are kept as numbered versions::
 
-    <root>/data/v=0000000003/part-*.parquet   rows of version 3
-    <root>/_commits/v=0000000003/part-*.json  commit record: version, high-water mark, batch id
-
-A starting version can also be adopted in place: its commit record points at
-existing files (an exported table), so importing costs no copy.
-
-A version is visible once its commit record exists, so a failed write leaves
-the previous version as the current one.  Writing a version overwrites only
-that version's folder and record: a retried batch with the same number
-replaces its own output and nothing else, and earlier versions stay readable.
-Data files are sorted by ``next_due`` within each file so the Parquet row-group
-statistics let due-time range filters skip most of the table.
+    <root>/data/v=0000000003/attempt=<id>/part-*.parquet   rows of one attempt at version 3
+    <root>/_commits/v=0000000003/commit-<id>.json          commit record of that attempt
+
+Nothing is ever deleted or overwritten.  Each write goes to a fresh attempt
+folder and becomes visible when its commit record is created; a version's
+newest commit record names the attempt that counts.  A retried batch therefore
+replaces only its own version's output, a failed write leaves the previous
+commit in force, readers of an earlier attempt keep working, and earlier
+versions stay readable.  A starting version can also be adopted in place: its
+commit record points at existing files (an exported table), so importing
+costs no copy.  Data files are sorted by ``next_due`` within each file so the
+Parquet row-group statistics let due-time range filters skip most of the table.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("high_water_mark", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("path", T.StringType()),
-])
 
+class _CommitLog:
+    """Small JSON commit records under ``<root>/_commits/<slot>/``, read and
+    written through the Hadoop file system client (no Spark job)."""
 
-class VersionedTable:
-    """Numbered versions of one table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 sort_column: str | None = "next_due"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.sort_column = sort_column
+        self.root = f"{root}/_commits"
 
-    def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/v={version:010d}"
+    def _fs(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/v={version:010d}"
-
-    def commits(self) -> list[dict]:
-        """Committed versions, oldest first.
-
-        Commit records are a few bytes each, so they are read directly through
-        the Hadoop file system client rather than by a Spark job.
-        """
+    def add(self, slot: str, record: dict) -> None:
+        jvm = self.spark._jvm
+        record = dict(record, committed_at=time.time_ns())
+        name = f"commit-{record['attempt']}.json"
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{slot}/{name}")
+        temp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{slot}/.{name}.tmp")
+        fs = self._fs(path)
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(temp, path):
+            raise RuntimeError(f"could not commit {path}")
+
+    def latest(self) -> dict[str, dict]:
+        """The newest record of every slot."""
         jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = self._fs(root)
         if not fs.exists(root):
-            return []
-        records = []
+            return {}
+        newest: dict[str, dict] = {}
         for folder in fs.listStatus(root):
             if not folder.isDirectory():
                 continue
-            for part in fs.listStatus(folder.getPath()):
-                name = part.getPath().getName()
-                if not name.startswith("part-"):
+            slot = folder.getPath().getName()
+            for entry in fs.listStatus(folder.getPath()):
+                name = entry.getPath().getName()
+                if not (name.startswith("commit-") and name.endswith(".json")):
                     continue
-                stream = fs.open(part.getPath())
+                stream = fs.open(entry.getPath())
                 try:
                     text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
                 finally:
                     stream.close()
-                for line in text.splitlines():
-                    if line.strip():
-                        record = json.loads(line)
-                        records.append({f.name: record.get(f.name) for f in _COMMIT_SCHEMA.fields})
-        return sorted(records, key=lambda r: r["version"])
+                record = json.loads(text)
+                best = newest.get(slot)
+                if best is None or (record["committed_at"], record["attempt"]) > (
+                        best["committed_at"], best["attempt"]):
+                    newest[slot] = record
+        return newest
+
+
+class VersionedTable:
+    """Numbered versions of one table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 sort_column: str | None = "next_due"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.sort_column = sort_column
+        self._log = _CommitLog(spark, self.root)
+
+    def commits(self) -> list[dict]:
+        """The record in force for every committed version, oldest first."""
+        return sorted(self._log.latest().values(), key=lambda r: r["version"])
 
     def latest(self) -> dict | None:
         commits = self.commits()
@@ -89,15 +107,20 @@ class VersionedTable:
             if not commits:
                 return self.spark.createDataFrame([], self.schema)
             version = commits[-1]["version"]
-        path = next((c["path"] for c in commits if c["version"] == version), None)
-        return self.spark.read.schema(self.schema).parquet(path or self._data_path(version))
+        record = next((c for c in commits if c["version"] == version), None)
+        if record is None:
+            raise KeyError(f"version {version} of {self.root} is not committed")
+        return self.spark.read.schema(self.schema).parquet(record["path"])
+
+    def _commit(self, version: int, path: str, attempt: str, high_water_mark, batch_id) -> None:
+        self._log.add(f"v={version:010d}", {
+            "version": version, "high_water_mark": high_water_mark, "batch_id": batch_id,
+            "path": path, "attempt": attempt})
 
     def adopt(self, path: str, version: int = 0, high_water_mark: int | None = None) -> int:
         """Commit existing Parquet files at ``path`` as ``version`` without
         copying them; later versions are written under this table's root."""
-        record = self.spark.createDataFrame(
-            [(version, high_water_mark, None, None, path)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
+        self._commit(version, path, uuid.uuid4().hex, high_water_mark, None)
         return version
 
     def write(self, rows: DataFrame, version: int | None = None,
@@ -106,37 +129,48 @@ class VersionedTable:
         if version is None:
             last = self.latest()
             version = 0 if last is None else last["version"] + 1
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/data/v={version:010d}/attempt={attempt}"
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.sort_column:
             out = out.sortWithinPartitions(self.sort_column)
-        out.write.mode("overwrite").parquet(self._data_path(version))
-        record = self.spark.createDataFrame(
-            [(version, high_water_mark, batch_id, None, None)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
+        out.write.mode("errorifexists").parquet(path)
+        self._commit(version, path, attempt, high_water_mark, batch_id)
         return version
 
 
 class BatchSink:
-    """Append-only output written per batch id; a retried batch rewrites only
-    its own folder, so replays neither duplicate nor drop rows."""
+    """Append-only output per batch id.  A retried batch writes a new attempt
+    and its commit replaces the earlier attempt's, so replays neither
+    duplicate nor drop rows."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self._log = _CommitLog(spark, self.root)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").format(self.fmt).save(f"{self.root}/batch={batch_id:010d}")
+        attempt = uuid.uuid4().hex
+        path = f"{self.root}/batch={batch_id:010d}/attempt={attempt}"
+        rows.write.mode("errorifexists").format(self.fmt).save(path)
+        self._log.add(f"batch={batch_id:010d}", {"batch_id": batch_id, "path": path,
+                                                 "attempt": attempt})
+
+    def paths(self) -> list[str]:
+        return [r["path"] for _, r in sorted(self._log.latest().items())]
 
     def exists(self) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return bool(self.paths())
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
+        paths = self.paths()
+        if not paths:
+            raise FileNotFoundError(f"no committed batch under {self.root}")
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.root)
+        return reader.load(paths)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
