@@ -267,7 +267,8 @@ DEFAULT_HIGH_WATER_MARK = 0
 def apply_log_increment(spark, tables_dir, high_water_mark: int = DEFAULT_HIGH_WATER_MARK,
                         workspace: Workspace | None = None, seed=DEFAULT_SEED):
     """Apply the messages with ``seq > high_water_mark``; the new version records
-    the new mark, and a retried increment overwrites only its own version."""
+    the new mark, and a retried increment starts from the same base and commits a
+    new attempt of its own version only."""
     return _fold_job(spark, tables_dir, "increment", ("state_change", "discard", "snapshot"),
                      workspace, seed, message_filter=F.col("seq") > F.lit(high_water_mark),
                      base_mark=high_water_mark).select(*STATE_COLUMNS)

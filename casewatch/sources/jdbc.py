@@ -6,10 +6,11 @@ service's own schema, after its person-level id column was dropped):
 opprettet, endringstidspunkt, endringstidspunkt_nanos,
 neste_paminnelsetidspunkt, antall_ganger_paminnet, data``.
 
-Rows are written to a staging table with Spark's JDBC writer (parallel, one
-connection per partition, batched inserts), then moved into the target with a
-single ``INSERT ... ON CONFLICT (vedtaksperiode_id) DO UPDATE`` run in the
-database, so rows are replaced by period id and untouched periods stay.
+Rows are written to a staging table that belongs to the export (truncated and
+refilled by Spark's JDBC writer: parallel, one connection per partition,
+batched inserts), then moved into the target with a single
+``INSERT ... ON CONFLICT (vedtaksperiode_id) DO UPDATE`` run in the database,
+so rows are replaced by period id and untouched periods stay.
 Needs a JDBC driver on the classpath; untested here because none is installed.
 """
 
