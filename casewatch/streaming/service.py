@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators import persons as PER
+from casewatch.operators.forecast import ntz_from_micros
 from casewatch.operators import reminders as REM
 from casewatch.operators.schedule import DEFAULT_SEED
 from casewatch.plans.workspace import Workspace
@@ -28,10 +29,11 @@ DEFAULT_IDLE = dt.timedelta(days=30)
 
 
 def batch_clock(batch: DataFrame, zone: str = SERVICE_ZONE) -> str | None:
-    """The latest arrival instant of a batch as wall-clock text in ``zone``."""
-    return batch.agg(F.max("published_at").alias("t")).select(
-        F.date_format(F.from_utc_timestamp(F.col("t"), zone), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    ).first()[0]
+    """The latest arrival instant of a batch as wall-clock text in ``zone``,
+    whatever the session time zone."""
+    utc_wall = ntz_from_micros(F.unix_micros(F.max("published_at")))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+    return batch.agg(F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
 
 
 def run_reminder_service(spark, tables_dir, workspace: Workspace | None = None,
