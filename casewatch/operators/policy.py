@@ -30,6 +30,9 @@ def policy_lookup(policy: DataFrame, max_rows: int = MAX_BROADCAST_POLICY_ROWS)
     smallest ``(rule, lo_hours, hi_hours, is_terminal)`` so the lookup never
     multiplies rows.
     """
+    cached = getattr(policy, "_checked_lookup", None)
+    if cached is not None and cached[0] == max_rows:
+        return cached[1]
     picked = (policy.filter(F.col("state").isNotNull())
               .groupBy("state")
               .agg(F.min(F.struct("rule", "lo_hours", "hi_hours", "is_terminal")).alias("p"))
@@ -38,9 +41,11 @@ def policy_lookup(policy: DataFrame, max_rows: int = MAX_BROADCAST_POLICY_ROWS)
                       F.col("p.lo_hours").alias("policy_lo"),
                       F.col("p.hi_hours").alias("policy_hi"),
                       F.col("p.is_terminal").alias("policy_terminal")))
-    if picked.count() <= max_rows:
-        return F.broadcast(picked)
-    return picked
+    lookup = F.broadcast(picked) if picked.count() <= max_rows else picked
+    # One size check per policy DataFrame: later lookups of the same policy
+    # in a job reuse the checked plan.
+    policy._checked_lookup = (max_rows, lookup)
+    return lookup
 
 
 def with_policy(df: DataFrame, policy: DataFrame, state_col: str = "state",
