@@ -149,3 +149,22 @@ def fold(ops: DataFrame, stored: DataFrame | None, policy: DataFrame, seed=DEFAU
     state store), ``seq`` of the winning message and ``is_stored``.
     """
     return finish_winners(pick_winners(ops, stored), policy, seed, lookup)
+
+
+def fold_touched(ops: DataFrame, stored: DataFrame, policy: DataFrame, seed=DEFAULT_SEED,
+                 lookup: DataFrame | None = None) -> DataFrame:
+    """:func:`fold` for a small batch of operations over a large stored state.
+
+    Only the stored rows of periods the batch touches go through the fold;
+    the others pass through unchanged.  The touched ids are one row per period
+    of the batch, so adaptive execution broadcasts them when small and the
+    stored rows are filtered where they are read, without a shuffle.
+    """
+    touched = ops.select("period_id").distinct()
+    affected = stored.join(touched, "period_id", "left_semi")
+    untouched = stored.join(touched, "period_id", "left_anti").select(
+        *CURRENT_ROW_COLUMNS,
+        (F.col("created_at") if "created_at" in stored.columns
+         else F.lit(None).cast("timestamp")).alias("created_at"),
+        F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("is_stored"))
+    return fold(ops, affected, policy, seed, lookup).unionByName(untouched)

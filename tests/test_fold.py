@@ -143,3 +143,15 @@ def test_fold_across_many_seq_buckets(spark, policy, monkeypatch):
     assert out["p1"].state == "c"
     out = run(spark, policy, [U(10, "b", 2), U(20, "c", 0)], stored=[stored_row("a", 5)])
     assert out["p1"].state == "a" and out["p1"].payload == "{}"
+
+
+def test_fold_of_touched_periods_equals_full_fold(spark, policy):
+    from casewatch.operators.fold import fold_touched
+    stored = [stored_row("a", 1, count=2, period=f"p{i}") for i in range(6)]
+    ops = [U(10, "b", 2, period="p1"), X(11, period="p2"), U(12, "c", 0, period="p3"),
+           U(13, "d", 5, period="p9")]
+    df = spark.createDataFrame(ops, OPS_SCHEMA)
+    st = spark.createDataFrame(stored, REMINDER_STATE)
+    full = sorted(map(tuple, fold(df, st, policy).drop("seq").collect()))
+    touched = sorted(map(tuple, fold_touched(df, st, policy).drop("seq").collect()))
+    assert full == touched
