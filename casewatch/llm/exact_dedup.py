@@ -200,9 +200,8 @@ def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     of a text are null.  Other columns pass unchanged.
     """
     content = normalise_space(F.col(text))
-    keepers = text_groups(docs, content, doc_id, memory).select(
-        F.sha2("content", 256).alias("kept_digest"), F.col("keep_id").alias("kept_id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("own_id"),
-                       F.sha2(content.cast("binary"), 256).alias("digest"))
-    same = (F.col("digest") == F.col("kept_digest")) & F.col("own_id").eqNullSafe(F.col("kept_id"))
-    return rows.join(keepers, same, "left_semi").dropDuplicates(["own_id", "digest"]).select("row.*")
+    name = F.concat_ws(" ", F.sha2(F.col("content"), 256), F.col("id").cast("string"))
+    keepers = text_groups(docs, content, doc_id, memory).withColumnRenamed("keep_id", "id").select(name.alias("name"))
+    rows = (docs.select(F.struct("*").alias("row"), content.cast("binary").alias("content"), F.col(doc_id).alias("id"))
+            .select("row", name.alias("name")))
+    return rows.join(keepers, "name", "left_semi").dropDuplicates(["name"]).select("row.*")

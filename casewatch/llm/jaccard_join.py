@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.components import connected_components
@@ -76,72 +76,117 @@ def size_bands(percent: int) -> tuple[list[int], list[Scheme]]:
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of one set, in its own band and in the one below."""
-    tops, schemes = size_bands(percent)
+    tops, _ = size_bands(percent)
     band = int(np.searchsorted(tops, len(shingles)))
     scrambled = mix(shingles)
-    return np.concatenate([_signed(shingles, scrambled, schemes[b], b) for b in (band, band - 1) if b >= 0])
+    return np.concatenate([_signed(shingles, scrambled, percent, b) for b in (band, band - 1) if b >= 0])
 
 
-def _signed(shingles: np.ndarray, scrambled: np.ndarray, scheme: Scheme, band: int) -> np.ndarray:
+@lru_cache(maxsize=256)
+def _piece_names(percent: int, band: int) -> np.ndarray:
+    scheme = size_bands(percent)[1][band]
+    return mix(np.arange(scheme.parts * scheme.pieces, dtype=U) + U(band << 40))
+
+
+def _signed(shingles: np.ndarray, scrambled: np.ndarray, percent: int, band: int) -> np.ndarray:
+    scheme = size_bands(percent)[1][band]
     if scheme.pieces == 1:
         return mix(np.array([scrambled.sum(dtype=U) + U(band + 1)], U))
-    n = scheme.parts * scheme.pieces
-    high, low = shingles >> U(32), shingles & U(0xFFFFFFFF)
-    piece = ((high * U(scheme.parts)) >> U(32)) * U(scheme.pieces) + ((low * U(scheme.pieces)) >> U(32))
-    order = np.argsort(piece.astype(np.uint16 if n < 1 << 16 else np.int64), kind="stable")
-    ends = np.searchsorted(piece[order], np.arange(n + 1, dtype=U))
-    sums = np.concatenate((np.zeros(1, U), np.cumsum(scrambled[order], dtype=U)))[ends]
-    sums, counts = np.diff(sums).reshape(-1, scheme.pieces), np.diff(ends).reshape(-1, scheme.pieces)
+    shape = scheme.parts, scheme.pieces
+    part = ((shingles >> U(32)) * U(scheme.parts)) >> U(32)
+    piece = part * U(scheme.pieces) + (((shingles & U(0xFFFFFFFF)) * U(scheme.pieces)) >> U(32))
+    piece = piece.view(np.int64)
+    sums = np.zeros(scheme.parts * scheme.pieces, U)
+    np.add.at(sums, piece, scrambled)
+    sums, counts = sums.reshape(shape), np.bincount(piece, minlength=len(sums)).reshape(shape)
     covered = sums.sum(axis=1, keepdims=True, dtype=U) - sums
-    empty = counts.sum(axis=1, keepdims=True) == counts
-    names = mix(covered.ravel() + mix(np.arange(n, dtype=U) + U(band << 40)))
+    names = mix(covered.ravel() + _piece_names(percent, band))
     # Empty signatures would bring unrelated sets together.  They are needed only
     # between two sets that both have more of them than there are spare parts.
-    if empty.any(axis=1).sum() > scheme.spare:
-        return names
-    return names[~empty.ravel()]
+    empty = counts.sum(axis=1, keepdims=True) == counts
+    if empty.any() and empty.any(axis=1).sum() <= scheme.spare:
+        return names[~empty.ravel()]
+    return names
 
 
-def _signature_rows(size: int, percent: int):
-    """Rows ``signature, node, hub``; nodes that share a signature within a batch are linked here.
+def _signature_blocks(size: int, percent: int, parts: int):
+    """Pack each batch's signatures into one row per range of signatures.
 
-    Of these only the least one goes on with the signature, the others name it as
-    their hub.  So a signature with very many nodes is shuffled once per batch.
+    A row holds the upper 48 bits of each signature in ascending order, as three
+    planes of 16 bits, and which of the row's nodes has it.  Nodes that share a
+    signature within the batch are linked here, and only the least of them goes on
+    with it, so a signature of very many nodes is sent once per batch.
     """
 
     def run(batches):
         for batch in batches:
-            nodes, lengths, signed, seen = [], [], [], set()
+            nodes, signed, seen = [], [], set()
             for shingles in shingle_sets(batch.column(0), size):
                 if len(shingles) and (key := set_key(shingles)) not in seen:
                     seen.add(key)
-                    own = np.unique(signatures(shingles, percent))
                     nodes.append(key)
-                    lengths.append(len(own))
-                    signed.append(own)
+                    signed.append(signatures(shingles, percent))
             if not nodes:
                 continue
-            node, name = np.repeat(np.array(nodes, np.int64), lengths), np.concatenate(signed).view(np.int64)
-            order = np.lexsort((node, name))
-            node, name = node[order], name[order]
+            order = np.argsort(nodes)
+            nodes, signed = np.array(nodes, np.int64)[order], [signed[k] for k in order]
+            name, owner = np.concatenate(signed), np.repeat(np.arange(len(nodes)), list(map(len, signed)))
+            order = np.argsort(name, kind="stable")
+            name, owner = name[order] >> U(16), owner[order]
             first = np.concatenate(([True], name[1:] != name[:-1]))
-            hub = node[first][np.cumsum(first) - 1]
-            pairs = np.unique(np.stack([hub[~first], node[~first]]), axis=1)
-            name = np.concatenate((name[first], mix(pairs[1].view(U)).view(np.int64)))
-            hubs = pa.array(np.concatenate((hub[first], pairs[0])), mask=np.arange(len(name)) < first.sum())
+            hub = owner[first][np.cumsum(first) - 1]
+            linked = np.unique(hub[~first] * len(nodes) + owner[~first])
+            name, owner = name[first], owner[first]
+            edges = np.searchsorted(name, [(k << 48) // parts for k in range(parts + 1)])
+            rows = []
+            for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                used, place = np.unique(owner[a:b], return_inverse=True)
+                planes = name[a:b].view("<u2").reshape(-1, 4)[:, :3].T
+                pairs = linked[k::parts]
+                rows.append((k, planes.tobytes(), place.astype("<u4" if len(used) >> 16 else "<u2").tobytes(),
+                             nodes[used].tobytes(),
+                             np.stack([nodes[pairs // len(nodes)], nodes[pairs % len(nodes)]]).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(name), pa.array(np.concatenate((hub[first], pairs[1]))), hubs],
-                names=["signature", "node", "hub"])
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4),
+                                                strict=True)],
+                names=["part", "names", "places", "nodes", "pairs"])
 
     return run
 
 
+def _shared_signatures(batches):
+    """Edges between the least node of each signature and its other nodes, for one range of signatures."""
+    names, nodes, pairs = [np.zeros(0, U)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
+    for batch in batches:
+        for _, planes, places, own, linked in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            own = np.frombuffer(own, np.int64)
+            name = np.zeros((len(planes) // 6, 4), "<u2")
+            name[:, :3] = np.frombuffer(planes, "<u2").reshape(3, -1).T
+            names.append(name.view(U).ravel())
+            nodes.append(own[np.frombuffer(places, "<u4" if len(own) >> 16 else "<u2")])
+            pairs.append(np.frombuffer(linked, np.int64).reshape(2, -1))
+    name, node = np.concatenate(names), np.concatenate(nodes)
+    order = np.argsort(name)
+    name, node = name[order], node[order]
+    starts = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1]))) if len(name) else []
+    sizes = np.diff([*starts, len(name)])
+    many = np.repeat(sizes > 1, sizes)
+    if many.any():
+        heads = np.cumsum(sizes[sizes > 1]) - sizes[sizes > 1]
+        hub = np.repeat(np.minimum.reduceat(node[many], heads), sizes[sizes > 1])
+        pairs.append(np.stack([hub, node[many]])[:, hub != node[many]])
+    found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+
 def candidate_edges(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect all nodes which share a signature."""
-    rows = docs.select(text).mapInArrow(_signature_rows(size, percent), "signature long, node long, hub long")
-    shared = F.min("node").over(Window.partitionBy("signature"))
-    return (rows.withColumn("hub", F.coalesce("hub", shared)).filter("hub <> node")
-            .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = docs.select(text).mapInArrow(
+        _signature_blocks(size, percent, parts),
+        "part int, names binary, places binary, nodes binary, pairs binary")
+    return (blocks.repartitionById(parts, F.col("part")).mapInArrow(_shared_signatures, "a long, b long")
+            .distinct())
 
 
 def _verified_links(percent: int):
@@ -223,7 +268,8 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     members = written(docs.select(F.col(doc_id).alias("doc_id"), describe(text).alias("set"))
                       .select("doc_id", F.col("set.n").alias("n_shingles"), F.col("set.node").alias("node")),
                       "shingle-sets")
-    clusters = connected_components(candidate_edges(docs, text, size, percent))
+    clusters = connected_components(
+        written(candidate_edges(docs, text, size, percent), "candidate-edges"))
 
     # One text for each set that may have a link, dealt to blocks of its cluster.
     chosen = (members.join(clusters, "node").groupBy("node", F.col("component").alias("cluster"))
@@ -240,7 +286,7 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     "node", "block", "shingles"))
     links = (sets.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
              .mapInArrow(_verified_links(percent), "a long, b long"))
-    groups = connected_components(links)
+    groups = connected_components(written(links, "near-copy-links"))
 
     linked = members.join(groups, "node")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
