@@ -6,11 +6,14 @@ Each job takes ``(spark, tables_dir)`` and reads ``<tables_dir>/<name>.parquet``
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id
+from casewatch.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
+                           surrogates, web_archive)
+from casewatch.plans.workspace import shared_root
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +70,22 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.size("found.items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("found.items", ",").cast("binary"), 256).alias("items_sha256"),
                     decontamination.is_contaminated(F.col("found")).alias("contaminated")))
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand in an earlier one, and what was cut from it."""
+    return line_dedup.drop_repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def with_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"casewatch") -> DataFrame:
+    """Every document with its personal data replaced; give a secret ``key`` to publish the result."""
+    return surrogates.replace_entities(read(spark, tables_dir, "documents"), key)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back as one merged index."""
+    path = f"{shared_root(spark)}/warc-{uuid.uuid4().hex}"
+    web_archive.write_archives(web_archive.mark_revisits(read(spark, tables_dir, "pages")), path)
+    return web_archive.capture_histories(web_archive.read_archives(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured",
+        "archive", "offset", "length")
