@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
-                           surrogates, web_archive)
+                           ngram_model, surrogates, web_archive)
 from casewatch.plans.workspace import shared_root
 
 
@@ -89,3 +89,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return web_archive.capture_histories(web_archive.read_archives(spark, path)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured",
         "archive", "offset", "length")
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    docs = read(spark, tables_dir, "documents")
+    scores = ngram_model.score_texts(docs, fold_of("doc_id", 7) != 2)
+    held_out = F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
