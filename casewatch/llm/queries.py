@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
-                           ngram_model, surrogates, web_archive)
+                           ngram_model, repeated_passages, surrogates, web_archive)
 from casewatch.plans.workspace import shared_root
 
 
@@ -98,3 +98,10 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(fold_of("doc_id", 7) == 2, F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur elsewhere."""
+    cut = repeated_passages.cut_repeated(read(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", repeated_passages.removed_bytes(F.col("removed")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
