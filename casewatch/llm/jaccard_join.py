@@ -279,7 +279,8 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     dealt = (chosen.join(blocks, "cluster")
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("own_text"))
-    sets = (dealt.join(texts, "doc_id")
+    # Candidates grow with the corpus, so they are not for broadcasting.
+    sets = (dealt.hint("merge").join(texts, "doc_id")
             .withColumn("shingles", shingles("own_text"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
