@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # ISO local date-time: date, hours and minutes, optional seconds with an
 # optional fraction of 1 to 9 digits, and no offset or Z.
 LOCAL_DATETIME_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?\z"
 )
 
 # The far-future value that parks a row: it is never due.

@@ -212,8 +212,9 @@ def seen_states(messages: DataFrame) -> DataFrame:
 
 
 def unknown_states(messages: DataFrame, policy: DataFrame) -> DataFrame:
-    seen = with_policy(seen_states(messages), policy)
-    unknown = seen.filter(F.col("rule") == "night")
+    """States of incoming changes without a rule of their own in the policy."""
+    ruled = policy.filter(F.col("rule").isNotNull()).select("state").distinct()
+    unknown = seen_states(messages).join(ruled, "state", "left_anti")
     return unknown.groupBy("state").agg(F.count("*").alias("changes"),
                                         F.count_distinct("period_id").alias("periods"))
 

@@ -34,14 +34,20 @@ MAX_PERSON_ID = 32
 MAX_ORG_ID = 32
 MAX_STATE = 64
 
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+
+
+def _parsed(value: Column) -> Column:
+    """The JSON object in ``value``; null for text that goes on after an object, which the parser ignores."""
+    closed = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
+    return F.from_json(F.when(closed, value), MESSAGE_BODY, _JSON_OPTIONS)
 
 
 def event_name(value: Column) -> Column:
     """The ``@event_name`` string of a JSON object value, else null."""
-    return F.from_json(value, MESSAGE_BODY, _JSON_OPTIONS).getField("@event_name")
+    return _parsed(value).getField("@event_name")
 
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     generator output cannot be inlined, so every value is parsed exactly once.
     """
     kind = F.lit(None).cast("string")
-    body = F.from_json(F.col("value"), MESSAGE_BODY, _JSON_OPTIONS)
+    body = _parsed(F.col("value"))
     parsed = messages.select(*messages.columns, F.explode(F.array(body)).alias("body"))
     name = F.col("body").getField("@event_name")
     for event, label in EVENT_KINDS.items():

@@ -31,6 +31,7 @@ from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
+from casewatch.sources.store import VersionedTable, above_mark, raised_mark
 from casewatch.sources.tables import read_table, table_path
 
 STORED_AS_OF = "2024-02-15 00:00:00"
@@ -190,31 +191,24 @@ def policy_change_impact(spark, tables_dir, candidate: DataFrame | None = None):
 
 # --- keeping the reminder rows ------------------------------------------------------------
 
-def _increment_base(ws: Workspace, tables_dir: str, mark: int) -> dict:
-    """The newest version whose high-water mark is at most ``mark``.
+def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None,
+              whole_log: bool = True):
+    """Fold the chosen kinds of the log into the newest version and write the next
+    one, with the rejected messages quarantined.
 
-    A retried increment finds the same base as its first attempt (the version
-    it wrote carries a higher mark), so it rewrites only its own version.
+    Only messages above the newest version's mark count, so none is applied twice;
+    without any, no version is written.  A job that applies some kinds only
+    (``whole_log=False``) leaves the mark where it was.
     """
-    _base_version(ws, tables_dir)
-    fitting = [c for c in ws.state.commits()
-               if c["high_water_mark"] is None or c["high_water_mark"] <= mark]
-    return fitting[-1]
-
-
-def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_filter=None,
-              base_mark: int | None = None):
-    """Fold the chosen kinds of the log into the workspace's latest version (or,
-    for an increment, the version it starts from) and write the next version,
-    with the rejected messages quarantined."""
     messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
     if message_filter is not None:
         messages = messages.filter(message_filter)
     ws = _workspace(spark, purpose, workspace)
-    if base_mark is None:
-        base = _base_version(ws, tables_dir)
-    else:
-        base = _increment_base(ws, tables_dir, base_mark)
+    base = _base_version(ws, tables_dir)
+    messages = above_mark(messages, base["high_water_mark"])
+    mark = raised_mark(messages, base["high_water_mark"])
+    if mark == base["high_water_mark"]:
+        return ws.state.read(base["version"])
     previous = ws.state.read(base["version"])
     rejected = M.rejected_messages(messages, with_text=True)
     if kinds is not None:
@@ -222,10 +216,8 @@ def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_f
     ws.quarantine.write(rejected, batch_id=base["version"] + 1)
     ops = C.changelog(messages, distinct=False, kinds=kinds)
     current = fold(ops, previous, policy, seed)
-    hwm = messages.agg(F.max("seq")).first()[0]
-    if base_mark is not None:
-        hwm = base_mark if hwm is None else max(hwm, base_mark)
-    version = ws.state.write(current, version=base["version"] + 1, high_water_mark=hwm)
+    version = ws.state.write(current, version=base["version"] + 1,
+                             high_water_mark=mark if whole_log else base["high_water_mark"])
     return ws.state.read(version)
 
 
@@ -239,7 +231,7 @@ def maintain_reminder_state(spark, tables_dir, workspace: Workspace | None = Non
 
 def apply_state_changes(spark, tables_dir, workspace: Workspace | None = None, seed=DEFAULT_SEED):
     return _fold_job(spark, tables_dir, "state-changes", ("state_change",), workspace,
-                     seed).select(*STATE_COLUMNS)
+                     seed, whole_log=False).select(*STATE_COLUMNS)
 
 
 def apply_discards(spark, tables_dir, workspace: Workspace | None = None):
@@ -256,7 +248,8 @@ def apply_discards(spark, tables_dir, workspace: Workspace | None = None):
 
 
 def reconcile_persons(spark, tables_dir, workspace: Workspace | None = None, seed=DEFAULT_SEED):
-    return _fold_job(spark, tables_dir, "reconcile", ("snapshot",), workspace, seed).select(
+    return _fold_job(spark, tables_dir, "reconcile", ("snapshot",), workspace, seed,
+                     whole_log=False).select(
         "period_id", "person_id", "org_id", "state", "changed_at", "changed_at_nanos",
         "next_due", "reminder_count")
 
@@ -266,12 +259,12 @@ DEFAULT_HIGH_WATER_MARK = 0
 
 def apply_log_increment(spark, tables_dir, high_water_mark: int = DEFAULT_HIGH_WATER_MARK,
                         workspace: Workspace | None = None, seed=DEFAULT_SEED):
-    """Apply the messages with ``seq > high_water_mark``; the new version records
-    the new mark, and a retried increment starts from the same base and commits a
-    new attempt of its own version only."""
+    """Apply the messages with ``seq > high_water_mark`` that the newest version
+    doesn't have yet; the new version records the new mark.  A repeated increment
+    finds nothing left to apply."""
     return _fold_job(spark, tables_dir, "increment", ("state_change", "discard", "snapshot"),
-                     workspace, seed, message_filter=F.col("seq") > F.lit(high_water_mark),
-                     base_mark=high_water_mark).select(*STATE_COLUMNS)
+                     workspace, seed,
+                     message_filter=F.col("seq") > F.lit(high_water_mark)).select(*STATE_COLUMNS)
 
 
 DEFAULT_STATE_AS_OF = dt.datetime(2024, 3, 1, 0, 0, tzinfo=dt.timezone.utc)
@@ -333,11 +326,18 @@ def send_due_reminders(spark, tables_dir, as_of: str = STORED_AS_OF,
     return sent
 
 
+def _time_id(as_of: str) -> int:
+    """A batch id for runs that are told apart by their time: its microseconds since 1970."""
+    since = dt.datetime.fromisoformat(str(as_of)) - dt.datetime(1970, 1, 1)
+    return since // dt.timedelta(microseconds=1)
+
+
 def publish_reminders(spark, tables_dir, as_of: str = STORED_AS_OF,
                       workspace: Workspace | None = None):
     state, policy = _read(spark, tables_dir, "reminder_state", "reminder_policy")
     ws = _workspace(spark, "publish", workspace)
-    ws.outbound.write(REM.publish_reminders(state, policy, as_of), batch_id=0)
+    # A run of the same time is a retry and replaces its messages; others add theirs.
+    ws.outbound.write(REM.publish_reminders(state, policy, as_of), batch_id=_time_id(as_of))
     return ws.outbound.read().select("period_id", "msg_key", "value")
 
 
@@ -380,9 +380,15 @@ def person_activity(spark, tables_dir):
     return PER.person_activity(messages)
 
 
+def _newest(table: VersionedTable, exported: DataFrame) -> DataFrame:
+    """The newest version of a table, or the exported rows before there is one."""
+    return exported if table.latest() is None else table.read()
+
+
 def person_activity_merge(spark, tables_dir, workspace: Workspace | None = None):
     persons, messages = _read(spark, tables_dir, "person_rows", "messages")
     ws = _workspace(spark, "persons", workspace)
+    persons = _newest(ws.persons, persons)
     merged = PER.person_activity_merge(persons, messages)
     version = ws.persons.write(merged)
     return (ws.persons.read(version).join(merged.select("person_id", "stored"), "person_id")
@@ -399,10 +405,13 @@ def request_person_reconciliation(spark, tables_dir, as_of: str = LOG_AS_OF,
                                   workspace: Workspace | None = None):
     persons, messages = _read(spark, tables_dir, "person_rows", "messages")
     ws = _workspace(spark, "reconciliation", workspace)
-    merged = PER.person_activity_merge(persons, messages)
+    last = ws.persons.latest()
+    version = 0 if last is None else last["version"] + 1
+    merged = PER.person_activity_merge(_newest(ws.persons, persons), messages)
     requests, updated = PER.request_person_reconciliation(merged, as_of, idle)
-    ws.requests.write(PER.reconciliation_messages(requests), batch_id=0)
-    ws.persons.write(updated)
+    # The requests belong to the version that remembers them, so a retry sends them once.
+    ws.requests.write(PER.reconciliation_messages(requests), batch_id=version)
+    ws.persons.write(updated, version=version)
     return requests
 
 
@@ -433,7 +442,7 @@ def payment_status(spark, tables_dir):
 def payment_state_merge(spark, tables_dir, workspace: Workspace | None = None):
     payments, messages = _read(spark, tables_dir, "payment_rows", "messages")
     ws = _workspace(spark, "payments", workspace)
-    merged = PAY.payment_state_merge(payments, messages)
+    merged = PAY.payment_state_merge(_newest(ws.payments, payments), messages)
     version = ws.payments.write(merged)
     return (ws.payments.read(version).join(merged.select("payment_id", "source"), "payment_id")
             .select("payment_id", "type", "status", "changed_at", "reminder_count", "next_due",

@@ -28,7 +28,11 @@ def read_events(spark: SparkSession, source: str, streaming: bool = False,
 
 def read_events_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                       streaming: bool = True, starting_offsets: str = "earliest") -> DataFrame:
-    """The log from a Kafka topic, with the offset as ``seq``."""
+    """The log from a Kafka topic, with the offset as ``seq``.
+
+    Offsets count within one partition; ``partition`` keeps them apart, and state
+    versions remember how far each partition was applied.
+    """
     reader = spark.readStream if streaming else spark.read
     raw = (reader.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -37,4 +41,4 @@ def read_events_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
            .load())
     return raw.select(F.col("offset").alias("seq"), F.col("key").cast("string").alias("msg_key"),
                       F.col("value").cast("string").alias("value"),
-                      F.col("timestamp").alias("published_at"))
+                      F.col("timestamp").alias("published_at"), "partition")

@@ -27,6 +27,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# How far a log was applied: the last seq, or that of each partition of the topic.
+Mark = int | dict[str, int] | None
+
+
+def above_mark(messages: DataFrame, mark: Mark) -> DataFrame:
+    """The messages that arrived after ``mark``.
+
+    Offsets count within one partition of a topic, so messages with a ``partition``
+    column are compared with the mark of their own partition.
+    """
+    if mark is None:
+        return messages
+    if not isinstance(mark, dict):
+        return messages.filter(F.col("seq") > F.lit(mark))
+    if not mark:
+        return messages
+    marks = F.create_map(*[F.lit(x) for pair in mark.items() for x in pair])
+    return messages.filter(F.col("seq") > F.coalesce(marks[F.col("partition").cast("string")], F.lit(-1)))
+
+
+def raised_mark(messages: DataFrame, mark: Mark) -> Mark:
+    """``mark`` after ``messages`` were applied as well."""
+    if "partition" in messages.columns:
+        marks = dict(mark) if isinstance(mark, dict) else {}
+        for name, top in messages.groupBy(F.col("partition").cast("string")).agg(F.max("seq")).collect():
+            marks[name] = max(top, marks.get(name, top))
+        return marks
+    top = messages.agg(F.max("seq")).first()[0]
+    return max((m for m in (mark, top) if m is not None), default=None)
+
+
 class _CommitLog:
     """Small JSON commit records under ``<root>/_commits/<slot>/``, read and
     written through the Hadoop file system client (no Spark job)."""
@@ -112,10 +143,16 @@ class VersionedTable:
             raise KeyError(f"version {version} of {self.root} is not committed")
         return self.spark.read.schema(self.schema).parquet(record["path"])
 
-    def _commit(self, version: int, path: str, attempt: str, high_water_mark, batch_id) -> None:
+    def _commit(self, version: int, path: str, attempt: str, high_water_mark, batch_id,
+                writer: str | None = None, base: int | None = None) -> None:
         self._log.add(f"v={version:010d}", {
             "version": version, "high_water_mark": high_water_mark, "batch_id": batch_id,
-            "path": path, "attempt": attempt})
+            "writer": writer, "base": base, "path": path, "attempt": attempt})
+
+    def written_by(self, writer: str, batch_id: int) -> dict | None:
+        """The commit that a batch of a stream made earlier, if it did."""
+        return next((c for c in self.commits()
+                     if c.get("writer") == writer and c["batch_id"] == batch_id), None)
 
     def adopt(self, path: str, version: int = 0, high_water_mark: int | None = None) -> int:
         """Commit existing Parquet files at ``path`` as ``version`` without
@@ -124,21 +161,37 @@ class VersionedTable:
         return version
 
     def write(self, rows: DataFrame, version: int | None = None,
-              high_water_mark: int | None = None, batch_id: int | None = None) -> int:
-        """Write ``rows`` as ``version`` (next number by default) and commit it."""
+              high_water_mark: Mark = None, batch_id: int | None = None,
+              writer: str | None = None) -> int:
+        """Write ``rows`` as ``version`` (next number by default) and commit it.
+
+        Without a ``high_water_mark`` of its own the version keeps that of the one
+        before it.  Rows without an insert time get the current time.
+        """
+        before = [c for c in self.commits() if version is None or c["version"] < version]
+        base = before[-1] if before else None
         if version is None:
-            last = self.latest()
-            version = 0 if last is None else last["version"] + 1
+            version = 0 if base is None else base["version"] + 1
+        if high_water_mark is None and base is not None:
+            high_water_mark = base["high_water_mark"]
         attempt = uuid.uuid4().hex
         path = f"{self.root}/data/v={version:010d}/attempt={attempt}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        out = rows.select(*[_stored(f) for f in self.schema.fields])
         if self.sort_column:
             out = out.sortWithinPartitions(self.sort_column)
         out.write.mode("errorifexists").parquet(path)
-        self._commit(version, path, attempt, high_water_mark, batch_id)
+        self._commit(version, path, attempt, high_water_mark, batch_id, writer,
+                     None if base is None else base["version"])
         return version
 
 
+def _stored(field: T.StructField) -> F.Column:
+    column = F.col(field.name)
+    if field.name == "created_at":
+        column = F.coalesce(column, F.current_timestamp())
+    return column.cast(field.dataType).alias(field.name)
+
+
 class BatchSink:
     """Append-only output per batch id.  A retried batch writes a new attempt
     and its commit replaces the earlier attempt's, so replays neither

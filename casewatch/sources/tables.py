@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.schemas import TABLE_SCHEMAS
 
-# Tables whose rows are expensive to process (JSON parsing): when the files
-# give fewer scan partitions than the cluster has cores, the rows are spread
-# round-robin first.  Large inputs already have more partitions than cores and
-# are read as they are.
-_SPREAD_WHEN_NARROW = {"messages"}
+# Setting with the least number of partitions for the message log.  A caller sets
+# it where the log is one small file that a single task would parse alone.
+SPREAD_CONF = "spark.casewatch.logPartitions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,11 +23,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``tables_dir/<name>.parquet``."""
     schema = TABLE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
-    if name in _SPREAD_WHEN_NARROW:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    wanted = int(spark.conf.get(SPREAD_CONF, "0")) if name == "messages" else 0
+    return df.repartition(wanted) if wanted else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

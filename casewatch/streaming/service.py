@@ -25,6 +25,7 @@ from casewatch.sources.tables import read_table, table_path
 from casewatch.streaming.jobs import _stream_of_table, maintain_state_stream
 
 SERVICE_ZONE = "Europe/Oslo"
+SERVICE_WRITER = "reminder-service"
 DEFAULT_IDLE = dt.timedelta(days=30)
 
 
@@ -47,23 +48,26 @@ def run_reminder_service(spark, tables_dir, workspace: Workspace | None = None,
         ws.persons.write(persons.select(PER.person_id_text(F.col("person_id")).alias("person_id"),
                                         "last_activity", "next_due"), version=0)
 
-    def send_and_reconcile(current: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    def send_and_reconcile(current: DataFrame, batch: DataFrame, version: int) -> DataFrame:
         as_of = batch_clock(batch)
         if as_of is None:
             return current
-        ws.outbound.write(REM.publish_reminders(current, policy, as_of), batch_id)
+        ws.outbound.write(REM.publish_reminders(current, policy, as_of), version)
         # Persons: fold the batch's activity in, then request due reconciliations.
         activity = (PER.person_activity(batch)
                     .filter(F.col("person_id").rlike(r"^[0-9]{11}$"))
                     .select("person_id", F.col("last_activity").alias("log_activity")))
-        previous = ws.persons.read(batch_id)
+        # A retried batch starts from the persons that its first attempt started from.
+        earlier = ws.persons.written_by(SERVICE_WRITER, version)
+        start = earlier["base"] if earlier else ws.persons.latest()["version"]
+        previous = ws.persons.read(start)
         merged = (previous.join(activity, "person_id", "full")
                   .select("person_id",
                           F.greatest("last_activity", "log_activity").alias("last_activity"),
                           "next_due"))
         requests, updated = PER.request_person_reconciliation(merged, as_of, idle)
-        ws.requests.write(PER.reconciliation_messages(requests), batch_id)
-        ws.persons.write(updated, version=batch_id + 1, batch_id=batch_id)
+        ws.requests.write(PER.reconciliation_messages(requests), start + 1)
+        ws.persons.write(updated, version=start + 1, batch_id=version, writer=SERVICE_WRITER)
         return REM.reminded_state(current, policy, as_of, seed)
 
     maintain_state_stream(_stream_of_table(spark, tables_dir), None, policy, ws, seed,
