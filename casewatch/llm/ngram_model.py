@@ -30,6 +30,12 @@ DISCOUNT = 0.75
 END = np.int64(0)  # closes every text, and stands before its first word
 
 
+# For each byte: how many ones it has, and the place of each of them from the left.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_ONES = _BITS.sum(axis=1, dtype=np.int64)
+_PLACE_OF_ONE = np.argsort(1 - _BITS.astype(np.int64), axis=1, kind="stable")
+
+
 class MonotoneSequence:
     """An ascending sequence in Elias-Fano form, in two memory-mapped files.
 
@@ -44,19 +50,19 @@ class MonotoneSequence:
         shift = U(8 * self.low_bytes)
         low = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :self.low_bytes]
         ones = (values.astype(U) >> shift).astype(np.int64) + np.arange(self.size)
-        bits = np.zeros(-(-(int(ones[-1]) + 1 if self.size else 1) // 64) * 64, np.uint8)
+        bits = np.zeros(int(ones[-1]) + 1 if self.size else 1, np.uint8)
         bits[ones] = 1
-        self.words = _mapped(np.packbits(bits).reshape(-1, 8), f"{path}.high")
+        bitmap = np.packbits(bits)
+        self.high = _mapped(bitmap, f"{path}.high")
         self.low = _mapped(low, f"{path}.low")
-        self.before = np.concatenate(([0], np.cumsum(bits.reshape(-1, 64).sum(axis=1, dtype=np.int64))))[:-1]
+        self.before = np.cumsum(_ONES[bitmap]) - _ONES[bitmap]
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.before, at, "right") - 1
-        bits = np.unpackbits(self.words[word], axis=1)
-        place = (np.cumsum(bits, axis=1, dtype=np.uint8) > (at - self.before[word])[:, None]).argmax(axis=1)
+        byte = np.searchsorted(self.before, at, "right") - 1
+        place = _PLACE_OF_ONE[self.high[byte], at - self.before[byte]]
         low = np.zeros((len(at), 8), np.uint8)
         low[:, :self.low_bytes] = self.low[at]
-        return ((word * 64 + place - at) << (8 * self.low_bytes)) | low.view("<i8").ravel()
+        return ((byte * 8 + place - at) << (8 * self.low_bytes)) | low.view("<i8").ravel()
 
     def find(self, first: np.ndarray, last: np.ndarray, value: np.ndarray) -> np.ndarray:
         """Place of each value between ``first`` and ``last`` (exclusive); -1 where it is missing."""
@@ -97,7 +103,7 @@ class PairTrie:
         self.unseen = np.log10(spread)
         owner = np.repeat(np.arange(len(starts)), kinds)
         gains = np.log10((counts - discount) / totals[owner] / word_shares[codes % self.classes] + spread[owner])
-        self.book = np.unique(np.quantile(gains, np.linspace(0, 1, 256))) if len(codes) else np.zeros(1)
+        self.book = np.unique(np.quantile(gains, np.linspace(0, 1, 256), method="nearest")) if len(codes) else np.zeros(1)
         nearest = np.searchsorted((self.book[1:] + self.book[:-1]) / 2, gains).astype(np.uint8)
         self.gains = _mapped(nearest, os.path.join(folder, "gains"))
         self.begin = MonotoneSequence(np.append(starts, len(codes)), os.path.join(folder, "begin"))
@@ -201,10 +207,13 @@ def _pair_blocks(shared, parts: int):
 
 
 def _pair_gains(shared, discount: float):
-    """Build the trie of one range of first words and add up the gains of each text's pairs there."""
+    """Build the trie of one range of first words and add up the gains of each text's pairs there.
+
+    Gives a row for each block that came in, named by its first text.
+    """
 
     def run(batches):
-        codes, rows, ids, learn, n = [], [], [], [], 0
+        codes, rows, ids, learn, starts, n = [], [], [], [], [], 0
         for batch in batches:
             for k in range(len(batch)):
                 own = batch.column(3)[k].values.to_numpy()
@@ -212,6 +221,7 @@ def _pair_gains(shared, discount: float):
                 rows.append(batch.column(2)[k].values.to_numpy() + n)
                 learn.append(np.array(batch.column(4)[k].as_py(), bool))
                 ids.append(own)
+                starts.append(n)
                 n += len(own)
         if not n:
             return
@@ -222,12 +232,25 @@ def _pair_gains(shared, discount: float):
             trie = PairTrie(kinds[seen > 0], seen[seen > 0], shared.value.shares(), folder, discount)
             gains = np.bincount(rows, trie.gain(kinds)[place], n)
             del trie
-        used = np.flatnonzero(np.bincount(rows, minlength=n))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[used]), pa.array(gains[used])], names=["doc_id", "gain"])
+        ends = pa.array([*starts, n], pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[starts]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (ids, gains))],
+            names=["block", "ids", "gains"])
 
     return run
 
 
+def _added_gains(batches):
+    """Sum the gains of each text over all ranges of first words."""
+    ids, gains = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for batch in batches:
+        ids.append(batch.column(1).flatten().to_numpy())
+        gains.append(batch.column(2).flatten().to_numpy())
+    texts, place = np.unique(np.concatenate(ids), return_inverse=True)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(texts), pa.array(np.bincount(place, np.concatenate(gains), len(texts)))], names=["doc_id", "gain"])
+
+
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
                 pair_words: int = PAIR_WORDS, discount: float = DISCOUNT) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
@@ -279,7 +302,8 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     gains = (named.mapInArrow(_pair_blocks(shared, parts), "part int, codes array<long>, owners array<int>, "
                               "ids array<long>, learn array<boolean>")
              .repartitionById(parts, F.col("part"))
-             .mapInArrow(_pair_gains(shared, discount), "doc_id long, gain double")
+             .mapInArrow(_pair_gains(shared, discount), "block long, ids array<long>, gains array<double>")
+             .repartition("block").mapInArrow(_added_gains, "doc_id long, gain double")
              .groupBy("doc_id").agg(F.sum("gain").alias("gain")))
     base = F.col("own.score") + F.coalesce("rare_score", F.lit(0.0))
     return (rows.select("doc_id", frequent("text").alias("own"))
