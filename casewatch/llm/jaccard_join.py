@@ -24,7 +24,7 @@ from casewatch.llm.textbytes import (LOWER_ASCII, NOT_WHITE_SPACE, U, Words, com
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Shingles that one task holds to compare sets; larger groups are compared block by block.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 4_000_000
 
 
 def shingle_sets(column: pa.Array, size: int):
@@ -64,12 +64,13 @@ def size_bands(percent: int) -> tuple[list[int], list[Scheme]]:
     Sets that are ``percent`` similar lie in one band or in neighbouring ones.
     """
     tops, schemes, top = [], [], 0
+    pieces = 2 if percent >= 85 else 4  # less similar sets have smaller parts: a signature covers more of them
     while top < 1 << 40:
         top = max(top + 1, (top + 1) * 100 // percent)
         differences = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         needed = differences // 2 + 1
         spare = needed // 12
-        schemes.append(Scheme(needed + spare, 1 if not differences else 3 if differences < 16 else 2, spare))
+        schemes.append(Scheme(needed + spare, 1 if not differences else 3 if differences < 16 else pieces, spare))
         tops.append(top)
     return tops, schemes
 
@@ -200,12 +201,16 @@ def _verified_links(percent: int):
                 parent[x] = x = parent[parent[x]]
             return x
 
-        holders: dict[int, list[int]] = {}
-        for k, (_, _, shingles) in enumerate(run):
-            for name in signatures(shingles, percent).tolist():
-                holders.setdefault(name, []).append(k)
+        signed = [signatures(shingles, percent) for _, _, shingles in run]
+        names, owners = np.concatenate(signed), np.repeat(np.arange(len(run)), list(map(len, signed)))
+        order = np.argsort(names, kind="stable")
+        names, owners = names[order], owners[order]
+        starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+        ends = np.append(starts[1:], len(names))
+        shared = np.flatnonzero(ends - starts > 1)
         compared = set()
-        for group in holders.values():
+        for first, last in zip(starts[shared].tolist(), ends[shared].tolist(), strict=True):
+            group = owners[first:last].tolist()
             roots = [root(k) for k in group]
             if len(set(roots)) < 2:
                 continue
