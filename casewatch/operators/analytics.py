@@ -48,15 +48,14 @@ def json_event_name(value: Column) -> Column:
 
 def message_rate_hourly(messages: DataFrame) -> DataFrame:
     """Messages per UTC hour of arrival and event name."""
-    named = unique_messages(messages.select("seq", "published_at", "value")).select(
-        F.window("published_at", "1 hour").getField("start").alias("window_start"),
-        json_event_name(F.col("value")).alias("event_name"))
+    named = messages.select("seq", F.window("published_at", "1 hour").getField("start").alias("window_start"),
+                            json_event_name(F.col("value")).alias("event_name")).distinct()
     return named.groupBy("window_start", "event_name").agg(F.count("*").alias("messages"))
 
 
 def message_rate_sliding(messages: DataFrame) -> DataFrame:
     """Valid state changes per sliding hour advanced every 15 minutes."""
-    changes = state_change_rows(messages).select("published_at", "period_id")
+    changes = state_change_rows(messages, payload=False).select("published_at", "period_id")
     w = F.window("published_at", "1 hour", "15 minutes")
     return (changes.groupBy(w.alias("w"))
             .agg(F.count("*").alias("changes"), F.count_distinct("period_id").alias("periods"))
@@ -128,7 +127,7 @@ def ordered_changes(messages: DataFrame) -> DataFrame:
     The neighbour is found with :func:`casewatch.operators.ordered.with_next`,
     which keeps a period with a very long history spread over many tasks.
     """
-    changes = (state_change_rows(messages)
+    changes = (state_change_rows(messages, payload=False)
                .select("seq", "period_id", "state", "changed_at", "changed_at_nanos")
                .groupBy("period_id", "state", "changed_at", "changed_at_nanos")
                .agg(F.min("seq").alias("seq")))
@@ -166,7 +165,7 @@ def approx_dwell_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataF
 
 def late_changes(messages: DataFrame) -> DataFrame:
     """Changes that arrived after a strictly newer change of their period."""
-    changes = state_change_rows(messages).select(
+    changes = state_change_rows(messages, payload=False).select(
         "seq", "period_id", "changed_at", "changed_at_nanos", "published_at")
     flagged = with_max_before(changes, "period_id", ["seq"],
                               F.struct("changed_at", "changed_at_nanos"), "newest")
@@ -179,7 +178,7 @@ def late_changes(messages: DataFrame) -> DataFrame:
 
 
 def period_owner_conflicts(messages: DataFrame) -> DataFrame:
-    changes = state_change_rows(messages)
+    changes = state_change_rows(messages, payload=False)
     return (changes.groupBy("period_id")
             .agg(F.count_distinct("person_id").alias("persons"),
                  F.count_distinct("org_id").alias("orgs"), F.count("*").alias("changes"))
@@ -187,7 +186,7 @@ def period_owner_conflicts(messages: DataFrame) -> DataFrame:
 
 
 def key_mismatch_report(messages: DataFrame) -> DataFrame:
-    changes = state_change_rows(messages).select(
+    changes = state_change_rows(messages, payload=False).select(
         "seq", F.lit("state_change").alias("kind"), "msg_key", "person_id")
     snaps = snapshot_rows(messages).select("seq", F.lit("snapshot").alias("kind"), "msg_key",
                                            "person_id")
@@ -197,7 +196,7 @@ def key_mismatch_report(messages: DataFrame) -> DataFrame:
 
 def approx_distinct_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct persons and periods per change date (HyperLogLog++)."""
-    return (state_change_rows(messages)
+    return (state_change_rows(messages, payload=False)
             .groupBy(F.col("changed_at").cast("date").alias("day"))
             .agg(F.approx_count_distinct("person_id", rsd).alias("persons"),
                  F.approx_count_distinct("period_id", rsd).alias("periods"),
@@ -206,7 +205,7 @@ def approx_distinct_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def seen_states(messages: DataFrame) -> DataFrame:
     """(state, period_id) of every valid state change and snapshot upsert."""
-    changes = state_change_rows(messages).select("state", "period_id")
+    changes = state_change_rows(messages, payload=False).select("state", "period_id")
     upserts = snapshot_upserts(snapshot_rows(messages)).select("state", "period_id")
     return changes.unionByName(upserts)
 
@@ -354,7 +353,7 @@ def reminder_response(sends: DataFrame, messages: DataFrame) -> DataFrame:
     with every change of its period.
     """
     unique = sends.select("message_id", "period_id", "state", "sent_at").distinct()
-    changes = state_change_rows(messages).select("period_id", "changed_at").distinct()
+    changes = state_change_rows(messages, payload=False).select("period_id", "changed_at").distinct()
     timeline = unique.select("period_id", "message_id", "state", F.col("sent_at").alias("t"),
                              F.lit(1).alias("kind")).unionByName(
         changes.select("period_id", F.lit(None).cast("string").alias("message_id"),

@@ -125,9 +125,12 @@ def _state_change_checks(body: Column, time_field: str = "@opprettet",
     return checks
 
 
-def state_change_rows(messages: DataFrame, distinct: bool = True) -> DataFrame:
+def state_change_rows(messages: DataFrame, distinct: bool = True, payload: bool = True) -> DataFrame:
     """Valid state changes with ``published_at`` and ``msg_key`` kept.
 
+    Without ``payload`` the message text is dropped before duplicates are removed,
+    so it isn't shuffled.
+
     With ``distinct=False`` redelivered copies stay; consumers whose result is
     unchanged by exact copies (the fold) skip the de-duplication shuffle.
     """
@@ -144,6 +147,8 @@ def state_change_rows(messages: DataFrame, distinct: bool = True) -> DataFrame:
         ts.alias("changed_at"), nanos.alias("changed_at_nanos"),
         F.col("value").alias("payload"),
     )
+    if not payload:
+        out = out.drop("payload")
     return out.distinct() if distinct else out
 
 
