@@ -25,7 +25,7 @@ CACHED_PIECES = 300_000
 
 # Unicode white space.  Byte-level tokenizers split words there, so tokens never
 # reach from another character into the white space after it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _SAFE = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
