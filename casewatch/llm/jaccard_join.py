@@ -5,7 +5,9 @@ most k shingles if they are similar enough.  The shingle domain is dealt into
 parts, so that at least one part has at most one difference; each part is cut
 again, and a signature covers all of its pieces but one.  Hence two similar sets
 share a signature for sure.  Signatures only bring sets together: every link is
-verified on the complete sets.
+verified on the complete sets.  The least set of each signature is a hub, and sets
+are compared only with others around the same hub, so chance meetings don't chain
+unrelated texts into ever larger groups.
 """
 
 from dataclasses import dataclass
@@ -156,7 +158,11 @@ def _signature_blocks(size: int, percent: int, parts: int):
 
 
 def _shared_signatures(batches):
-    """Edges between the least node of each signature and its other nodes, for one range of signatures."""
+    """Edges from the least node of each signature to its other nodes, for one range of signatures.
+
+    ``near`` edges were found within one batch: their node's signature got here
+    only with the batch's own hub.
+    """
     names, nodes, pairs = [np.zeros(0, U)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
     for batch in batches:
         for _, planes, places, own, linked in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -167,39 +173,56 @@ def _shared_signatures(batches):
             nodes.append(own[np.frombuffer(places, "<u4" if len(own) >> 16 else "<u2")])
             pairs.append(np.frombuffer(linked, np.int64).reshape(2, -1))
     name, node = np.concatenate(names), np.concatenate(nodes)
-    order = np.argsort(name)
+    order = np.lexsort((node, name))
     name, node = name[order], node[order]
-    starts = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1]))) if len(name) else []
-    sizes = np.diff([*starts, len(name)])
-    many = np.repeat(sizes > 1, sizes)
-    if many.any():
-        heads = np.cumsum(sizes[sizes > 1]) - sizes[sizes > 1]
-        hub = np.repeat(np.minimum.reduceat(node[many], heads), sizes[sizes > 1])
-        pairs.append(np.stack([hub, node[many]])[:, hub != node[many]])
-    found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-    yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-
-
-def candidate_edges(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Edges ``a, b`` that connect all nodes which share a signature."""
+    first = np.concatenate(([True], name[1:] != name[:-1]))[:len(name)]
+    hub = node[first][np.cumsum(first) - 1]
+    far = np.stack([hub, node])[:, hub != node]
+    for found, near in ((far, False), (np.concatenate(pairs, axis=1), True)):
+        found = np.unique(found, axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found[0]), pa.array(found[1]), pa.array(np.full(found.shape[1], near))],
+            names=["hub", "node", "near"])
+
+
+def candidates(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """``hub, node``: any two nodes that share a signature are around one hub, or are it."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(text).mapInArrow(
         _signature_blocks(size, percent, parts),
         "part int, names binary, places binary, nodes binary, pairs binary")
-    return (blocks.repartitionById(parts, F.col("part")).mapInArrow(_shared_signatures, "a long, b long")
-            .distinct())
+    edges = written(blocks.repartitionById(parts, F.col("part"))
+                    .mapInArrow(_shared_signatures, "hub long, node long, near boolean").distinct(),
+                    "signature-hubs")
+    near = edges.filter("near").select(F.col("hub").alias("node"), F.col("node").alias("next"))
+    behind = edges.filter("NOT near").join(near, "node").select("hub", F.col("next").alias("node"))
+    around = edges.select("hub", "node").union(behind)
+    return around.union(around.select("hub", "hub")).distinct()
 
 
-def _verified_links(percent: int):
-    """Rows sorted by ``cluster, left, right``: compare the sets of each run and give the links found."""
+def _verified_links(size: int, percent: int):
+    """Rows sorted by ``hub, left, right``: compare the sets of each run and give the links found."""
 
-    def links(run, left, right):
-        parent = list(range(len(run)))
+    def similar(a, b):
+        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+            return False
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        return 100 * both >= percent * (len(a) + len(b) - both)
 
-        def root(x):
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
+    def links(run, left, right):
+        if len(run) < 2:
+            return
+        group_of = list(range(len(run)))
+        members = [[k] for k in group_of]
+
+        def linked(x, others):
+            for y in others:
+                if (x, y) in compared or left != right and run[x][1] == run[y][1]:
+                    continue
+                compared.add((x, y))
+                if similar(run[x][2], run[y][2]):
+                    return y
+            return None
 
         signed = [signatures(shingles, percent) for _, _, shingles in run]
         names, owners = np.concatenate(signed), np.repeat(np.arange(len(run)), list(map(len, signed)))
@@ -210,33 +233,33 @@ def _verified_links(percent: int):
         shared = np.flatnonzero(ends - starts > 1)
         compared = set()
         for first, last in zip(starts[shared].tolist(), ends[shared].tolist(), strict=True):
-            group = owners[first:last].tolist()
-            roots = [root(k) for k in group]
-            if len(set(roots)) < 2:
-                continue
-            for i, x in enumerate(group):
-                for y in group[:i]:
-                    if root(x) == root(y) or (x, y) in compared or left != right and run[x][1] == run[y][1]:
-                        continue
-                    compared.add((x, y))
-                    a, b = run[x][2], run[y][2]
-                    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+            met = {}  # nodes of this signature by the group that they are in
+            for x in owners[first:last].tolist():
+                for group in [g for g in met if g != group_of[x]]:
+                    y = linked(x, met[group])
+                    if y is None:
                         continue
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    if 100 * both >= percent * (len(a) + len(b) - both):
-                        parent[root(x)] = root(y)
-                        yield run[x][0], run[y][0]
+                    yield run[x][0], run[y][0]
+                    keep, gone = sorted((group_of[x], group), key=lambda g: -len(members[g]))
+                    for k in members[gone]:
+                        group_of[k] = keep
+                    members[keep] += members[gone]
+                    met[keep] = met.get(keep, []) + met.pop(gone, [])
+                met.setdefault(group_of[x], []).append(x)
 
     def run(batches):
         key, held = None, []
         for batch in batches:
             found = []
-            for *own, node, block, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            *columns, texts = batch.columns
+            rows = zip(*(c.to_pylist() for c in columns), shingle_sets(texts, size), strict=True)
+            for *own, node, block, shingles in rows:
                 if own != key:
                     if key:
                         found += links(held, *key[1:])
                     key, held = own, []
-                held.append((node, block, np.frombuffer(shingles, U)))
+                if set_key(shingles) == node:  # an id may stand on several texts
+                    held.append((node, block, shingles))
             yield _edges(found)
         if key:
             yield _edges(list(links(held, *key[1:])))
@@ -266,32 +289,23 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         return pa.StructArray.from_arrays([pa.array([n for n, _ in sets], pa.int64()),
                                            pa.array([k for _, k in sets], pa.int64())], names=["n", "node"])
 
-    @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
-
     members = written(docs.select(F.col(doc_id).alias("doc_id"), describe(text).alias("set"))
                       .select("doc_id", F.col("set.n").alias("n_shingles"), F.col("set.node").alias("node")),
                       "shingle-sets")
-    clusters = connected_components(
-        written(candidate_edges(docs, text, size, percent), "candidate-edges"))
-
-    # One text for each set that may have a link, dealt to blocks of its cluster.
-    chosen = (members.join(clusters, "node").groupBy("node", F.col("component").alias("cluster"))
+    # One text stands for each set; the sets around one hub are dealt to blocks.
+    chosen = (members.filter("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
-    chosen = written(chosen.filter("doc_id IS NOT NULL"), "candidates")
-    blocks = chosen.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = (chosen.join(blocks, "cluster")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    around = written(candidates(docs, text, size, percent).join(chosen, "node"), "candidates")
+    blocks = around.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = around.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("own_text"))
     # Candidates grow with the corpus, so they are not for broadcasting.
     sets = (dealt.hint("merge").join(texts, "doc_id")
-            .withColumn("shingles", shingles("own_text"))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "node", "block", "shingles"))
-    links = (sets.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
-             .mapInArrow(_verified_links(percent), "a long, b long"))
+            .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                    "node", "block", "own_text"))
+    links = (sets.repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right")
+             .mapInArrow(_verified_links(size, percent), "a long, b long"))
     groups = connected_components(written(links, "near-copy-links"))
 
     linked = members.join(groups, "node")
