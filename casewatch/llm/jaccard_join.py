@@ -203,49 +203,28 @@ def candidates(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame
 def _verified_links(size: int, percent: int):
     """Rows sorted by ``hub, left, right``: compare the sets of each run and give the links found."""
 
-    def similar(a, b):
-        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-            return False
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * both >= percent * (len(a) + len(b) - both)
-
-    def links(run, left, right):
+    def links(run):
+        """Walk over the links of the sets; each set is held against all others at once."""
         if len(run) < 2:
             return
-        group_of = list(range(len(run)))
-        members = [[k] for k in group_of]
-
-        def linked(x, others):
-            for y in others:
-                if (x, y) in compared or left != right and run[x][1] == run[y][1]:
-                    continue
-                compared.add((x, y))
-                if similar(run[x][2], run[y][2]):
-                    return y
-            return None
-
-        signed = [signatures(shingles, percent) for _, _, shingles in run]
-        names, owners = np.concatenate(signed), np.repeat(np.arange(len(run)), list(map(len, signed)))
-        order = np.argsort(names, kind="stable")
-        names, owners = names[order], owners[order]
-        starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
-        ends = np.append(starts[1:], len(names))
-        shared = np.flatnonzero(ends - starts > 1)
-        compared = set()
-        for first, last in zip(starts[shared].tolist(), ends[shared].tolist(), strict=True):
-            met = {}  # nodes of this signature by the group that they are in
-            for x in owners[first:last].tolist():
-                for group in [g for g in met if g != group_of[x]]:
-                    y = linked(x, met[group])
-                    if y is None:
-                        continue
+        sizes = np.array([len(shingles) for _, shingles in run])
+        ends = np.cumsum(sizes)
+        names, place = np.unique(np.concatenate([shingles for _, shingles in run]), return_inverse=True)
+        reached = np.zeros(len(run), bool)
+        for start in range(len(run)):
+            if reached[start]:
+                continue
+            reached[start], ahead = True, [start]
+            while ahead and not reached.all():
+                x = ahead.pop()
+                own = np.zeros(len(names), np.uint8)
+                own[place[ends[x] - sizes[x]:ends[x]]] = 1
+                both = np.add.reduceat(own[place], ends - sizes, dtype=np.int64)
+                found = np.flatnonzero(~reached & (100 * both >= percent * (sizes + sizes[x] - both)))
+                reached[found] = True
+                for y in found.tolist():
                     yield run[x][0], run[y][0]
-                    keep, gone = sorted((group_of[x], group), key=lambda g: -len(members[g]))
-                    for k in members[gone]:
-                        group_of[k] = keep
-                    members[keep] += members[gone]
-                    met[keep] = met.get(keep, []) + met.pop(gone, [])
-                met.setdefault(group_of[x], []).append(x)
+                    ahead.append(y)
 
     def run(batches):
         key, held = None, []
@@ -253,16 +232,16 @@ def _verified_links(size: int, percent: int):
             found = []
             *columns, texts = batch.columns
             rows = zip(*(c.to_pylist() for c in columns), shingle_sets(texts, size), strict=True)
-            for *own, node, block, shingles in rows:
+            for *own, node, shingles in rows:
                 if own != key:
                     if key:
-                        found += links(held, *key[1:])
+                        found += links(held)
                     key, held = own, []
                 if set_key(shingles) == node:  # an id may stand on several texts
-                    held.append((node, block, shingles))
+                    held.append((node, shingles))
             yield _edges(found)
         if key:
-            yield _edges(list(links(held, *key[1:])))
+            yield _edges(list(links(held)))
 
     return run
 
@@ -303,7 +282,7 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     sets = (dealt.hint("merge").join(texts, "doc_id")
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "node", "block", "own_text"))
+                    "node", "own_text"))
     links = (sets.repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right")
              .mapInArrow(_verified_links(size, percent), "a long, b long"))
     groups = connected_components(written(links, "near-copy-links"))
