@@ -29,6 +29,7 @@ from casewatch.operators import policy as POL
 from casewatch.operators import reminders as REM
 from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
+from casewatch.operators.missed import missed_reminders as find_missed
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
 from casewatch.sources.store import VersionedTable, above_mark, raised_mark
@@ -610,6 +611,11 @@ def load_stored_state(spark, tables_dir, workspace: Workspace | None = None):
         "next_due", "reminder_count", "last_reminded_at", "recompute")
 
 
+def missed_reminders(spark, tables_dir, as_of=LOG_AS_OF):
+    """Reminders that came due by ``as_of`` while their due time held, but were never sent."""
+    return find_missed(*_read(spark, tables_dir, "due_log", "reminder_sends", "reminder_policy"), as_of)
+
+
 def export_state_jdbc(spark, tables_dir, url: str | None = None, target: str = "paminnelse",
                       properties: dict[str, str] | None = None):
     """The current reminder rows in the relational layout; written to ``url``

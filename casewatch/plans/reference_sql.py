@@ -522,7 +522,24 @@ LEFT JOIN (SELECT DISTINCT seq, period_id, changed_at, changed_at_nanos, payload
      AND c.changed_at_nanos = f.changed_at_nanos AND c.seq = f.seq"""
 
 # Query name -> reference SQL.
+MISSED_REMINDERS = """WITH writes AS (
+  SELECT DISTINCT * FROM due_log WHERE stored_at <= TIMESTAMP '2024-04-01'),
+later AS (
+  SELECT *, lead(stored_at) OVER (PARTITION BY period_id ORDER BY log_id) AS replaced_at,
+         min(stored_at) OVER (PARTITION BY period_id ORDER BY log_id
+                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS earliest
+  FROM writes)
+SELECT log_id, period_id, state, changed_at, reminder_count, next_due, replaced_at,
+       (epoch_us(coalesce(replaced_at, TIMESTAMP '2024-04-01')) - epoch_us(next_due)) / 3.6e9 AS waited_hours
+FROM later l
+WHERE next_due <= TIMESTAMP '2024-04-01' AND (earliest IS NULL OR earliest > next_due)
+  AND NOT EXISTS (SELECT 1 FROM reminder_policy p WHERE p.state = l.state AND p.is_terminal)
+  AND NOT EXISTS (SELECT 1 FROM reminder_sends s WHERE s.period_id = l.period_id
+                  AND s.changed_at = l.changed_at AND s.reminder_count = l.reminder_count
+                  AND s.sent_at <= TIMESTAMP '2024-04-01')"""
+
 REFERENCE_SQL = {
+    "missed_reminders": MISSED_REMINDERS,
     "route_messages": ROUTE_MESSAGES,
     "parse_state_changes": PARSE_STATE_CHANGES,
     "parse_discards": PARSE_DISCARDS,

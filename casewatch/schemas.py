@@ -50,6 +50,12 @@ REMINDER_POLICY = _struct(
     ("state", S), ("rule", S), ("lo_hours", I), ("hi_hours", I), ("is_terminal", B),
 )
 
+# Every due time written to a stored row, in order of the writes.
+DUE_LOG = _struct(
+    ("log_id", L), ("period_id", S), ("state", S), ("changed_at", NTZ),
+    ("reminder_count", I), ("next_due", NTZ), ("stored_at", NTZ),
+)
+
 TABLE_SCHEMAS = {
     "messages": MESSAGES,
     "reminder_state": REMINDER_STATE,
@@ -57,6 +63,7 @@ TABLE_SCHEMAS = {
     "payment_rows": PAYMENT_ROWS,
     "reminder_sends": REMINDER_SENDS,
     "reminder_policy": REMINDER_POLICY,
+    "due_log": DUE_LOG,
 }
 
 # Columns of the current reminder row produced by the fold.
