@@ -196,8 +196,8 @@ def candidates(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame
                     "signature-hubs")
     near = edges.filter("near").select(F.col("hub").alias("node"), F.col("node").alias("next"))
     behind = edges.filter("NOT near").join(near, "node").select("hub", F.col("next").alias("node"))
-    around = edges.select("hub", "node").union(behind)
-    return around.union(around.select("hub", "hub")).distinct()
+    own = edges.select("hub", F.col("hub").alias("node"))
+    return edges.select("hub", "node").union(own).union(behind).distinct()
 
 
 def _verified_links(size: int, percent: int):
