@@ -66,6 +66,11 @@ def _check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _like(char: str) -> str:
+    """What may replace a character: its own alphabet, Latin for other letters, else only itself."""
+    return next((a for a in _ALPHABETS if char in a), _ALPHABETS[1] if char.isalpha() else char)
+
+
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The surrogate of one entity; other attempts give other ones.
 
@@ -92,9 +97,7 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     else:
         tail = ""
     symbols = "0123456789abcdef" if kind == "secret" and re.fullmatch("[0-9a-f]+", value) else None
-    drawn = "".join(c if k < fixed else pick(symbols) if symbols else
-                    next((pick(a) for a in _ALPHABETS if c in a), pick(_ALPHABETS[1]) if c.isalpha() else c)
-                    for k, c in enumerate(value))
+    drawn = "".join(c if k < fixed else pick(symbols or _like(c)) for k, c in enumerate(value))
     if kind == "card":
         digits = re.sub(r"\D", "", drawn)
         drawn = drawn[:-1] + _check_digit(digits[:-1])

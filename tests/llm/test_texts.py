@@ -98,6 +98,13 @@ def test_surrogates_hide_and_stay_distinct(spark):
     assert surrogates._check_digit(digits[:-1]) == digits[-1]
 
 
+def test_long_entities_get_surrogates_of_their_length():
+    # The long name and token are made up for this test.
+    for kind, value in (("family", "Wolfeschlegelsteinhausenbergerdorff" * 3), ("secret", "x7Zq" * 500), ("family", "王" * 99)):
+        drawn = surrogates.draw_surrogate(b"test", kind, value, 0)
+        assert len(drawn) == len(value) and drawn != value
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     values = [(("phone"), f"+1 ({k:03d}) 555-0000") for k in range(200)] + [("secret", str(k)) for k in range(6)]
     table = surrogates.surrogate_table(spark.createDataFrame(values, "kind string, value string"), b"k").collect()
