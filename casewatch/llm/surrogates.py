@@ -30,7 +30,7 @@ _LIST_OF = {name: names for names in GIVEN_NAMES.values() for name in names}
 _CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?:(?<![\w.+-])|(?<=\d)(?!\d))[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp_|sk-)[A-Za-z0-9]{20,}\b",
     "secret": r"(?<=token = \")\w{16,}|(?<=token=)\w{8,}|(?<=password=)[^\s\"']{6,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -38,7 +38,9 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "person": rf"\b(?:{'|'.join(_LIST_OF)})\b(?: {_CAPITALISED})?",
 }
-_ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# No entity starts behind a letter, unless with a digit: most places in a text are passed over at once.
+_ENTITY = re.compile(r"(?<![^\W\d_](?=\D))(?:"
+                     + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()) + ")")
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
               "абвгдежзийклмнопрстуфхцчшщыэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ",

@@ -98,6 +98,13 @@ def test_surrogates_hide_and_stay_distinct(spark):
     assert surrogates._check_digit(digits[:-1]) == digits[-1]
 
 
+def test_entities_right_behind_others():
+    # Addresses and numbers are made up for this test.
+    text = "v10.1.2.3 call (212) 555-0199ann@mail.de or x4111111111111111"
+    assert [(e["kind"], e["value"]) for e in surrogates.find_entities(text)] == [
+        ("address", "10.1.2.3"), ("phone", "(212) 555-0199"), ("email", "ann@mail.de"), ("card", "4111111111111111")]
+
+
 def test_long_entities_get_surrogates_of_their_length():
     # The long name and token are made up for this test.
     for kind, value in (("family", "Wolfeschlegelsteinhausenbergerdorff" * 3), ("secret", "x7Zq" * 500), ("family", "王" * 99)):
