@@ -3,64 +3,98 @@
 Every distinct entity of the corpus gets one surrogate, drawn from a keyed hash,
 so all its mentions stay recognisable as the same one.  Surrogates keep the
 format: letters stay letters of the same script and case, digits stay digits,
-card numbers keep their check digit, given names keep their gender.  Draws that
+numbers with check digits keep them right, given names keep their gender.  Draws that
 meet another surrogate or a real entity are repeated until all are distinct.
 """
 
 import hashlib
 import hmac
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.names import GIVEN_NAMES as GIVEN_NAMES
+from casewatch.llm.names import LIST_OF, find_names
 from casewatch.llm.scratch import written
 
-# Common given names by script and gender; a given name is replaced by one of its own list.
-GIVEN_NAMES = {
-    "latin-f": "Anna Clara Elena Emma Ingrid Julia Laura Lucia Maria Marie Nina Sofia".split(),
-    "latin-m": "Anders Carlos David Erik Jean Johan Karl Lars Luis Martin Paul Peter".split(),
-    "cyrillic-f": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "cyrillic-m": "Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    "greek-f": "Άννα Ελένη Κατερίνα Μαρία Σοφία".split(),
-    "greek-m": "Γιώργος Γιάννης Δημήτρης Κώστας Νίκος".split(),
-}
-_LIST_OF = {name: names for names in GIVEN_NAMES.values() for name in names}
-_CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
-
 PATTERNS = {
     "email": r"(?:(?<![\w.+-])|(?<=\d)(?!\d))[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:ghp_|sk-)[A-Za-z0-9]{20,}\b",
     "secret": r"(?<=token = \")\w{16,}|(?<=token=)\w{8,}|(?<=password=)[^\s\"']{6,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<!\d)\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "person": rf"\b(?:{'|'.join(_LIST_OF)})\b(?: {_CAPITALISED})?",
+    "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "card": r"(?<!\d)(?:\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}|\d{13,19})(?!\d)",
+    "social": r"(?<![\w-])(?:(?!000|666)\d{3}(?P<dash>[ -])(?!00)\d\d(?P=dash)(?!0000)\d{4}|[12] ?\d\d ?\d\d ?\d[\dAB] ?\d{3} ?\d{3} ?\d\d|[XYZ\d]\d{7}-?[A-Z]|[A-CEGHJ-PR-TW-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D])(?![\w-])",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\(0\))?(?:[ ./-]?\d{2,4}){3,5}(?!\d)"
+             r"|(?<![\w+.,-])(?:(?:1[ .-])?[2-9]\d\d(?P<dot>[ .-])\d{3}(?P=dot)\d{4}|\(0\d{1,4}\)[ -]?\d{2,5}(?:[ -]?\d{2,5}){1,3}"
+             r"|0[1-9]\d{0,3}[ /-]{1,3}\d{5,8}|0[1-9]\d{0,3}[ /]\d{2,4}(?:[ -]\d{2,5}){1,3}|0[1-9](?:[ .-]\d\d){4}"
+             r"|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3}))(?![\w-]|[.,]\d)"
+             r"|(?:(?<=[Tt]el)|(?<=[Tt]el[.:])|(?<=[Tt]el[.:] )|(?<=[Tt]el\.: )|(?<=[Pp]hone )|(?<=[Pp]hone: )|(?<=[Mm]obile )|(?<=[Mm]obile: )|(?<=[Cc]all )"
+             r"|(?<=[Tt]elefon )|(?<=[Tt]elefon: )|(?<=[Tt]éléphone )|(?<=[Tt]eléfono ))\d[\d /.-]{5,16}\d(?!\w)",
 }
 # No entity starts behind a letter, unless with a digit: most places in a text are passed over at once.
-_ENTITY = re.compile(r"(?<![^\W\d_](?=\D))(?:"
-                     + "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()) + ")")
+_GUARD = r"(?<![^\W\d_](?=\D))"
+# All but addresses of mail start with a digit, a sign, a capital or a known prefix.
+_ENTITY = re.compile(_GUARD + f"(?:{PATTERNS['email']}|(?=[\\d+(A-Z]|ghp_|sk-|(?<=[=\"]))(?:"
+                     + "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email") + "))")
+_EACH = {kind: re.compile(_GUARD + f"(?:{pattern})") for kind, pattern in PATTERNS.items()}
 
+PERMUTED = ("given", "initial")
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
               "абвгдежзийклмнопрстуфхцчшщыэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЭЮЯ",
               "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
 
 
 def find_entities(text: str) -> list[dict]:
-    """Entities in order, as ``start, stop, kind, value``; a full name gives two, so parts stay linked."""
-    found = []
-    for m in _ENTITY.finditer(text):
-        start = m.start()
-        if m["person"]:
-            given, _, family = m[0].partition(" ")
-            found.append({"start": start, "stop": start + len(given), "kind": "given", "value": given})
-            if family:
-                found.append({"start": m.end() - len(family), "stop": m.end(), "kind": "family", "value": family})
-        else:
-            kind = next(k for k in PATTERNS if m[k])
-            found.append({"start": start, "stop": m.end(), "kind": kind, "value": m[0]})
-    return found
+    """Entities in order, as ``start, stop, kind, value``; each word of a name is one, so parts stay linked."""
+    found, at = [], 0
+    while m := _ENTITY.search(text, at):
+        at = m.start() + 1
+        for kind, pattern in _EACH.items():
+            if (own := pattern.match(text, m.start())) and (value := _checked(kind, own[0])):
+                at = m.start() + len(value)
+                found.append({"start": m.start(), "stop": at, "kind": kind, "value": value})
+                break
+    ends = [e["stop"] for e in found]
+    for start, stop in find_names(text):
+        k = bisect_right(ends, start)
+        if k == len(ends) or found[k]["start"] >= stop:
+            value = text[start:stop]
+            found.append({"start": start, "stop": stop, "value": value,
+                          "kind": "given" if value in LIST_OF else "family" if len(value) > 1 else "initial"})
+    return sorted(found, key=lambda e: e["start"])
+
+
+def _checked(kind: str, value: str) -> str:
+    """The part of a candidate whose check digits are right; nothing if there is none."""
+    plain = re.sub("[ -]", "", value)
+    if kind == "iban":
+        while value and _iban_digits(value) != re.sub(" ", "", value)[2:4]:
+            value = value.rpartition(" ")[0]
+        return value if len(value) > 14 else ""
+    if kind == "card" and len(plain) != 16:
+        return value if _check_digit(plain[:-1]) == plain[-1] else ""
+    if kind == "social" and (digit := _social_check(plain)) is not None:
+        return value if plain.endswith(digit) else ""
+    return value
+
+
+def _iban_digits(value: str) -> str:
+    plain = re.sub(" ", "", value)
+    return f"{98 - int(''.join(str(int(c, 36)) for c in plain[4:] + plain[:2] + '00')) % 97:02d}"
+
+
+def _social_check(plain: str) -> str | None:
+    """The check characters that end a French or Spanish number; others have none."""
+    if len(plain) == 15:
+        return f"{97 - int(plain[:13].replace('2A', '19').replace('2B', '18')) % 97:02d}" if plain[:13].replace(
+            "2A", "19").replace("2B", "18").isdigit() else "-"
+    if len(plain) == 9 and plain[-1].isalpha() and plain[1:8].isdigit():
+        return "TRWAGMYFPDXBNJZSQVHLCKE"[int(plain[:-1].translate(str.maketrans("XYZ", "012"))) % 23]
+    return None
 
 
 def _check_digit(digits: str) -> str:
@@ -76,21 +110,23 @@ def _like(char: str) -> str:
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The surrogate of one entity; other attempts give other ones.
 
-    Given names are permuted within their list, so they need no second attempt.
+    Given names and initials are permuted within their list, so they need no second attempt.
     """
-    if kind == "given":
-        own = _LIST_OF[value]
+    if kind in PERMUTED:
+        own = LIST_OF[value] if kind == "given" else next((a for a in _ALPHABETS if value in a), value)
         ranked = sorted(own, key=lambda n: hmac.digest(key, n.encode(), "sha256"))
         return ranked[(ranked.index(value) + 1) % len(ranked)]
     seed = hmac.digest(key, f"{kind}\0{attempt}\0{value}".encode("utf-8", "replace"), "sha256")
-    stream = iter(hashlib.shake_256(seed).digest(2 * len(value) + 16))
+    stream = iter(hashlib.shake_256(seed).digest(2 * len(value) + 32))
 
     def pick(symbols: str) -> str:
         return symbols[(next(stream) << 8 | next(stream)) % len(symbols)]
 
     if kind == "address":  # of the range for private networks
         return "10." + ".".join(str((next(stream) << 8 | next(stream)) % 256) for _ in range(3))
-    fixed = {"card": 1, "key": 4}.get(kind, 0)
+    if kind == "family":  # there are fewer short words than short names in a large corpus
+        value = value.ljust(6, value[-1])
+    fixed = {"card": 1, "key": 4, "iban": 4, "social": 1}.get(kind, 0)
     if kind == "phone" and value.startswith("+"):
         fixed = re.match(r"\+\d{1,3}", value).end()
     if kind == "email":  # the host moves to a domain reserved for examples
@@ -103,6 +139,11 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "card":
         digits = re.sub(r"\D", "", drawn)
         drawn = drawn[:-1] + _check_digit(digits[:-1])
+    elif kind == "iban":
+        drawn = drawn[:2] + _iban_digits(drawn) + drawn[4:]
+    elif kind == "social" and (digit := _social_check(re.sub("[ -]", "", drawn))):
+        places = [k for k, c in enumerate(drawn) if c not in " -"][-len(digit):]
+        drawn = "".join(digit[places.index(k)] if k in places else c for k, c in enumerate(drawn))
     return drawn + tail
 
 
@@ -123,9 +164,10 @@ def surrogate_table(entities: DataFrame, key: bytes) -> DataFrame:
     have fewer values than entities: after 40 rounds the rest raises an error.
     """
     distinct = written(entities.select("kind", "value").distinct(), "entities")
-    given = distinct.filter("kind = 'given'")
+    permuted = F.col("kind").isin(*PERMUTED)
+    given = distinct.filter(permuted)
     done = written(given.withColumn("surrogate", _draw(key, F.col("kind"), F.col("value"), 0)), "surrogates")
-    open_ones = distinct.filter("kind <> 'given'")
+    open_ones = distinct.filter(~permuted)
     for attempt in range(40):
         drawn = open_ones.withColumn("surrogate", _draw(key, F.col("kind"), F.col("value"), attempt))
         drawn = written(drawn, "draws")

@@ -105,6 +105,30 @@ def test_entities_right_behind_others():
         ("address", "10.1.2.3"), ("phone", "(212) 555-0199"), ("email", "ann@mail.de"), ("card", "4111111111111111")]
 
 
+def test_persons_and_numbers_of_many_formats():
+    # All names and numbers are made up for this test or are published examples.
+    hidden = {
+        "John Smith met Mary Jones.": "John Smith Mary Jones", "We saw Mr. Smith.": "Smith", "Dear Thandiwe, hello": "Thandiwe",
+        "Best regards,\nNgozi Okwu": "Ngozi Okwu", "Ngozi Okwu said so. Okwu left.": "Ngozi Okwu Okwu", "by J. Smith": "J Smith",
+        "dial 555-123-4567": "555-123-4567", "or 030 1234567 now": "030 1234567", "ou 06 12 34 56 78": "06 12 34 56 78",
+        "paid by 378282246310005": "378282246310005", "to DE89 3704 0044 0532 0130 00 BY NOON": "DE89 3704 0044 0532 0130 00",
+        "SSN 078-05-1120": "078-05-1120", "DNI 12345678Z": "12345678Z"}
+    for text, values in hidden.items():
+        assert " ".join(e["value"] for e in surrogates.find_entities(text)) == values
+    for text in ("The Apache License in New York", "378282246310006", "DE88370400440532013000", "12345678A", "on 2024-01-15 10:22"):
+        assert surrogates.find_entities(text) == []
+    for kind, value in (("iban", "DE89 3704 0044 0532 0130 00"), ("card", "378282246310005"), ("social", "12345678Z")):
+        drawn = surrogates.draw_surrogate(b"test", kind, value, 0)
+        assert drawn != value and [(e["kind"], e["value"]) for e in surrogates.find_entities(drawn)] == [(kind, drawn)]
+
+
+def test_there_are_surrogates_for_all_short_names(spark):
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    values = [("initial", a) for a in letters] + [("family", a + b) for a in letters for b in letters.lower()]
+    table = surrogates.surrogate_table(spark.createDataFrame(values, "kind string, value string"), b"k").collect()
+    assert len({(r.kind, r.surrogate) for r in table}) == len(values)
+
+
 def test_long_entities_get_surrogates_of_their_length():
     # The long name and token are made up for this test.
     for kind, value in (("family", "Wolfeschlegelsteinhausenbergerdorff" * 3), ("secret", "x7Zq" * 500), ("family", "王" * 99)):
