@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.scratch import written
 
-LEAST_WORDS = 5
-
 _UNIT = "array<struct<digest: binary, start: int, stop: int>>"
 _SPAN = "array<struct<start: int, stop: int>>"
 
 
-def line_units(text: Column, separator: str = "\n", least_words: int = LEAST_WORDS) -> Column:
-    """Digest and character range of each line with enough words; case and spacing don't count."""
+def line_units(text: Column, separator: str = "\n", least_chars: int = 1) -> Column:
+    """Digest and character range of each line that isn't blank; case and spacing don't count.
+
+    Lines of fewer than ``least_chars`` characters, white space aside, are passed over.
+    """
 
     @F.arrow_udf(_UNIT)
     def units(texts: pa.Array) -> pa.Array:
@@ -29,7 +30,7 @@ def line_units(text: Column, separator: str = "\n", least_words: int = LEAST_WOR
             own, start = [], 0
             for line in (value.as_py() or "").split(separator):
                 words = line.lower().split()
-                if len(words) >= least_words:
+                if words and sum(map(len, words)) >= least_chars:
                     digest = hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
                     own.append({"digest": digest, "start": start, "stop": start + len(line)})
                 start += len(line) + len(separator)
@@ -58,17 +59,18 @@ def cut_spans(text: Column, spans: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                        separator: str = "\n", least_words: int = LEAST_WORDS) -> DataFrame:
+                        separator: str = "\n", least_chars: int = 1) -> DataFrame:
     """Per row of ``docs``: ``doc_id, text, n_removed, removed``.
 
     ``text`` is what is left, ``removed`` the character ranges cut from the
-    original text (line ends stay).  A line repeated
-    inside one document also goes.  Null texts become empty.  Rows that share an id
-    are one document, and rows without id lose nothing.
+    original text (line ends stay).  Every line counts that isn't blank, however
+    short, unless ``least_chars`` is raised.  A line repeated inside one document
+    also goes.  Null texts become empty.  Rows that share an id are one document,
+    and rows without id lose nothing.
     """
     lines = written(
         docs.filter(F.col(doc_id).isNotNull())
-        .select(F.col(doc_id).alias("doc_id"), F.explode(line_units(F.col(text), separator, least_words)).alias("unit"))
+        .select(F.col(doc_id).alias("doc_id"), F.explode(line_units(F.col(text), separator, least_chars)).alias("unit"))
         .select("doc_id", "unit.*"), "lines")
     first = (lines.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
              .filter("n > 1").select("digest", F.col("first.doc_id").alias("first_id"),

@@ -75,23 +75,30 @@ def test_similar_sets_share_a_signature(n, percent, random):
     assert len(shared)
 
 
-def test_repeated_lines(docs):
+@pytest.mark.parametrize("least", [None, 5])
+def test_repeated_lines(docs, least):
     seen, expected = set(), {}
     for i, t in sorted(TEXTS):
         lines = []
         for line in (t or "").split("\n"):
             key = " ".join(line.lower().split())
-            long = len(key.split()) >= 2
+            long = len(key.replace(" ", "")) >= (least or 1)
             lines.append("" if long and key in seen else line)
             seen |= {key} if long else set()
         expected[i] = "\n".join(lines)
-    rows = line_dedup.drop_repeated_lines(docs, least_words=2).collect()
+    rows = line_dedup.drop_repeated_lines(docs, **({"least_chars": least} if least else {})).collect()
     assert {r.doc_id: r.text for r in rows} == expected
     original = dict(TEXTS)
     for r in rows:
         assert all(original[r.doc_id][s.start:s.stop].strip() for s in r.removed)
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    lines = "Read more\n保留所有权利未经许可不得转载\n}"
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, lines), (2, lines + "\nnew")], "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows.collect()} == {1: (lines, 0), 2: ("\n\n\nnew", 3)}
+
+
 @pytest.mark.parametrize("length", [20, 200])
 def test_repeated_passages(docs, length):
     raw = {i: (t or "").encode() for i, t in TEXTS}
