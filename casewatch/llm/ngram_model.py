@@ -1,20 +1,17 @@
-"""Score texts with an n-gram model kept in Elias-Fano tries.
-
-The model interpolates word pairs with single words.  Word counts cover all
-training text; the most frequent words are sent to every task, the others are
-looked up by a join.  Pairs are dealt by their first word.  Each task builds the
-trie of its own pairs and scores the pairs of all texts there, so no machine ever
-holds the whole model.
-
-A trie has two levels in memory-mapped files: for each first word the place where
-its successors begin, and the successors with quantised probabilities.  Both are
-monotone sequences in Elias-Fano form, and a pair is searched only among the
-successors of its first word.
+"""Score texts with an n-gram model kept in Elias-Fano form.
+
+The model has every run of up to ``order`` words of the training text.  Each length
+is smoothed by the next shorter one, down to single words.  Runs are named by
+hashes and dealt by them, so no machine ever holds the whole model or all runs
+that begin with one word.
+
+Texts are scored in blocks.  A block asks for each of its runs once, with how often
+it has it itself; the task that has a range of hashes adds these up and answers
+with the totals.  How often a context occurs is the count of a run one word shorter.
 """
 
 import os
 import tempfile
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.scratch import written
-from casewatch.llm.textbytes import LOWER_ASCII, NOT_WHITE_SPACE, U, Words, mix, slices, text_bytes
+from casewatch.llm.textbytes import LOWER_ASCII, NOT_WHITE_SPACE, U, Words, combine, slices, text_bytes
 
-# Words that take part in pairs by themselves; all rarer ones count as one class there.
-PAIR_WORDS = 1 << 18
-DISCOUNT = 0.75
-END = np.int64(0)  # closes every text, and stands before its first word
+ORDER = 3
+STRENGTH = 4.0  # occurrences of a context at which its own counts weigh as much as the shorter context
+END = np.int64(0)  # closes every text
+START = U(1)  # stands before its first word
 
+_KEY_BITS = 56
 
 # For each byte: how many ones it has, and the place of each of them from the left.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -86,67 +84,29 @@ def _mapped(array: np.ndarray, path: str) -> np.ndarray:
     return np.memmap(path, array.dtype, "r", shape=array.shape)
 
 
-class PairTrie:
-    """Pairs of one range of first words, with how much likelier each makes its second word.
-
-    ``gain`` is the decimal logarithm of the pair's smoothed probability over the
-    second word's own one.
-    """
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, word_shares: np.ndarray, folder: str,
-                 discount: float = DISCOUNT):
-        self.classes = len(word_shares)
-        first = codes // self.classes
-        self.first, starts, kinds = np.unique(first, return_index=True, return_counts=True)
-        totals = np.add.reduceat(counts, starts) if len(codes) else np.zeros(0)
-        spread = discount * kinds / np.maximum(totals, 1)
-        self.unseen = np.log10(spread)
-        owner = np.repeat(np.arange(len(starts)), kinds)
-        gains = np.log10((counts - discount) / totals[owner] / word_shares[codes % self.classes] + spread[owner])
-        self.book = np.unique(np.quantile(gains, np.linspace(0, 1, 256), method="nearest")) if len(codes) else np.zeros(1)
-        nearest = np.searchsorted((self.book[1:] + self.book[:-1]) / 2, gains).astype(np.uint8)
-        self.gains = _mapped(nearest, os.path.join(folder, "gains"))
-        self.begin = MonotoneSequence(np.append(starts, len(codes)), os.path.join(folder, "begin"))
-        self.successors = MonotoneSequence(owner * self.classes + codes % self.classes,
-                                           os.path.join(folder, "successors"))
-
-    def gain(self, codes: np.ndarray) -> np.ndarray:
-        """Gain of each pair code; 0 after first words that were never seen."""
-        out = np.zeros(len(codes))
-        if not len(self.first):
-            return out
-        first = codes // self.classes
-        place = np.minimum(np.searchsorted(self.first, first), len(self.first) - 1)
-        known = np.flatnonzero(self.first[place] == first)
-        place = place[known]
-        at = self.successors.find(self.begin[place], self.begin[place + 1],
-                                  place * self.classes + codes[known] % self.classes)
-        out[known] = np.where(at < 0, self.unseen[place], self.book[self.gains[at]])
+class Level:
+    """The runs of one length in one range of hashes, with their counts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, path: str):
+        self.least, self.most = (int(keys[0]), int(keys[-1])) if len(keys) else (0, -1)
+        keys = keys - self.least
+        self.shift = max(0, (self.most - self.least).bit_length() - max(1, len(keys)).bit_length())
+        edges = np.arange(((self.most - self.least) >> self.shift) + 2)
+        self.begin = np.searchsorted(keys >> self.shift, edges)
+        self.keys = MonotoneSequence(keys, f"{path}-keys")
+        self.counts = _mapped(counts, f"{path}-counts")
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        """Count of each run; 0 where it is missing."""
+        out = np.zeros(len(keys), np.int64)
+        inside = np.flatnonzero((keys >= self.least) & (keys <= self.most))
+        wanted = keys[inside] - self.least
+        near = wanted >> self.shift
+        at = self.keys.find(self.begin[near], self.begin[near + 1], wanted)
+        out[inside[at >= 0]] = self.counts[at[at >= 0]]
         return out
 
 
-@dataclass
-class Vocabulary:
-    """The most frequent tokens of the training text, by hash, with counts; and the totals of all."""
-
-    tokens: np.ndarray
-    counts: np.ndarray
-    total: int
-    kinds: int
-
-    def classes(self, tokens: np.ndarray) -> np.ndarray:
-        """Index of each token; all others share the last class."""
-        if not len(self.tokens):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-        return np.where(self.tokens[at] == tokens, at, len(self.tokens))
-
-    def shares(self) -> np.ndarray:
-        """Probability of each class by single-word counts, one added to each count."""
-        own = (self.counts + 1) / (self.total + self.kinds + 1)
-        return np.append(own, max(1 - own.sum(), 1 / (self.total + self.kinds + 1)))
-
-
 def _token_rows(column: pa.Array):
     """Token hashes of a slice of texts, each text closed by ``END``, with the texts' bounds."""
     data, offsets = text_bytes(column)
@@ -156,160 +116,180 @@ def _token_rows(column: pa.Array):
         yield a, b, np.insert(hashes, words.bounds[1:], END), words.bounds + np.arange(b - a + 1)
 
 
-def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``token, n`` over all texts, tokens named by hash."""
+def _runs(tokens: np.ndarray, bounds: np.ndarray, order: int):
+    """For each length, the places where runs of it end, and their keys; ``START`` counts as a word in front."""
+    offset = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    hashes = combine([tokens.view(U)])
+    yield np.arange(len(tokens)), (hashes >> U(64 - _KEY_BITS)).view(np.int64)
+    for size in range(2, order + 1):
+        before = np.concatenate(([START], hashes[:-1]))
+        before[offset == 0] = START
+        hashes = combine([before, tokens.view(U)])
+        at = np.flatnonzero(offset >= size - 2)
+        yield at, (hashes[at] >> U(64 - _KEY_BITS)).view(np.int64)
 
-    def count(batches):
-        for batch in batches:
-            parts = [np.zeros(0, np.int64), *(t for _, _, t, _ in _token_rows(batch.column(0)))]
-            tokens, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(n)], names=["token", "n"])
 
-    return (docs.select(text).mapInArrow(count, "token long, n long")
-            .groupBy("token").agg(F.sum("n").alias("n")))
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, in as many bytes as the largest one has."""
+    steps = np.diff(keys, prepend=0)
+    width = max(1, -(-int(steps[1:].max(initial=0)).bit_length() // 8))
+    return keys[:1].tobytes() + bytes([width]) + steps[1:].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def frequent_tokens(counts: DataFrame, size: int = PAIR_WORDS) -> Vocabulary:
-    """The ``size`` most frequent tokens; no more than that reach the driver."""
-    total, kinds = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
-    tokens, n = (top[c].to_numpy() for c in ("token", "n"))
-    order = np.argsort(tokens)
-    return Vocabulary(tokens[order], n[order], total or 0, kinds)
+def _unpacked(packed: bytes) -> np.ndarray:
+    width = packed[8]
+    steps = np.zeros(((len(packed) - 9) // width + 1, 8), np.uint8)
+    steps[0] = np.frombuffer(packed, np.uint8, 8)
+    steps[1:, :width] = np.frombuffer(packed, np.uint8, offset=9).reshape(-1, width)
+    return np.cumsum(steps.view("<i8").ravel())
 
 
-def _pair_blocks(shared, parts: int):
-    """One row per batch and range of first words: pair codes in order, and the text each belongs to."""
+def _text_blocks(batches):
+    """Texts that are scored together, in one row."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(2))
+        for a, b in slices(offsets):
+            ends = pa.array([0, b - a], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(ends, pa.concat_arrays([c[a:b]])) for c in batch.columns],
+                names=["ids", "learn", "texts"])
+
+
+def _questions(order: int, parts: int):
+    """The distinct runs of each block by range of hashes, and how often its training texts have them."""
 
     def run(batches):
-        vocabulary = shared.value
-        size = len(vocabulary.tokens) + 1
-        end = int(vocabulary.classes(np.array([END]))[0])
         for batch in batches:
-            ids, learn = batch.column(0), batch.column(1)
-            for a, b, tokens, bounds in _token_rows(batch.column(2)):
-                word = vocabulary.classes(tokens)
-                before = np.concatenate(([end], word[:-1]))  # an end stands before each text
-                owner = np.repeat(np.arange(b - a, dtype=np.int32), np.diff(bounds))
-                part = (mix(before.astype(U)) % U(parts)).astype(np.int64)
-                codes = before * size + word
-                order = np.lexsort((codes, part))
-                codes, owner = codes[order], owner[order]
-                edges = np.searchsorted(part[order], np.arange(parts + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(edges), pa.array(x)) for x in (codes, owner)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts, dtype=np.int32)), *lists,
-                     pa.array([ids[a:b].to_pylist()] * parts, pa.list_(pa.int64())),
-                     pa.array([learn[a:b].to_pylist()] * parts, pa.list_(pa.bool_()))],
-                    names=["part", "codes", "owners", "ids", "learn"])
+            for k in range(len(batch)):
+                learn = batch.column(1)[k].values.to_numpy(zero_copy_only=False).astype(bool)
+                for _, _, tokens, bounds in _token_rows(batch.column(2)[k].values):
+                    learned = np.repeat(learn, np.diff(bounds))
+                    for size, (at, keys) in enumerate(_runs(tokens, bounds, order), 1):
+                        by_key = np.argsort(keys)
+                        keys = keys[by_key]
+                        first = np.flatnonzero(np.diff(keys, prepend=-1))
+                        if not len(first):
+                            continue
+                        counts = np.add.reduceat(learned[at][by_key].astype(np.int32), first)
+                        keys = keys[first]
+                        part = ((keys >> (_KEY_BITS - 32)) * parts) >> 32
+                        own, edges = np.unique(part, return_index=True)
+                        edges = np.append(edges, len(keys)).astype(np.int32)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(own.astype(np.int32)), pa.array(np.full(len(own), batch.column(0)[k].as_py())),
+                             pa.array(np.full(len(own), size, np.int32)),
+                             pa.array([_packed(keys[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+                             pa.ListArray.from_arrays(pa.array(edges), pa.array(counts.astype(np.int32)))],
+                            names=["part", "block", "size", "keys", "counts"])
 
     return run
 
 
-def _pair_gains(shared, discount: float):
-    """Build the trie of one range of first words and add up the gains of each text's pairs there.
+def _answers(batches):
+    """Add up the counts of one range of hashes and tell each block those of its runs.
 
-    Gives a row for each block that came in, named by its first text.
+    A row without block has the number of all words there, and of distinct ones.
     """
-
+    asked = {}
+    for batch in batches:
+        for part, block, size, keys, counts in zip(*batch.columns, strict=True):
+            asked.setdefault(size.as_py(), []).append(
+                (part.as_py(), block.as_py(), keys.as_py(), counts.values.to_numpy().copy()))
+    with tempfile.TemporaryDirectory(prefix="ngrams-") as folder:
+        for size, rows in asked.items():
+            counts = np.concatenate([r[3] for r in rows])
+            keys = np.concatenate([_unpacked(r[2]) for r in rows])[counts > 0]
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[counts > 0][order].astype(np.int64)
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            totals = np.add.reduceat(counts, first) if len(first) else counts
+            level = Level(keys[first], totals, os.path.join(folder, str(size)))
+            del keys, counts, order
+            if size == 1:
+                yield _answer(None, None, size, np.array([totals.sum(), len(totals)]))
+            for part, block, packed, _ in rows:
+                yield _answer(part, block, size, level[_unpacked(packed)])
+            del level
+
+
+def _answer(part: int | None, block: int | None, size: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([size], pa.int32()),
+         pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), pa.array(counts))],
+        names=["part", "block", "size", "counts"])
+
+
+def probabilities(counts: list[np.ndarray], bounds: np.ndarray, total: int, kinds: int, strength: float):
+    """For each length of context, the probability of every token.
+
+    ``counts`` has for each length how often the run that ends at a token occurs.
+    """
+    offset = np.arange(len(counts[0])) - np.repeat(bounds[:-1], np.diff(bounds))
+    own = (counts[0] + 1) / (total + kinds + 1)
+    yield own
+    for size in range(2, len(counts) + 1):
+        context = np.concatenate(([0], counts[size - 2][:-1]))
+        if size == 2:  # as many texts begin as end
+            context[bounds[:-1]] = counts[0][bounds[1:] - 1]
+        own = np.where(offset >= size - 2, (counts[size - 1] + strength * own) / (context + strength), own)
+        yield own
+
+
+def _scores(order: int, total: int, kinds: int, strength: float):
     def run(batches):
-        codes, rows, ids, learn, starts, n = [], [], [], [], [], 0
         for batch in batches:
             for k in range(len(batch)):
-                own = batch.column(3)[k].values.to_numpy()
-                codes.append(batch.column(1)[k].values.to_numpy())
-                rows.append(batch.column(2)[k].values.to_numpy() + n)
-                learn.append(np.array(batch.column(4)[k].as_py(), bool))
-                ids.append(own)
-                starts.append(n)
-                n += len(own)
-        if not n:
-            return
-        codes, rows, ids, learn = (np.concatenate(x) for x in (codes, rows, ids, learn))
-        kinds, place = np.unique(codes, return_inverse=True)
-        seen = np.bincount(place[learn[rows]], minlength=len(kinds))
-        with tempfile.TemporaryDirectory(prefix="trie-") as folder:
-            trie = PairTrie(kinds[seen > 0], seen[seen > 0], shared.value.shares(), folder, discount)
-            gains = np.bincount(rows, trie.gain(kinds)[place], n)
-            del trie
-        ends = pa.array([*starts, n], pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[starts]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (ids, gains))],
-            names=["block", "ids", "gains"])
+                answers = _by_size(batch.column(2)[k].values, order)
+                for _, _, tokens, bounds in _token_rows(batch.column(1)[k].values):
+                    counts = []
+                    for (at, keys), told in zip(_runs(tokens, bounds, order), answers, strict=True):
+                        counts.append(np.zeros(len(tokens), np.int64))
+                        counts[-1][at] = told[np.unique(keys, return_inverse=True)[1]]
+                    shares = list(probabilities(counts, bounds, total, kinds, strength))
+                    sums = [np.add.reduceat(x, bounds[:-1]) for x in (
+                        (counts[0] > 0).astype(np.int64), np.log10(shares[0]), np.log10(shares[-1]))]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[k].values, pa.array(np.diff(bounds)), *map(pa.array, sums)],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
 
-def _added_gains(batches):
-    """Sum the gains of each text over all ranges of first words."""
-    ids, gains = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for batch in batches:
-        ids.append(batch.column(1).flatten().to_numpy())
-        gains.append(batch.column(2).flatten().to_numpy())
-    texts, place = np.unique(np.concatenate(ids), return_inverse=True)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(texts), pa.array(np.bincount(place, np.concatenate(gains), len(texts)))], names=["doc_id", "gain"])
+def _by_size(answers: pa.StructArray, order: int) -> list[np.ndarray]:
+    """The counts of a block's runs in order of their keys, for each length."""
+    size, part = (answers.field(c).to_numpy() for c in ("size", "part"))
+    counts = answers.field("counts")
+    return [np.concatenate([np.zeros(0, np.int64), *(
+        counts[int(k)].values.to_numpy() for k in np.lexsort((part, size)) if size[k] == wanted)])
+        for wanted in range(1, order + 1)]
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id",
-                pair_words: int = PAIR_WORDS, discount: float = DISCOUNT) -> DataFrame:
+                order: int = ORDER, strength: float = STRENGTH) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     The model learns from the rows where ``learn`` is true.  Tokens are runs without
     ASCII white space, A-Z in lower case, and one end per text; null is an empty
     text.  ``base_score`` sums the decimal logarithms of the single-word
-    probabilities, one added to each count; ``score`` is that of the whole model.
-    Rows that share an id must share their text; rows without id are
-    scored by their frequent words alone.
+    probabilities, one added to each count; ``score`` is that of the whole model,
+    which looks at up to ``order - 1`` words before each.
     """
-    spark = docs.sparkSession
-    counts = written(token_counts(docs.filter(learn), text), "token-counts")
-    vocabulary = frequent_tokens(counts, pair_words)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    space = vocabulary.total + vocabulary.kinds + 1
-
-    @F.arrow_udf("n long, known long, score double")
-    def frequent(texts: pa.Array) -> pa.Array:
-        own = shared.value
-        logs = np.append(np.log10((own.counts + 1) / space), 0.0)
-        n, known, score = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        for a, b, tokens, bounds in _token_rows(texts):
-            word = own.classes(tokens)
-            n[a:b] = np.diff(bounds)
-            known[a:b] = np.add.reduceat(word < len(own.tokens), bounds[:-1], dtype=np.int64)
-            score[a:b] = np.add.reduceat(logs[word], bounds[:-1])
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(known), pa.array(score)],
-                                          names=["n", "known", "score"])
-
-    def rare(batches):
-        own = shared.value
-        for batch in batches:
-            for a, b, tokens, bounds in _token_rows(batch.column(1)):
-                left = np.flatnonzero(own.classes(tokens) == len(own.tokens))
-                owner = np.searchsorted(bounds, left, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b].take(pa.array(owner)), pa.array(tokens[left])], names=["doc_id", "token"])
-
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.col(text).alias("text"))
-    named = rows.filter("doc_id IS NOT NULL")
-    rest = (rows.select("doc_id", "text").mapInArrow(rare, "doc_id long, token long")
-            .groupBy("token", "doc_id").agg(F.count("*").alias("times"))
-            .join(counts, "token", "left").groupBy("doc_id")
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(space))).alias("rare_score")))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gains = (named.mapInArrow(_pair_blocks(shared, parts), "part int, codes array<long>, owners array<int>, "
-                              "ids array<long>, learn array<boolean>")
-             .repartitionById(parts, F.col("part"))
-             .mapInArrow(_pair_gains(shared, discount), "block long, ids array<long>, gains array<double>")
-             .repartition("block").mapInArrow(_added_gains, "doc_id long, gain double")
-             .groupBy("doc_id").agg(F.sum("gain").alias("gain")))
-    base = F.col("own.score") + F.coalesce("rare_score", F.lit(0.0))
-    return (rows.select("doc_id", frequent("text").alias("own"))
-            .join(rest, "doc_id", "left")
-            .join(gains, "doc_id", "left")
-            .select("doc_id", F.col("own.n").alias("n_tokens"),
-                    (F.col("own.known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(vocabulary.total).cast("long").alias("train_tokens"), base.alias("base_score"),
-                    (base + F.coalesce("gain", F.lit(0.0))).alias("score")))
+    blocks = written(rows.mapInArrow(_text_blocks, "ids array<long>, learn array<boolean>, texts array<string>")
+                     .select(F.monotonically_increasing_id().alias("block"), "*"), "text-blocks")
+    answers = written(
+        blocks.select("block", "learn", "texts")
+        .mapInArrow(_questions(order, parts), "part int, block long, size int, keys binary, counts array<int>")
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(_answers, "part int, block long, size int, counts array<long>"), "run-counts")
+    total, kinds = (answers.filter("block IS NULL")
+                    .agg(F.sum(F.col("counts")[0]), F.sum(F.col("counts")[1])).first())
+    told = (answers.filter("block IS NOT NULL").groupBy("block")
+            .agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers")))
+    return (blocks.join(told, "block").select("ids", "texts", "answers")
+            .mapInArrow(_scores(order, total or 0, kinds or 0, strength),
+                        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "n_tokens", "n_known", F.lit(total or 0).cast("long").alias("train_tokens"),
+                    "base_score", "score"))

@@ -142,26 +142,35 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert len({(r.kind, r.surrogate) for r in table}) == len(values)
 
 
-def test_likelihood(docs):
-    rows = ngram_model.score_texts(docs, F.col("doc_id") < 10, pair_words=20).collect()
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_likelihood(docs, order):
+    rows = ngram_model.score_texts(docs, F.col("doc_id") < 10, order=order, strength=2.0).collect()
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in TEXTS}
     counts = Counter(w for i in tokens if i < 10 for w in tokens[i])
     total = sum(counts.values())
+    runs, contexts = Counter(), Counter()
+    for own in (["<start>", *tokens[i]] for i in tokens if i < 10):
+        for k in range(1, len(own)):
+            for first in range(max(0, k - order + 1), k):
+                runs[tuple(own[first:k + 1])] += 1
+                contexts[tuple(own[first:k])] += 1
+
+    def share(context, word):
+        if not context:
+            return (counts[word] + 1) / (total + len(counts) + 1)
+        return (runs[*context, word] + 2 * share(context[1:], word)) / (contexts[context] + 2)
+
+    assert len(rows) == len(TEXTS)
     for r in rows:
         own = tokens[r.doc_id]
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
-        assert math.isclose(r.base_score, base) and r.score <= 0
-
-
-def test_pair_probabilities_add_up(tmp_path):
-    """After every first word the probabilities of all next words sum to one."""
-    shares = np.array([0.5, 0.2, 0.2, 0.1])
-    codes, counts = np.array([0, 1, 3, 6, 12]), np.array([5, 1, 2, 4, 1])
-    trie = ngram_model.PairTrie(codes, counts, shares, str(tmp_path))
-    for first in range(4):
-        after = 10 ** trie.gain(first * 4 + np.arange(4)) * shares
-        assert math.isclose(after.sum(), 1, rel_tol=1e-6)
+        padded = ["<start>", *own]
+        score = sum(math.log10(share(tuple(padded[max(0, k - order + 1):k]), padded[k])) for k in range(1, len(padded)))
+        assert math.isclose(r.base_score, base) and math.isclose(r.score, score)
+    # Over all known words and one unknown, probabilities add up to one after any context.
+    for context in [(), *list(contexts)[:50]]:
+        assert math.isclose(sum(share(context, w) for w in [*counts, "never seen"]), 1, rel_tol=1e-6)
 
 
 @settings(max_examples=100, deadline=None)
