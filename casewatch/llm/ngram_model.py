@@ -27,6 +27,8 @@ END = np.int64(0)  # closes every text
 START = U(1)  # stands before its first word
 
 _KEY_BITS = 56
+# Blocks of text for each range of hashes.
+BLOCKS_PER_RANGE = 8
 
 # For each byte: how many ones it has, and the place of each of them from the left.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -144,6 +146,19 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<i8").ravel())
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs, all last bytes first: they compress well."""
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _wide(narrow: bytes) -> np.ndarray:
+    planes = np.frombuffer(narrow, np.uint8, offset=1).reshape(narrow[0], -1)
+    counts = np.zeros((planes.shape[1], 8), np.uint8)
+    counts[:, :narrow[0]] = planes.T
+    return counts.view("<i8").ravel()
+
+
 def _text_blocks(batches):
     """Texts that are scored together, in one row."""
     for batch in batches:
@@ -174,12 +189,12 @@ def _questions(order: int, parts: int):
                         keys = keys[first]
                         part = ((keys >> (_KEY_BITS - 32)) * parts) >> 32
                         own, edges = np.unique(part, return_index=True)
-                        edges = np.append(edges, len(keys)).astype(np.int32)
+                        cuts = list(zip(edges, np.append(edges[1:], len(keys)), strict=True))
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(own.astype(np.int32)), pa.array(np.full(len(own), batch.column(0)[k].as_py())),
                              pa.array(np.full(len(own), size, np.int32)),
-                             pa.array([_packed(keys[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                             pa.ListArray.from_arrays(pa.array(edges), pa.array(counts.astype(np.int32)))],
+                             pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
+                             pa.array([_narrow(counts[a:b]) for a, b in cuts], pa.binary())],
                             names=["part", "block", "size", "keys", "counts"])
 
     return run
@@ -194,10 +209,11 @@ def _answers(batches):
     for batch in batches:
         for part, block, size, keys, counts in zip(*batch.columns, strict=True):
             asked.setdefault(size.as_py(), []).append(
-                (part.as_py(), block.as_py(), keys.as_py(), counts.values.to_numpy().copy()))
+                (part.as_py(), block.as_py(), keys.as_py(), counts.as_py()))
     with tempfile.TemporaryDirectory(prefix="ngrams-") as folder:
-        for size, rows in asked.items():
-            counts = np.concatenate([r[3] for r in rows])
+        for size in sorted(asked):
+            rows = asked.pop(size)
+            counts = np.concatenate([_wide(r[3]) for r in rows])
             keys = np.concatenate([_unpacked(r[2]) for r in rows])[counts > 0]
             order = np.argsort(keys)
             keys, counts = keys[order], counts[counts > 0][order].astype(np.int64)
@@ -206,17 +222,13 @@ def _answers(batches):
             level = Level(keys[first], totals, os.path.join(folder, str(size)))
             del keys, counts, order
             if size == 1:
-                yield _answer(None, None, size, np.array([totals.sum(), len(totals)]))
-            for part, block, packed, _ in rows:
-                yield _answer(part, block, size, level[_unpacked(packed)])
-            del level
-
-
-def _answer(part: int | None, block: int | None, size: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([size], pa.int32()),
-         pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), pa.array(counts))],
-        names=["part", "block", "size", "counts"])
+                rows.append((None, None, None, _narrow(np.array([totals.sum(), len(totals)]))))
+            told = [_narrow(level[_unpacked(r[2])]) if r[2] else r[3] for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int64()),
+                 pa.array([size] * len(rows), pa.int32()), pa.array(told, pa.binary())],
+                names=["part", "block", "size", "counts"])
+            del level, rows, told
 
 
 def probabilities(counts: list[np.ndarray], bounds: np.ndarray, total: int, kinds: int, strength: float):
@@ -260,7 +272,7 @@ def _by_size(answers: pa.StructArray, order: int) -> list[np.ndarray]:
     size, part = (answers.field(c).to_numpy() for c in ("size", "part"))
     counts = answers.field("counts")
     return [np.concatenate([np.zeros(0, np.int64), *(
-        counts[int(k)].values.to_numpy() for k in np.lexsort((part, size)) if size[k] == wanted)])
+        _wide(counts[int(k)].as_py()) for k in np.lexsort((part, size)) if size[k] == wanted)])
         for wanted in range(1, order + 1)]
 
 
@@ -274,22 +286,23 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     probabilities, one added to each count; ``score`` is that of the whole model,
     which looks at up to ``order - 1`` words before each.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.col(text).alias("text"))
     blocks = written(rows.mapInArrow(_text_blocks, "ids array<long>, learn array<boolean>, texts array<string>")
                      .select(F.monotonically_increasing_id().alias("block"), "*"), "text-blocks")
+    # What one task adds up stays the same as the text grows.
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_RANGE)
     answers = written(
         blocks.select("block", "learn", "texts")
-        .mapInArrow(_questions(order, parts), "part int, block long, size int, keys binary, counts array<int>")
+        .mapInArrow(_questions(order, parts), "part int, block long, size int, keys binary, counts binary")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_answers, "part int, block long, size int, counts array<long>"), "run-counts")
-    total, kinds = (answers.filter("block IS NULL")
-                    .agg(F.sum(F.col("counts")[0]), F.sum(F.col("counts")[1])).first())
+        .mapInArrow(_answers, "part int, block long, size int, counts binary"), "run-counts")
+    words = [_wide(bytes(r.counts)) for r in answers.filter("block IS NULL").collect()]
+    total, kinds = np.sum(words, axis=0).tolist() if words else (0, 0)
     told = (answers.filter("block IS NOT NULL").groupBy("block")
             .agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers")))
     return (blocks.join(told, "block").select("ids", "texts", "answers")
-            .mapInArrow(_scores(order, total or 0, kinds or 0, strength),
+            .mapInArrow(_scores(order, total, kinds, strength),
                         "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .select("doc_id", "n_tokens", "n_known", F.lit(total or 0).cast("long").alias("train_tokens"),
+            .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     "base_score", "score"))
