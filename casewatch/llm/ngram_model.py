@@ -22,7 +22,7 @@ from casewatch.llm.scratch import written
 from casewatch.llm.textbytes import LOWER_ASCII, NOT_WHITE_SPACE, U, Words, combine, slices, text_bytes
 
 ORDER = 3
-STRENGTH = 4.0  # occurrences of a context at which its own counts weigh as much as the shorter context
+STRENGTH = 30.0  # occurrences of a context at which its own counts weigh as much as the shorter context
 END = np.int64(0)  # closes every text
 START = U(1)  # stands before its first word
 
