@@ -52,12 +52,12 @@ def test_runs_equal_plain_search_in_every_text():
 def test_collapsed_text_keeps_one_period(spark):
     # Texts made up for the test.
     rows = [(1, "start " + "a b c " * 5 + "end"), (1, "start " + "a b c " * 5 + "end"), (2, None), (None, " \n\t "),
-            (3, " x  " * 14), (4, "no run here"), (5, "la " * 100_000)]
+            (3, "\u00a0x\u2003 " * 14), (4, "no run here"), (5, "la " * 100_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("found", F.lit(1))
     found = docs.select("doc_id", repeated_stretches(F.col("text")).alias("found")).collect()
     assert sorted((r.doc_id or 0, [tuple(x) for x in r.found.runs], r.found.collapsed) for r in found) == [
         (0, [], ""), (1, [(1, 15, 3)], "start a b c end"), (1, [(1, 15, 3)], "start a b c end"), (2, [], ""),
-        (3, [(0, 14, 1)], " x "), (4, [], "no run here"), (5, [(0, 100_000, 1)], "la")]
+        (3, [(0, 14, 1)], "\u00a0x\u2003"), (4, [], "no run here"), (5, [(0, 100_000, 1)], "la")]
 
 
 def test_report_names_longest_run_and_digests_all(spark):
