@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
+from casewatch.llm import (bpe, decontamination, exact_dedup, impact_search, jaccard_join, language_id, line_dedup,
                            ngram_model, repeated_passages, surrogates, web_archive)
 from casewatch.plans.workspace import shared_root
 
@@ -105,3 +105,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = repeated_passages.cut_repeated(read(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", repeated_passages.removed_bytes(F.col("removed")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches for every twentieth vector, by inner product in steps of 1/64."""
+    return impact_search.top_matches(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
