@@ -27,6 +27,7 @@ from casewatch.operators import payments as PAY
 from casewatch.operators import persons as PER
 from casewatch.operators import policy as POL
 from casewatch.operators import reminders as REM
+from casewatch.operators import replay as REP
 from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
 from casewatch.operators.missed import missed_reminders as find_missed
@@ -327,6 +328,37 @@ def send_due_reminders(spark, tables_dir, as_of: str = STORED_AS_OF,
     return sent
 
 
+REPLAY_FROM = dt.datetime(2024, 2, 14, 23, 0, tzinfo=dt.UTC)  # midnight in Oslo
+REPLAY_UNTIL = dt.datetime(2024, 6, 30, 22, 0, tzinfo=dt.UTC)
+
+
+def replay_reminder_service(spark, tables_dir, start: dt.datetime = REPLAY_FROM, end: dt.datetime = REPLAY_UNTIL,
+                            every: dt.timedelta = dt.timedelta(hours=1), workspace: Workspace | None = None,
+                            seed=DEFAULT_SEED):
+    """Every reminder that the service would have sent from ``start`` to ``end``.
+
+    At each tick the service applies what arrived since the one before and sends what is
+    due, whether or not messages arrived.  Writes the reminders, the rejected messages and
+    the rows after the last tick.  A run that starts at the last tick of an earlier one, in
+    the same workspace, goes on from its rows.
+    """
+    messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
+    ticks = REP.Ticks(start, end, every)
+    ws = _workspace(spark, "replay", workspace)
+    base = _base_version(ws, tables_dir)
+    version = base["version"] + 1
+    messages = REP.arrived(messages, ticks)
+    ws.quarantine.write(M.rejected_messages(messages, with_text=True), batch_id=version)
+    lives = ws.kept(REP.row_lives(C.changelog(messages, distinct=False), ws.state.read(base["version"]), policy,
+                                  ticks, seed), "lives")
+    sends = ws.kept(REP.sent_reminders(lives, ticks, seed), "sends")
+    ws.outbound.write(REM.reminder_messages(sends.withColumnRenamed("due_at", "next_due")), batch_id=version)
+    ws.state.write(REP.rows_left(lives, sends, ticks), version=version,
+                   high_water_mark=raised_mark(messages, base["high_water_mark"]))
+    return sends.select("period_id", "sent_at", "person_id", "org_id", "state", "changed_at", "due_at",
+                        "reminder_count")
+
+
 def _time_id(as_of: str) -> int:
     """A batch id for runs that are told apart by their time: its microseconds since 1970."""
     since = dt.datetime.fromisoformat(str(as_of)) - dt.datetime(1970, 1, 1)

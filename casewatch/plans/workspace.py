@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casewatch import schemas
 from casewatch.sources.store import BatchSink, VersionedTable
@@ -64,3 +64,9 @@ class Workspace:
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> "Workspace":
         return cls(spark, f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}")
+
+    def kept(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table once and read it from there, so that later steps share it."""
+        path = f"{self.root}/steps/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
