@@ -33,6 +33,7 @@ from casewatch.operators.fold import fold
 from casewatch.operators.missed import missed_reminders as find_missed
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
+from casewatch.sources.landing import land
 from casewatch.sources.store import VersionedTable, above_mark, raised_mark
 from casewatch.sources.tables import read_table, table_path
 
@@ -64,6 +65,18 @@ def _base_version(ws: Workspace, tables_dir: str) -> dict:
     return last
 
 
+# --- landing ---------------------------------------------------------------------
+
+def land_messages(spark, tables_dir, path: str | None = None):
+    """Add the messages to the landed table at ``path`` and return all of it.
+
+    The table is partitioned by arrival date and kept in ``seq`` order; messages that are
+    there already aren't added again.  Without a path, a new table is written.
+    """
+    (messages,) = _read(spark, tables_dir, "messages")
+    return land(messages, path or f"{Workspace.fresh(spark, 'landing').root}/messages")
+
+
 # --- log parsing ----------------------------------------------------------------
 
 def route_messages(spark, tables_dir):
@@ -237,9 +250,11 @@ def apply_state_changes(spark, tables_dir, workspace: Workspace | None = None, s
 
 
 def apply_discards(spark, tables_dir, workspace: Workspace | None = None):
+    """Remove the rows of periods that discards above the newest version's mark name."""
     (messages,) = _read(spark, tables_dir, "messages")
     ws = _workspace(spark, "discards", workspace)
     base = _base_version(ws, tables_dir)
+    messages = above_mark(messages, base["high_water_mark"])
     ws.quarantine.write(M.rejected_messages(messages, with_text=True)
                         .filter(F.col("kind") == "discard"), batch_id=base["version"] + 1)
     discarded = M.parse_discards(messages).select("period_id").distinct()

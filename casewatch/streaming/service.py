@@ -70,7 +70,7 @@ def run_reminder_service(spark, tables_dir, workspace: Workspace | None = None,
         ws.persons.write(updated, version=start + 1, batch_id=version, writer=SERVICE_WRITER)
         return REM.reminded_state(current, policy, as_of, seed)
 
-    maintain_state_stream(_stream_of_table(spark, tables_dir), None, policy, ws, seed,
+    maintain_state_stream(_stream_of_table(spark, tables_dir, ws), None, policy, ws, seed,
                           available_now, after_fold=send_and_reconcile,
                           stored_path=table_path(tables_dir, "reminder_state"))
     return ws.state.read()
