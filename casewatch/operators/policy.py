@@ -109,5 +109,27 @@ def policy_change_impact(state: DataFrame, current: DataFrame, candidate: DataFr
             .agg(F.count("*").alias("rows")))
 
 
-__all__ = ["RULE_KINDS", "policy_lookup", "with_policy", "assign_policy", "flag_terminal",
+def compare_candidate(state: DataFrame, current: DataFrame, candidate: DataFrame) -> DataFrame:
+    """Both policies state by state: problems, both rules, and the open stored rows concerned."""
+    problems = policy_validation(candidate).groupBy("state").agg(F.sort_array(F.collect_set("problem")).alias("problems"))
+    names = current.select("state").union(candidate.select("state")).filter("state is not null").distinct()
+    sides = ["rule", "lo_hours", "hi_hours", "is_terminal"]
+    old = with_policy(names, current).select("state", F.struct(*sides).alias("old"))
+    both = with_policy(old, candidate).select("state", "old", F.struct(*sides).alias("new"))
+    verdict = (F.when(F.size("problems") > 0, "invalid").when(F.col("old") != F.col("new"), "changed").otherwise("same"))
+    stored = state.groupBy("state").agg(F.count("*").alias("rows"))
+    rows = (both.join(problems, "state", "left").join(stored, "state", "left")
+            .withColumn("problems", F.coalesce("problems", F.array().cast("array<string>")))
+            .withColumn("verdict", verdict)
+            .withColumn("new", F.when(F.col("verdict") != "invalid", F.col("new"))))
+    return rows.select(
+        "state", "verdict", "problems", F.col("old.rule").alias("old_rule"), F.col("new.rule").alias("new_rule"),
+        F.col("old.lo_hours").alias("old_lo"), F.col("new.lo_hours").alias("new_lo"),
+        F.col("old.hi_hours").alias("old_hi"), F.col("new.hi_hours").alias("new_hi"),
+        F.col("old.is_terminal").alias("old_terminal"), F.col("new.is_terminal").alias("new_terminal"),
+        F.when(F.col("old.is_terminal"), 0).otherwise(F.coalesce("rows", F.lit(0))).cast("bigint").alias("open_rows"))
+
+
+__all__ = ["compare_candidate",
+           "RULE_KINDS", "policy_lookup", "with_policy", "assign_policy", "flag_terminal",
            "open_rows", "policy_validation", "policy_change_impact"]

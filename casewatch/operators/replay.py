@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.timestamps import NEVER_DUE, epoch_micros
 from casewatch.operators.fold import order_key
 from casewatch.operators.forecast import next_due_micros, ntz_from_micros
-from casewatch.operators.policy import with_policy
+from casewatch.operators.policy import policy_validation, with_policy
 from casewatch.operators.schedule import DEFAULT_SEED, due_expression
 from casewatch.schemas import CURRENT_ROW_COLUMNS
 
@@ -87,8 +87,8 @@ def arrived(messages: DataFrame, ticks: Ticks) -> DataFrame:
     return messages.filter((F.col("published_at") > F.lit(ticks.start)) & (F.col("published_at") <= F.lit(ticks.last())))
 
 
-def row_lives(ops: DataFrame, stored: DataFrame, policy: DataFrame, ticks: Ticks, seed=DEFAULT_SEED) -> DataFrame:
-    """Every row a period had: its values, due time at first, and the ticks ``born`` to ``gone - 1``.
+def row_lives(ops: DataFrame, stored: DataFrame, ticks: Ticks) -> DataFrame:
+    """Every row a period had: its values and the ticks it was there, ``born`` to ``gone - 1``.
 
     ``gone`` is null for rows that are left at the end.  ``ops`` is the changelog of the
     messages that :func:`arrived` gives; stored rows are there from the first tick on.
@@ -115,8 +115,12 @@ def row_lives(ops: DataFrame, stored: DataFrame, policy: DataFrame, ticks: Ticks
               .withColumn("wins", F.col("row").isNotNull() & (F.col("before").isNull() | (F.col("changed") > F.col("before"))))
               .filter("wins or ends")
               .withColumn("gone", F.lead("tick").over(in_order)).filter("wins"))
-    lives = course.select("period_id", "row.*", "kept.*", F.col("kept").isNotNull().alias("is_stored"),
-                          F.col("tick").alias("born"), "gone")
+    return course.select("period_id", "row.*", "kept.*", F.col("kept").isNotNull().alias("is_stored"),
+                         F.col("tick").alias("born"), "gone")
+
+
+def scheduled(lives: DataFrame, policy: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
+    """Lives with their rule and first due time; stored rows keep the due time they have."""
     due = due_expression(seed, anchor="changed_at", nanos="changed_at_nanos", count=F.lit(0))
     return (with_policy(lives, policy)
             .withColumn("next_due", F.when(F.col("is_stored"), F.col("next_due")).otherwise(due))
@@ -194,3 +198,22 @@ def next_due(rule, low, high, anchor, seed, period, state, count) -> np.ndarray:
         out[drawn] = next_due_micros(*(x[drawn] for x in (rule, low, high, anchor)), seed,
                                      *(x[drawn] for x in (period, state, count)))
     return out
+
+
+def compare_policies(lives: DataFrame, current: DataFrame, candidate: DataFrame, ticks: Ticks,
+                     seed=DEFAULT_SEED) -> DataFrame:
+    """Reminders and reminded periods per state, had each policy been in force.
+
+    Both runs share the rows' lives and the random draws, so only the policies differ.
+    Candidate states with a problem keep their current rule.
+    """
+    unusable = policy_validation(candidate).select("state").distinct()
+    usable = (candidate.join(unusable, "state", "left_anti")
+              .unionByName(current.join(unusable, "state", "left_semi")))
+    counts = None
+    for name, policy in (("current", current), ("candidate", usable)):
+        own = (sent_reminders(scheduled(lives, policy, seed), ticks, seed).groupBy("state")
+               .agg(F.count("*").alias(f"{name}_reminders"), F.count_distinct("period_id").alias(f"{name}_periods")))
+        counts = own if counts is None else counts.join(own, "state", "full")
+    return counts.na.fill(0).select("state", "current_reminders", "candidate_reminders", "current_periods",
+                                    "candidate_periods")

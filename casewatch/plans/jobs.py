@@ -30,10 +30,11 @@ from casewatch.operators import reminders as REM
 from casewatch.operators import replay as REP
 from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
+from casewatch.operators.latency import send_latency
 from casewatch.operators.missed import missed_reminders as find_missed
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
-from casewatch.sources.landing import land
+from casewatch.sources.landing import land, utc_date
 from casewatch.sources.store import VersionedTable, above_mark, raised_mark
 from casewatch.sources.tables import read_table, table_path
 
@@ -364,8 +365,8 @@ def replay_reminder_service(spark, tables_dir, start: dt.datetime = REPLAY_FROM,
     version = base["version"] + 1
     messages = REP.arrived(messages, ticks)
     ws.quarantine.write(M.rejected_messages(messages, with_text=True), batch_id=version)
-    lives = ws.kept(REP.row_lives(C.changelog(messages, distinct=False), ws.state.read(base["version"]), policy,
-                                  ticks, seed), "lives")
+    lives = ws.kept(REP.row_lives(C.changelog(messages, distinct=False), ws.state.read(base["version"]), ticks), "lives")
+    lives = REP.scheduled(lives, policy, seed)
     sends = ws.kept(REP.sent_reminders(lives, ticks, seed), "sends")
     ws.outbound.write(REM.reminder_messages(sends.withColumnRenamed("due_at", "next_due")), batch_id=version)
     ws.state.write(REP.rows_left(lives, sends, ticks), version=version,
@@ -374,6 +375,56 @@ def replay_reminder_service(spark, tables_dir, start: dt.datetime = REPLAY_FROM,
                         "reminder_count")
 
 
+def policy_backtest(spark, tables_dir, start: dt.datetime = REPLAY_FROM, end: dt.datetime = REPLAY_UNTIL,
+                    every: dt.timedelta = dt.timedelta(hours=1), candidate: DataFrame | None = None,
+                    seed=DEFAULT_SEED):
+    """How many reminders each state would have had under the current and the candidate policy."""
+    messages, stored, policy = _read(spark, tables_dir, "messages", "reminder_state", "reminder_policy")
+    if candidate is None:
+        (candidate,) = _read(spark, tables_dir, "reminder_policy_candidate")
+    ticks = REP.Ticks(start, end, every)
+    ops = C.changelog(REP.arrived(messages, ticks), distinct=False)
+    lives = Workspace.fresh(spark, "backtest").kept(REP.row_lives(ops, stored, ticks), "lives")
+    return REP.compare_policies(lives, policy, candidate, ticks, seed)
+
+
+def policy_candidate_check(spark, tables_dir, candidate: DataFrame | None = None):
+    """What is wrong in a candidate policy, what it changes, and how many open rows that touches."""
+    state, policy = _read(spark, tables_dir, "reminder_state", "reminder_policy")
+    if candidate is None:
+        (candidate,) = _read(spark, tables_dir, "reminder_policy_candidate")
+    return POL.compare_candidate(state, policy, candidate)
+
+
+def reminder_send_latency(spark, tables_dir):
+    """Per state, the minutes from each reminder's due time to its sending."""
+    sends, due_log = _read(spark, tables_dir, "reminder_sends", "due_log")
+    return send_latency(sends, due_log)
+
+
+def expire_state_versions(spark, tables_dir, keep: int = 3, workspace: Workspace | None = None, seed=DEFAULT_SEED):
+    """Write one state version per month of arrivals (UTC), then drop all but the newest ``keep``.
+
+    Each version applies its month's messages to the one before.  Returns the versions left.
+    """
+    messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
+    ws = _workspace(spark, "expire", workspace)
+    _base_version(ws, tables_dir)
+    month = F.trunc(utc_date("published_at"), "month")
+    ends = [r[0] for r in messages.groupBy(month).agg(F.max(F.unix_micros("published_at")).alias("last"))
+            .select("last").orderBy("last").collect()]
+    arrived = F.unix_micros("published_at")
+    for after, last in zip([None, *ends], ends, strict=False):
+        new = messages.filter((arrived <= last) & (F.lit(True) if after is None else arrived > after))
+        base = ws.state.latest()
+        ws.state.write(fold(C.changelog(new, distinct=False), ws.state.read(base["version"]), policy, seed),
+                       high_water_mark=raised_mark(new, base["high_water_mark"]), applied_until=last)
+    ws.state.expire(keep)
+    rows = [(c["version"], ws.state.read(c["version"]).count(), c.get("applied_until")) for c in ws.state.commits()]
+    return (spark.createDataFrame(rows, "version int, rows bigint, last bigint")
+            .select("version", "rows", F.timestamp_micros("last").alias("applied_until")))
+
+
 def _time_id(as_of: str) -> int:
     """A batch id for runs that are told apart by their time: its microseconds since 1970."""
     since = dt.datetime.fromisoformat(str(as_of)) - dt.datetime(1970, 1, 1)

@@ -64,6 +64,7 @@ TABLE_SCHEMAS = {
     "reminder_sends": REMINDER_SENDS,
     "reminder_policy": REMINDER_POLICY,
     "due_log": DUE_LOG,
+    "reminder_policy_candidate": REMINDER_POLICY,
 }
 
 # Columns of the current reminder row produced by the fold.

@@ -5,7 +5,7 @@ Reminder rows, persons and payments are kept as numbered versions::
     <root>/data/v=0000000003/attempt=<id>/part-*.parquet   rows of one attempt at version 3
     <root>/_commits/v=0000000003/commit-<id>.json          commit record of that attempt
 
-Nothing is ever deleted or overwritten.  Each write goes to a fresh attempt
+Nothing is overwritten, and only :meth:`VersionedTable.expire` deletes.  Each write goes to a fresh attempt
 folder and becomes visible when its commit record is created; a version's
 newest commit record names the attempt that counts.  A retried batch therefore
 replaces only its own version's output, a failed write leaves the previous
@@ -123,10 +123,11 @@ class VersionedTable:
         self.schema = schema
         self.sort_column = sort_column
         self._log = _CommitLog(spark, self.root)
+        self._made: set[str] = set()  # data folders that this object wrote
 
     def commits(self) -> list[dict]:
         """The record in force for every committed version, oldest first."""
-        return sorted(self._log.latest().values(), key=lambda r: r["version"])
+        return sorted((r for r in self._log.latest().values() if not r.get("expired")), key=lambda r: r["version"])
 
     def latest(self) -> dict | None:
         commits = self.commits()
@@ -144,10 +145,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(record["path"])
 
     def _commit(self, version: int, path: str, attempt: str, high_water_mark, batch_id,
-                writer: str | None = None, base: int | None = None) -> None:
+                writer: str | None = None, base: int | None = None, applied_until: int | None = None) -> None:
         self._log.add(f"v={version:010d}", {
             "version": version, "high_water_mark": high_water_mark, "batch_id": batch_id,
-            "writer": writer, "base": base, "path": path, "attempt": attempt})
+            "writer": writer, "base": base, "path": path, "attempt": attempt, "applied_until": applied_until})
 
     def written_by(self, writer: str, batch_id: int) -> dict | None:
         """The commit that a batch of a stream made earlier, if it did."""
@@ -162,9 +163,11 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int | None = None,
               high_water_mark: Mark = None, batch_id: int | None = None,
-              writer: str | None = None) -> int:
+              writer: str | None = None, applied_until: int | None = None) -> int:
         """Write ``rows`` as ``version`` (next number by default) and commit it.
 
+        ``applied_until`` notes the arrival time (microseconds since 1970) that the log was applied to.
+
         Without a ``high_water_mark`` of its own the version keeps that of the one
         before it.  Rows without an insert time get the current time.
         """
@@ -180,11 +183,34 @@ class VersionedTable:
         if self.sort_column:
             out = out.sortWithinPartitions(self.sort_column)
         out.write.mode("errorifexists").parquet(path)
+        self._made.add(path)
         self._commit(version, path, attempt, high_water_mark, batch_id, writer,
-                     None if base is None else base["version"])
+                     None if base is None else base["version"], applied_until)
         return version
 
 
+    def expire(self, keep: int) -> list[str]:
+        """Drop all but the newest ``keep`` versions; returns the data folders that are left behind.
+
+        A dropped version can't be read any more.  Its data is deleted if this object wrote it.
+        Adopted tables and folders of earlier runs are never deleted here; they are returned, for
+        whoever owns them to remove once no reader needs them.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must stay")
+        left = []
+        for record in self.commits()[:-keep]:
+            # Out of the list first, so that no reader finds a version whose data is going.
+            self._log.add(f"v={record['version']:010d}", dict(record, expired=True, attempt=uuid.uuid4().hex))
+            if record["path"] in self._made:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(record["path"])
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+                self._made.remove(record["path"])
+            else:
+                left.append(record["path"])
+        return left
+
+
 def _stored(field: T.StructField) -> F.Column:
     column = F.col(field.name)
     if field.name == "created_at":
