@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.timestamps import parse_local_datetime
-from casewatch.operators.messages import discard_rows, snapshot_rows, state_change_rows
+from casewatch.operators.messages import discard_rows, handled, message_problems, snapshot_rows, state_change_rows
+from casewatch.schemas import PERIOD_ELEMENT
 
 
 def _employers(snapshots: DataFrame) -> DataFrame:
@@ -86,3 +87,54 @@ def build_changelog(messages: DataFrame) -> DataFrame:
     return changelog(messages).select(
         "seq", "employer_pos", "phase", "item_pos", "op", "period_id", "person_id",
         "org_id", "state", "changed_at", "changed_at_nanos")
+
+
+HANDLED_KINDS = ("state_change", "discard", "snapshot")
+
+
+def read_operations(messages: DataFrame, kinds=HANDLED_KINDS) -> DataFrame:
+    """All operations and all rejected messages of the log, from one pass over its text.
+
+    Rows have the columns of :func:`changelog` and ``kind, msg_key, problems``.  A rejected
+    message is a row with ``op`` null, its problems and its text as payload.  Redelivered
+    copies stay.  The rows are meant to be written and read from there: a fold reads them
+    twice, and the text is many times their size.
+    """
+    body = F.col("body")
+    # Like the parsed body, the problems sit in a generator, so that nothing recomputes them.
+    checked = handled(messages, tuple(kinds)).select(
+        "seq", "published_at", "msg_key", "kind", "value", "body", F.explode(F.array(message_problems())).alias("problems"))
+
+    def operation(op, period_id, at=(0, 0, 0), person_id=None, org_id=None, state=None, time=None, payload=None):
+        changed_at, nanos = parse_local_datetime(time) if time is not None else (F.lit(None), F.lit(None))
+        text = lambda x: (F.lit(None) if x is None else x).cast("string")
+        number = lambda x: (x if isinstance(x, F.Column) else F.lit(x)).cast("int")
+        return F.struct(
+            *[number(x).alias(name) for name, x in zip(("employer_pos", "phase", "item_pos"), at, strict=True)],
+            F.lit(op).cast("string").alias("op"), text(period_id).alias("period_id"), text(person_id).alias("person_id"),
+            text(org_id).alias("org_id"), text(state).alias("state"), changed_at.cast("timestamp_ntz").alias("changed_at"),
+            nanos.cast("bigint").alias("changed_at_nanos"), text(payload).alias("payload"))
+
+    def of_employer(employer, pos):
+        def listed(raw, item):
+            period = F.from_json(raw, PERIOD_ELEMENT)
+            return operation("upsert", period["id"], (pos, 0, item), body["fødselsnummer"], employer["organisasjonsnummer"],
+                             period["tilstand"], period["oppdatert"], raw)
+        return F.concat(F.transform(employer["vedtaksperioder"], listed),
+                        F.transform(employer["forkastedeVedtaksperioder"],
+                                    lambda period, item: operation("delete", period["id"], (pos, 1, item))))
+
+    change = operation("upsert", body["vedtaksperiodeId"], (0, 0, 0), body["fødselsnummer"], body["organisasjonsnummer"],
+                       body["gjeldendeTilstand"], body["@opprettet"], F.col("value"))
+    operations = (F.when(F.size("problems") > 0, F.array(operation(None, None, payload=F.col("value"))))
+                  .when(F.col("kind") == "state_change", F.array(change))
+                  .when(F.col("kind") == "discard", F.array(operation("delete", body["vedtaksperiodeId"])))
+                  .otherwise(F.flatten(F.transform(body["arbeidsgivere"], of_employer))))
+    return checked.select("seq", "published_at", "msg_key", "kind", "problems", F.explode(operations).alias("o")).select(
+        "seq", "published_at", "msg_key", "kind", "o.*", F.when(F.col("o.op").isNull(), F.col("problems")).alias("problems"))
+
+
+def rejected_operations(operations: DataFrame) -> DataFrame:
+    """The rejected messages with their text, each ``seq`` once, as written to the quarantine."""
+    return operations.filter("op is null").select(
+        "seq", "kind", "problems", "msg_key", F.col("payload").alias("value"), "published_at").dropDuplicates(["seq"])

@@ -41,8 +41,8 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuo
 
 def _parsed(value: Column) -> Column:
     """The JSON object in ``value``; null for text that goes on after an object, which the parser ignores."""
-    closed = F.endswith(F.rtrim(value, F.lit(" \t\r\n")), F.lit("}"))
-    return F.from_json(F.when(closed, value), MESSAGE_BODY, _JSON_OPTIONS)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.from_json(F.when(alone, value), MESSAGE_BODY, _JSON_OPTIONS)
 
 
 def event_name(value: Column) -> Column:
@@ -287,6 +287,15 @@ def parse_snapshots(messages: DataFrame) -> DataFrame:
 
 # --- quarantine ------------------------------------------------------------
 
+def message_problems() -> Column:
+    """What is wrong with a handled message (columns ``kind`` and ``body``); empty if it is valid."""
+    body = F.col("body")
+    return (F.when(F.col("kind") == "state_change", _problems(*_state_change_checks(body)))
+            .when(F.col("kind") == "discard", _problems(*_discard_checks(body)))
+            .when(F.col("kind") == "snapshot", _problems(*_snapshot_checks(body)))
+            .otherwise(_problems(*_state_change_checks(body, state_field="tilstand", with_lengths=False))))
+
+
 def rejected_messages(messages: DataFrame, with_text: bool = False) -> DataFrame:
     """Handled messages that fail validation, with their problems.
 
@@ -294,16 +303,8 @@ def rejected_messages(messages: DataFrame, with_text: bool = False) -> DataFrame
     quarantine table.
     """
     parsed = handled(messages)
-    body = F.col("body")
-    problems = (
-        F.when(F.col("kind") == "state_change", _problems(*_state_change_checks(body)))
-        .when(F.col("kind") == "discard", _problems(*_discard_checks(body)))
-        .when(F.col("kind") == "snapshot", _problems(*_snapshot_checks(body)))
-        .otherwise(_problems(*_state_change_checks(body, state_field="tilstand",
-                                                   with_lengths=False)))
-    )
     cols = ["seq", "kind", "problems"] + (["msg_key", "value", "published_at"] if with_text else [])
-    out = parsed.withColumn("problems", problems).filter(F.size("problems") > 0).select(*cols)
+    out = parsed.withColumn("problems", message_problems()).filter(F.size("problems") > 0).select(*cols)
     return out.dropDuplicates(["seq"]) if with_text else out.distinct()
 
 

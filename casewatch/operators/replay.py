@@ -33,6 +33,7 @@ from casewatch.operators.policy import policy_validation, with_policy
 from casewatch.operators.schedule import DEFAULT_SEED, due_expression
 from casewatch.schemas import CURRENT_ROW_COLUMNS
 
+_BATCH_ROWS = 50_000
 _HOUR_US = 3_600_000_000
 _NEVER_US = int(np.datetime64(NEVER_DUE, "us").astype(np.int64))
 _ROW = ["person_id", "org_id", "state", "changed_at", "changed_at_nanos", "payload"]
@@ -173,6 +174,7 @@ def _sender(ticks: Ticks, seed):
             period, state, rule = (batch[name].to_numpy(zero_copy_only=False) for name in names)
             low, high = (batch[name].fill_null(0).to_numpy().astype(np.int64) for name in ("lo_hours", "hi_hours"))
             gone, due, count = (batch[name].to_numpy().astype(np.int64) for name in ("gone", "due_us", "reminder_count"))
+            waiting, held = [], 0
             tick, row = first_tick(due, batch["born"].to_numpy().astype(np.int64)), np.arange(len(due))
             while len(row := row[tick[row] < gone[row]]):
                 now = clock[tick[row]]
@@ -180,11 +182,17 @@ def _sender(ticks: Ticks, seed):
                 sent = batch.take(pa.array(row)).select(["period_id", "person_id", "org_id", "state", "changed_at", "born"])
                 new = {"tick": tick[row].astype(np.int32), "reminder_count": count[row].astype(np.int32),
                        "due_us": due[row], "then_us": then}
-                yield pa.RecordBatch.from_arrays([*sent.columns, *map(pa.array, new.values())],
-                                                 [*sent.schema.names, *new])
+                waiting.append(pa.RecordBatch.from_arrays([*sent.columns, *map(pa.array, new.values())],
+                                                          [*sent.schema.names, *new]))
+                held += len(row)
+                if held >= _BATCH_ROWS:
+                    yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                    waiting, held = [], 0
                 count[row] += 1
                 due[row] = then
                 tick[row] = first_tick(then, tick[row] + 1)
+            if waiting:
+                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
     return run
 

@@ -57,6 +57,11 @@ def _workspace(spark: SparkSession, purpose: str, workspace: Workspace | None) -
     return workspace if workspace is not None else Workspace.fresh(spark, purpose)
 
 
+def _operations(messages: DataFrame) -> DataFrame:
+    """The log's operations, read from its text once."""
+    return Workspace.fresh(messages.sparkSession, "log").kept(C.read_operations(messages), "operations")
+
+
 def _base_version(ws: Workspace, tables_dir: str) -> dict:
     """Version 0 of a workspace is the stored table, adopted in place."""
     last = ws.state.latest()
@@ -225,13 +230,9 @@ def _fold_job(spark, tables_dir, purpose: str, kinds, workspace, seed, message_f
     mark = raised_mark(messages, base["high_water_mark"])
     if mark == base["high_water_mark"]:
         return ws.state.read(base["version"])
-    previous = ws.state.read(base["version"])
-    rejected = M.rejected_messages(messages, with_text=True)
-    if kinds is not None:
-        rejected = rejected.filter(F.col("kind").isin(*kinds))
-    ws.quarantine.write(rejected, batch_id=base["version"] + 1)
-    ops = C.changelog(messages, distinct=False, kinds=kinds)
-    current = fold(ops, previous, policy, seed)
+    ops = ws.kept(C.read_operations(messages, kinds), "operations")
+    ws.quarantine.write(C.rejected_operations(ops), batch_id=base["version"] + 1)
+    current = fold(ops, ws.state.read(base["version"]), policy, seed)
     version = ws.state.write(current, version=base["version"] + 1,
                              high_water_mark=mark if whole_log else base["high_water_mark"])
     return ws.state.read(version)
@@ -293,7 +294,7 @@ def state_as_of(spark, tables_dir, at: dt.datetime = DEFAULT_STATE_AS_OF, seed=D
     messages, stored, policy = _read(spark, tables_dir, "messages", "reminder_state",
                                      "reminder_policy")
     upto = messages.filter(F.col("published_at") <= F.lit(at))
-    current = fold(C.changelog(upto, distinct=False), stored, policy, seed)
+    current = fold(_operations(upto), stored, policy, seed)
     return current.select("period_id", "person_id", "org_id", "state", "changed_at",
                           "changed_at_nanos", "reminder_count")
 
@@ -301,15 +302,17 @@ def state_as_of(spark, tables_dir, at: dt.datetime = DEFAULT_STATE_AS_OF, seed=D
 def due_from_log(spark, tables_dir, as_of: str = LOG_AS_OF, seed=DEFAULT_SEED):
     """Fold the log from no stored rows and select the rows due at ``as_of``."""
     messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
-    current = fold(C.changelog(messages, distinct=False), None, policy, seed)
+    current = fold(_operations(messages), None, policy, seed)
     return REM.due_rows(current, policy, as_of).select(
         "period_id", "person_id", "org_id", "state", "changed_at", "next_due")
 
 
 def recreated_periods(spark, tables_dir, seed=DEFAULT_SEED):
     messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
-    current = fold(C.changelog(messages, distinct=False), None, policy, seed)
-    deletes = (C.build_changelog(messages).filter(F.col("op") == "delete")
+    ops = _operations(messages)
+    current = fold(ops, None, policy, seed)
+    deletes = (ops.filter(F.col("op") == "delete")
+               .select("seq", "employer_pos", "phase", "item_pos", "period_id").distinct()
                .groupBy("period_id")
                .agg(F.count("*").alias("deletes"), F.max("seq").alias("last_delete_seq")))
     return current.join(deletes, "period_id").select("period_id", "state", "deletes",
@@ -364,8 +367,9 @@ def replay_reminder_service(spark, tables_dir, start: dt.datetime = REPLAY_FROM,
     base = _base_version(ws, tables_dir)
     version = base["version"] + 1
     messages = REP.arrived(messages, ticks)
-    ws.quarantine.write(M.rejected_messages(messages, with_text=True), batch_id=version)
-    lives = ws.kept(REP.row_lives(C.changelog(messages, distinct=False), ws.state.read(base["version"]), ticks), "lives")
+    ops = ws.kept(C.read_operations(messages), "operations")
+    ws.quarantine.write(C.rejected_operations(ops), batch_id=version)
+    lives = ws.kept(REP.row_lives(ops, ws.state.read(base["version"]), ticks), "lives")
     lives = REP.scheduled(lives, policy, seed)
     sends = ws.kept(REP.sent_reminders(lives, ticks, seed), "sends")
     ws.outbound.write(REM.reminder_messages(sends.withColumnRenamed("due_at", "next_due")), batch_id=version)
@@ -383,7 +387,7 @@ def policy_backtest(spark, tables_dir, start: dt.datetime = REPLAY_FROM, end: dt
     if candidate is None:
         (candidate,) = _read(spark, tables_dir, "reminder_policy_candidate")
     ticks = REP.Ticks(start, end, every)
-    ops = C.changelog(REP.arrived(messages, ticks), distinct=False)
+    ops = _operations(REP.arrived(messages, ticks))
     lives = Workspace.fresh(spark, "backtest").kept(REP.row_lives(ops, stored, ticks), "lives")
     return REP.compare_policies(lives, policy, candidate, ticks, seed)
 
@@ -410,14 +414,15 @@ def expire_state_versions(spark, tables_dir, keep: int = 3, workspace: Workspace
     messages, policy = _read(spark, tables_dir, "messages", "reminder_policy")
     ws = _workspace(spark, "expire", workspace)
     _base_version(ws, tables_dir)
+    ops = ws.kept(C.read_operations(messages), "operations")
     month = F.trunc(utc_date("published_at"), "month")
     ends = [r[0] for r in messages.groupBy(month).agg(F.max(F.unix_micros("published_at")).alias("last"))
             .select("last").orderBy("last").collect()]
     arrived = F.unix_micros("published_at")
     for after, last in zip([None, *ends], ends, strict=False):
-        new = messages.filter((arrived <= last) & (F.lit(True) if after is None else arrived > after))
-        base = ws.state.latest()
-        ws.state.write(fold(C.changelog(new, distinct=False), ws.state.read(base["version"]), policy, seed),
+        in_month = (arrived <= last) & (F.lit(True) if after is None else arrived > after)
+        new, base = messages.filter(in_month), ws.state.latest()
+        ws.state.write(fold(ops.filter(in_month), ws.state.read(base["version"]), policy, seed),
                        high_water_mark=raised_mark(new, base["high_water_mark"]), applied_until=last)
     ws.state.expire(keep)
     rows = [(c["version"], ws.state.read(c["version"]).count(), c.get("applied_until")) for c in ws.state.commits()]
