@@ -89,15 +89,15 @@ def build_changelog(messages: DataFrame) -> DataFrame:
         "org_id", "state", "changed_at", "changed_at_nanos")
 
 
-HANDLED_KINDS = ("state_change", "discard", "snapshot")
+OPERATION_KINDS = ("state_change", "discard", "snapshot")
 
 
-def read_operations(messages: DataFrame, kinds=HANDLED_KINDS) -> DataFrame:
+def read_operations(messages: DataFrame, kinds=OPERATION_KINDS) -> DataFrame:
     """All operations and all rejected messages of the log, from one pass over its text.
 
     Rows have the columns of :func:`changelog` and ``kind, msg_key, problems``.  A rejected
-    message is a row with ``op`` null, its problems and its text as payload.  Redelivered
-    copies stay.  The rows are meant to be written and read from there: a fold reads them
+    message is a row with ``op`` null, its problems and its text as payload.  Replies are no
+    operations; of them, only rejected ones are given.  Redelivered copies stay.  The rows are meant to be written and read from there: a fold reads them
     twice, and the text is many times their size.
     """
     body = F.col("body")
@@ -129,6 +129,7 @@ def read_operations(messages: DataFrame, kinds=HANDLED_KINDS) -> DataFrame:
     operations = (F.when(F.size("problems") > 0, F.array(operation(None, None, payload=F.col("value"))))
                   .when(F.col("kind") == "state_change", F.array(change))
                   .when(F.col("kind") == "discard", F.array(operation("delete", body["vedtaksperiodeId"])))
+                  .when(F.col("kind") == "reply", F.slice(F.array(change), 1, 0))
                   .otherwise(F.flatten(F.transform(body["arbeidsgivere"], of_employer))))
     return checked.select("seq", "published_at", "msg_key", "kind", "problems", F.explode(operations).alias("o")).select(
         "seq", "published_at", "msg_key", "kind", "o.*", F.when(F.col("o.op").isNull(), F.col("problems")).alias("problems"))

@@ -19,12 +19,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """The log in as many partitions as the session asks for."""
+    wanted = int(messages.sparkSession.conf.get(SPREAD_CONF, "0"))
+    return messages.repartition(wanted) if wanted else messages
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables from ``tables_dir/<name>.parquet``."""
-    schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
-    wanted = int(spark.conf.get(SPREAD_CONF, "0")) if name == "messages" else 0
-    return df.repartition(wanted) if wanted else df
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name == "messages" else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
