@@ -32,6 +32,7 @@ from casewatch.operators import schedule as SCH
 from casewatch.operators.fold import fold
 from casewatch.operators.latency import send_latency
 from casewatch.operators.missed import missed_reminders as find_missed
+from casewatch.operators.outcomes import period_outcomes as find_outcomes
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import CURRENT_ROW_COLUMNS
 from casewatch.sources.landing import land, utc_date
@@ -57,9 +58,9 @@ def _workspace(spark: SparkSession, purpose: str, workspace: Workspace | None) -
     return workspace if workspace is not None else Workspace.fresh(spark, purpose)
 
 
-def _operations(messages: DataFrame) -> DataFrame:
+def _operations(messages: DataFrame, kinds=C.OPERATION_KINDS) -> DataFrame:
     """The log's operations, read from its text once."""
-    return Workspace.fresh(messages.sparkSession, "log").kept(C.read_operations(messages), "operations")
+    return Workspace.fresh(messages.sparkSession, "log").kept(C.read_operations(messages, kinds), "operations")
 
 
 def _base_version(ws: Workspace, tables_dir: str) -> dict:
@@ -400,6 +401,12 @@ def policy_candidate_check(spark, tables_dir, candidate: DataFrame | None = None
     return POL.compare_candidate(state, policy, candidate)
 
 
+def period_outcomes(spark, tables_dir):
+    """How each period ended, how long it took and how many reminders it needed."""
+    messages, sends, policy = _read(spark, tables_dir, "messages", "reminder_sends", "reminder_policy")
+    return find_outcomes(_operations(messages, ("state_change", "discard")), sends, policy)
+
+
 def reminder_send_latency(spark, tables_dir):
     """Per state, the minutes from each reminder's due time to its sending."""
     sends, due_log = _read(spark, tables_dir, "reminder_sends", "due_log")

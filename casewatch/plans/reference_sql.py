@@ -538,7 +538,68 @@ WHERE next_due <= TIMESTAMP '2024-04-01' AND (earliest IS NULL OR earliest > nex
                   AND s.changed_at = l.changed_at AND s.reminder_count = l.reminder_count
                   AND s.sent_at <= TIMESTAMP '2024-04-01')"""
 
+REMINDER_SEND_LATENCY = """WITH timed AS (
+  SELECT s.message_id, any_value(s.state) AS state, any_value(s.sent_at) AS sent_at, arg_max(d.next_due, d.log_id) AS due
+  FROM reminder_sends s LEFT JOIN (SELECT * FROM due_log WHERE next_due < TIMESTAMP '9999-01-01') d
+    ON d.period_id = s.period_id AND d.changed_at = s.changed_at AND d.reminder_count = s.reminder_count
+       AND d.stored_at <= s.sent_at
+  GROUP BY s.message_id),
+delays AS (SELECT *, (epoch_us(sent_at) - epoch_us(due)) / 6e7 AS minutes FROM timed)
+SELECT state, count(*) AS sends, count(due) AS timed, count(*) FILTER (minutes < 0) AS early,
+       avg(minutes) AS mean_minutes, median(minutes) AS median_minutes, max(minutes) AS max_minutes
+FROM delays GROUP BY state"""
+
+POLICY_CANDIDATE_CHECK = """WITH problem AS (
+  SELECT state, 'duplicate_state' AS problem FROM reminder_policy_candidate GROUP BY state HAVING count(*) > 1
+  UNION SELECT state, 'unknown_rule' FROM reminder_policy_candidate
+  WHERE rule NOT IN ('jitter', 'fixed', 'business', 'never', 'night')
+  UNION SELECT state, 'bad_range' FROM reminder_policy_candidate
+  WHERE (rule = 'jitter' AND (lo_hours IS NULL OR hi_hours IS NULL OR lo_hours < 0 OR lo_hours > hi_hours))
+     OR (rule = 'fixed' AND (lo_hours IS NULL OR lo_hours < 0))),
+problems AS (SELECT state, list_sort(list(problem)) AS problems FROM problem GROUP BY state),
+one AS (SELECT * FROM reminder_policy_candidate WHERE state NOT IN (SELECT state FROM problem)),
+both_sides AS (
+  SELECT state, coalesce(p.problems, []) AS problems, p.problems IS NOT NULL AS invalid,
+         coalesce(o.rule, 'night') AS o_rule, CASE WHEN o.rule IS NOT NULL THEN o.lo_hours END AS o_lo,
+         CASE WHEN o.rule IS NOT NULL THEN o.hi_hours END AS o_hi, coalesce(o.is_terminal, false) AS o_end,
+         coalesce(n.rule, 'night') AS n_rule, CASE WHEN n.rule IS NOT NULL THEN n.lo_hours END AS n_lo,
+         CASE WHEN n.rule IS NOT NULL THEN n.hi_hours END AS n_hi, coalesce(n.is_terminal, false) AS n_end
+  FROM (SELECT state FROM reminder_policy UNION SELECT state FROM reminder_policy_candidate)
+  LEFT JOIN problems p USING (state) LEFT JOIN reminder_policy o USING (state) LEFT JOIN one n USING (state))
+SELECT state, CASE WHEN invalid THEN 'invalid' WHEN o_rule IS DISTINCT FROM n_rule OR o_lo IS DISTINCT FROM n_lo
+         OR o_hi IS DISTINCT FROM n_hi OR o_end <> n_end THEN 'changed' ELSE 'same' END AS verdict, problems,
+       o_rule AS old_rule, CASE WHEN NOT invalid THEN n_rule END AS new_rule,
+       o_lo AS old_lo, CASE WHEN NOT invalid THEN n_lo END AS new_lo,
+       o_hi AS old_hi, CASE WHEN NOT invalid THEN n_hi END AS new_hi,
+       o_end AS old_terminal, CASE WHEN NOT invalid THEN n_end END AS new_terminal,
+       CASE WHEN o_end THEN 0 ELSE (SELECT count(*) FROM reminder_state r WHERE r.state = both_sides.state) END AS open_rows
+FROM both_sides"""
+
+PERIOD_OUTCOMES = f"""WITH {_MESSAGES},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY period_id, state, changed_at, changed_at_nanos ORDER BY seq) AS copy,
+                    max(seq) OVER (PARTITION BY period_id) AS last_seq FROM valid_changes),
+courses AS (SELECT *, first_value(changed_at) OVER w AS started_at, count(*) OVER (PARTITION BY period_id) AS changes,
+                   row_number() OVER (PARTITION BY period_id ORDER BY changed_at DESC, changed_at_nanos DESC, seq DESC) AS back
+            FROM numbered WHERE copy = 1 WINDOW w AS (PARTITION BY period_id ORDER BY changed_at)),
+ended AS (SELECT c.*, CASE WHEN (SELECT max(seq) FROM valid_discards d WHERE d.period_id = c.period_id) > last_seq
+                           THEN 'discarded' WHEN p.is_terminal THEN 'closed' ELSE 'open' END AS outcome
+          FROM courses c LEFT JOIN reminder_policy p USING (state) WHERE back = 1)
+SELECT period_id, person_id, org_id, started_at, changed_at AS last_changed_at, state AS last_state, changes,
+       (SELECT count(DISTINCT message_id) FROM reminder_sends s WHERE s.period_id = ended.period_id) AS reminders, outcome,
+       CASE WHEN outcome = 'closed' THEN (epoch_us(changed_at) - epoch_us(started_at)) / 3.6e9 END AS lead_hours
+FROM ended"""
+
+LAND_MESSAGES = """WITH msg AS (SELECT DISTINCT seq, msg_key, value, published_at FROM messages)
+SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$."@event_name"') = 'VARCHAR'
+               THEN json_extract_string(value, '$."@event_name"') END AS event_name,
+       CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS arrived_on
+FROM msg"""
+
 REFERENCE_SQL = {
+    "land_messages": LAND_MESSAGES,
+    "period_outcomes": PERIOD_OUTCOMES,
+    "policy_candidate_check": POLICY_CANDIDATE_CHECK,
+    "reminder_send_latency": REMINDER_SEND_LATENCY,
     "missed_reminders": MISSED_REMINDERS,
     "route_messages": ROUTE_MESSAGES,
     "parse_state_changes": PARSE_STATE_CHANGES,

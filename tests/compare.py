@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("messages", "reminder_state", "person_rows", "payment_rows", "reminder_sends",
-          "reminder_policy", "due_log")
+          "reminder_policy", "due_log", "reminder_policy_candidate")
 
 
 def duck(tables_dir: str):
