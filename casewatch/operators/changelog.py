@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.timestamps import parse_local_datetime
-from casewatch.operators.messages import discard_rows, handled, message_problems, snapshot_rows, state_change_rows
+from casewatch.operators.messages import discard_rows, handled, identity, message_problems, snapshot_rows, state_change_rows
 from casewatch.schemas import PERIOD_ELEMENT
 
 
@@ -84,9 +84,11 @@ def changelog(messages: DataFrame, distinct: bool = True, kinds=("state_change",
 
 
 def build_changelog(messages: DataFrame) -> DataFrame:
-    return changelog(messages).select(
-        "seq", "employer_pos", "phase", "item_pos", "op", "period_id", "person_id",
-        "org_id", "state", "changed_at", "changed_at_nanos")
+    """All operations of the log, each once.  Message texts are dropped before copies are removed."""
+    columns = ["seq", "employer_pos", "phase", "item_pos", "op", "period_id", "person_id", "org_id", "state",
+               "changed_at", "changed_at_nanos"]
+    rest = [c for c in identity(messages) if c not in columns]
+    return (read_operations(messages).filter("op is not null").select(*rest, *columns).distinct().select(*columns))
 
 
 OPERATION_KINDS = ("state_change", "discard", "snapshot")
@@ -102,8 +104,9 @@ def read_operations(messages: DataFrame, kinds=OPERATION_KINDS) -> DataFrame:
     """
     body = F.col("body")
     # Like the parsed body, the problems sit in a generator, so that nothing recomputes them.
+    key = identity(messages)
     checked = handled(messages, tuple(kinds)).select(
-        "seq", "published_at", "msg_key", "kind", "value", "body", F.explode(F.array(message_problems())).alias("problems"))
+        *key, "published_at", "msg_key", "kind", "value", "body", F.explode(F.array(message_problems())).alias("problems"))
 
     def operation(op, period_id, at=(0, 0, 0), person_id=None, org_id=None, state=None, time=None, payload=None):
         changed_at, nanos = parse_local_datetime(time) if time is not None else (F.lit(None), F.lit(None))
@@ -131,11 +134,12 @@ def read_operations(messages: DataFrame, kinds=OPERATION_KINDS) -> DataFrame:
                   .when(F.col("kind") == "discard", F.array(operation("delete", body["vedtaksperiodeId"])))
                   .when(F.col("kind") == "reply", F.slice(F.array(change), 1, 0))
                   .otherwise(F.flatten(F.transform(body["arbeidsgivere"], of_employer))))
-    return checked.select("seq", "published_at", "msg_key", "kind", "problems", F.explode(operations).alias("o")).select(
-        "seq", "published_at", "msg_key", "kind", "o.*", F.when(F.col("o.op").isNull(), F.col("problems")).alias("problems"))
+    return checked.select(*key, "published_at", "msg_key", "kind", "problems", F.explode(operations).alias("o")).select(
+        *key, "published_at", "msg_key", "kind", "o.*", F.when(F.col("o.op").isNull(), F.col("problems")).alias("problems"))
 
 
 def rejected_operations(operations: DataFrame) -> DataFrame:
-    """The rejected messages with their text, each ``seq`` once, as written to the quarantine."""
+    """The rejected messages with their text, each once, as written to the quarantine."""
+    key = identity(operations)
     return operations.filter("op is null").select(
-        "seq", "kind", "problems", "msg_key", F.col("payload").alias("value"), "published_at").dropDuplicates(["seq"])
+        *key, "kind", "problems", "msg_key", F.col("payload").alias("value"), "published_at").dropDuplicates(key)

@@ -87,9 +87,14 @@ def handled(messages: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFr
     return parsed.filter(keep)
 
 
+def identity(messages: DataFrame) -> list[str]:
+    """The columns that tell messages apart: offsets count within one partition of a topic."""
+    return ["partition", "seq"] if "partition" in messages.columns else ["seq"]
+
+
 def route_messages(messages: DataFrame) -> DataFrame:
     """One row per handled seq with its kind."""
-    return handled(messages).select("seq", "kind").distinct()
+    return handled(messages).select(*identity(messages), "kind").distinct().select("seq", "kind")
 
 
 # --- state changes ---------------------------------------------------------
@@ -139,7 +144,7 @@ def state_change_rows(messages: DataFrame, distinct: bool = True, payload: bool
     ts, nanos = parse_local_datetime(body.getField("@opprettet"))
     valid = F.size(_problems(*_state_change_checks(body))) == 0
     out = parsed.filter(valid).select(
-        "seq", "msg_key", "published_at",
+        *identity(messages), "msg_key", "published_at",
         body.getField("fødselsnummer").alias("person_id"),
         body.getField("organisasjonsnummer").alias("org_id"),
         body.getField("vedtaksperiodeId").alias("period_id"),
@@ -171,7 +176,7 @@ def discard_rows(messages: DataFrame, distinct: bool = True) -> DataFrame:
     body = F.col("body")
     valid = F.size(_problems(*_discard_checks(body))) == 0
     out = parsed.filter(valid).select(
-        "seq", "published_at", body.getField("vedtaksperiodeId").alias("period_id"))
+        *identity(messages), "published_at", body.getField("vedtaksperiodeId").alias("period_id"))
     return out.distinct() if distinct else out
 
 
@@ -189,7 +194,7 @@ def reply_rows(messages: DataFrame, distinct: bool = True) -> DataFrame:
     ts, nanos = parse_local_datetime(body.getField("@opprettet"))
     checks = _state_change_checks(body, state_field="tilstand", with_lengths=False)
     out = parsed.filter(F.size(_problems(*checks)) == 0).select(
-        "seq", "published_at",
+        *identity(messages), "published_at",
         body.getField("fødselsnummer").alias("person_id"),
         body.getField("organisasjonsnummer").alias("org_id"),
         body.getField("vedtaksperiodeId").alias("period_id"),
@@ -232,6 +237,19 @@ def _employer_ok(e: Column) -> Column:
             & _all(e.getField("utbetalinger"), _payment_ok))
 
 
+_PERIOD_OBJECTS = "arbeidsgivere array<struct<vedtaksperioder: array<struct<id: string>>>>"
+
+
+def _periods_are_objects(value: Column) -> Column:
+    """Whether no active period is a JSON string that holds an object, which its raw text doesn't show.
+
+    Only texts with a quote before a brace are parsed again.
+    """
+    employers = F.from_json(value, _PERIOD_OBJECTS).getField("arbeidsgivere")
+    objects = _all(employers, lambda e: _all(e.getField("vedtaksperioder"), lambda p: p.isNotNull()))
+    return F.when(value.rlike(r'"\s*(\{|\\)'), objects).otherwise(True)
+
+
 def _snapshot_checks(body: Column) -> list[tuple[Column, str]]:
     employers = body.getField("arbeidsgivere")
     return [
@@ -239,7 +257,8 @@ def _snapshot_checks(body: Column) -> list[tuple[Column, str]]:
         (_valid_time(body.getField("@opprettet")), "@opprettet is not a local date-time"),
         (body.getField("@id").rlike(UUID_PATTERN), "@id is not a UUID"),
         (employers.isNotNull(), "arbeidsgivere missing, null or not an array"),
-        (_all(employers, _employer_ok), "an employer, period or payment element is invalid"),
+        (_all(employers, _employer_ok) & _periods_are_objects(F.col("value")),
+         "an employer, period or payment element is invalid"),
     ]
 
 
@@ -263,13 +282,13 @@ def snapshot_rows(messages: DataFrame, distinct: bool = True) -> DataFrame:
         e.getField("utbetalinger").alias("payments"),
     ))
     out = parsed.filter(valid).select(
-        "seq", "msg_key", "published_at",
+        *identity(messages), "msg_key", "published_at",
         body.getField("fødselsnummer").alias("person_id"),
         body.getField("@id").alias("snapshot_id"),
         ts.alias("created_at"), nanos.alias("created_at_nanos"),
         employers.alias("employers"),
     )
-    return out.dropDuplicates(["seq"]) if distinct else out
+    return out.dropDuplicates(identity(messages)) if distinct else out
 
 
 def parse_snapshots(messages: DataFrame) -> DataFrame:
@@ -303,9 +322,9 @@ def rejected_messages(messages: DataFrame, with_text: bool = False) -> DataFrame
     quarantine table.
     """
     parsed = handled(messages)
-    cols = ["seq", "kind", "problems"] + (["msg_key", "value", "published_at"] if with_text else [])
+    cols = [*identity(messages), "kind", "problems"] + (["msg_key", "value", "published_at"] if with_text else [])
     out = parsed.withColumn("problems", message_problems()).filter(F.size("problems") > 0).select(*cols)
-    return out.dropDuplicates(["seq"]) if with_text else out.distinct()
+    return out.dropDuplicates(identity(messages)) if with_text else out.distinct()
 
 
 def rejected_summary(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from casewatch.operators import changelog as C
 from casewatch.operators import messages as M
 from casewatch.operators.fold import fold
+from casewatch.operators.persons import person_activity
 from casewatch.plans.workspace import Workspace
 from casewatch.schemas import MESSAGES
 from casewatch.sources.tables import read_table
@@ -47,3 +48,33 @@ def test_snapshot_of_one_kind_only(messages):
     ops = C.read_operations(messages, ("snapshot",))
     assert {r.kind for r in ops.select("kind").distinct().collect()} == {"snapshot"}
     assert ops.filter(F.col("op").isNotNull()).count() == C.changelog(messages, False, ("snapshot",)).count()
+
+
+def test_equal_offsets_of_two_partitions_are_two_messages(spark):
+    # Message texts made up for the test.
+    bad = '{"@event_name":"vedtaksperiode_forkastet","nr":%d}'
+    change = ('{"@event_name":"vedtaksperiode_endret","@opprettet":"2024-01-0%dT10:00","fødselsnummer":"1",'
+              '"organisasjonsnummer":"2","vedtaksperiodeId":"p","gjeldendeTilstand":"A"}')
+    rows = [(5, None, text % k, None, k) for text in (bad, change) for k in (1, 2)]
+    log = spark.createDataFrame(rows + rows, "seq long, msg_key string, value string, published_at timestamp, partition int")
+    assert M.rejected_messages(log, with_text=True).count() == 2
+    assert C.rejected_operations(C.read_operations(log)).count() == 2
+    assert person_activity(log).first().messages == 2
+    assert C.build_changelog(log).count() == 2
+
+
+def test_periods_given_as_strings_are_rejected(spark):
+    # Message texts made up for the test.
+    period = '{"id":"p","tilstand":"A","oppdatert":"2024-01-01T10:00"}'
+    text = ('{"@event_name":"person_avstemt","@opprettet":"2024-01-01T10:00","fødselsnummer":"1",'
+            '"@id":"00000000-0000-0000-0000-000000000000","arbeidsgivere":[{"organisasjonsnummer":"2",'
+            '"forkastedeVedtaksperioder":[],"utbetalinger":[],"note":"{","vedtaksperioder":[%s]}]}')
+    quoted = '" ' + period.replace('"', '\\"') + '"'
+    log = spark.createDataFrame([(1, None, text % period, None), (2, None, text % quoted, None)], MESSAGES)
+    assert [r.seq for r in M.parse_snapshots(log).collect()] == [1]
+    assert [r.seq for r in M.rejected_messages(log).collect()] == [2]
+
+
+def test_changelog_shuffles_no_message_text(messages):
+    plan = C.build_changelog(messages)._jdf.queryExecution().executedPlan().toString()
+    assert all("payload" not in line for line in plan.splitlines() if "Exchange" in line)
