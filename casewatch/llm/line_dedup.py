@@ -1,8 +1,10 @@
 """Remove lines that other documents have already said, by hashing normalised lines.
 
 Digests of all lines are grouped over the whole corpus.  The earliest occurrence
-stays, ranked by document id and place in the text; the others are cut out, and
-their offsets in the original text are reported.
+stays, ranked by document id and place in the text.  Where neighbouring lines that were
+said before are long enough together, they are cut out, and their offsets in the original
+text are reported.  Short ones on their own, such as a heading or a lone word, are part of
+how texts are written and stay.
 """
 
 import hashlib
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.scratch import written
 
-_UNIT = "array<struct<digest: binary, start: int, stop: int>>"
+_UNIT = "array<struct<digest: binary, start: int, stop: int, line: int>>"
+LEAST_RUN = 100  # characters
 _SPAN = "array<struct<start: int, stop: int>>"
 
 
@@ -32,15 +35,36 @@ def line_units(text: Column, separator: str = "\n", least_chars: int = 1) -> Col
                 words = line.lower().split()
                 if words and sum(map(len, words)) >= least_chars:
                     digest = hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest()
-                    own.append({"digest": digest, "start": start, "stop": start + len(line)})
+                    own.append({"digest": digest, "start": start, "stop": start + len(line),
+                                "line": len(own)})
                 start += len(line) + len(separator)
             rows.append(own)
         return pa.array(rows, pa.list_(pa.struct(
-            [("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())])))
+            [("digest", pa.binary()), ("start", pa.int32()), ("stop", pa.int32()), ("line", pa.int32())])))
 
     return units(text)
 
 
+def long_runs(spans: Column, least_run: int) -> Column:
+    """Of sorted spans with their ``line``, those that follow each other for ``least_run`` characters in all."""
+
+    @F.arrow_udf(_SPAN)
+    def runs(column: pa.Array) -> pa.Array:
+        rows = []
+        for value in column:
+            kept, run = [], []
+            for span in [*(value.as_py() or ()), None]:
+                if run and (span is None or span["line"] != run[-1]["line"] + 1):
+                    if sum(s["stop"] - s["start"] for s in run) >= least_run:
+                        kept += [{"start": s["start"], "stop": s["stop"]} for s in run]
+                    run = []
+                run.append(span)
+            rows.append(kept)
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+
+    return runs(spans)
+
+
 def cut_spans(text: Column, spans: Column) -> Column:
     """The text without some character ranges, which are sorted and don't overlap; null as empty."""
 
@@ -59,12 +83,13 @@ def cut_spans(text: Column, spans: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                        separator: str = "\n", least_chars: int = 1) -> DataFrame:
+                        separator: str = "\n", least_chars: int = 1, least_run: int = LEAST_RUN) -> DataFrame:
     """Per row of ``docs``: ``doc_id, text, n_removed, removed``.
 
     ``text`` is what is left, ``removed`` the character ranges cut from the
-    original text (line ends stay).  Every line counts that isn't blank, however
-    short, unless ``least_chars`` is raised.  A line repeated inside one document
+    original text (line ends stay).  Repeated lines go if they and their neighbours, blank
+    lines aside, come to ``least_run`` characters; with 1 every repeated line goes.  Every line
+    counts that isn't blank, however short, unless ``least_chars`` is raised.  A line repeated inside one document
     also goes.  Null texts become empty.  Rows that share an id are one document,
     and rows without id lose nothing.
     """
@@ -76,7 +101,8 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
              .filter("n > 1").select("digest", F.col("first.doc_id").alias("first_id"),
                                      F.col("first.start").alias("first_start")))
     repeated = (lines.join(first, "digest").filter("doc_id <> first_id OR start <> first_start")
-                .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed")))
+                .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop", "line"))).alias("spans"))
+                .select("doc_id", long_runs(F.col("spans"), least_run).alias("removed")))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     removed = F.coalesce("removed", F.array().cast(_SPAN))
     return (rows.join(repeated, "doc_id", "left").withColumn("removed", removed)

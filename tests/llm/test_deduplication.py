@@ -86,7 +86,7 @@ def test_repeated_lines(docs, least):
             lines.append("" if long and key in seen else line)
             seen |= {key} if long else set()
         expected[i] = "\n".join(lines)
-    rows = line_dedup.drop_repeated_lines(docs, **({"least_chars": least} if least else {})).collect()
+    rows = line_dedup.drop_repeated_lines(docs, least_run=1, **({"least_chars": least} if least else {})).collect()
     assert {r.doc_id: r.text for r in rows} == expected
     original = dict(TEXTS)
     for r in rows:
@@ -95,10 +95,19 @@ def test_repeated_lines(docs, least):
 
 def test_short_lines_and_lines_without_spaces_repeat(spark):
     lines = "Read more\n保留所有权利未经许可不得转载\n}"
-    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, lines), (2, lines + "\nnew")], "doc_id long, text string"))
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, lines), (2, lines + "\nnew")], "doc_id long, text string"),
+                                          least_run=1)
     assert {r.doc_id: (r.text, r.n_removed) for r in rows.collect()} == {1: (lines, 0), 2: ("\n\n\nnew", 3)}
 
 
+def test_only_long_runs_of_repeated_lines_go(spark):
+    parts = ["A heading", "", "word " * 12 + "one", "word " * 12 + "two"]  # made up for the test: 126 characters of text
+    texts = [(1, "\n".join(parts)), (2, "own text\n" + "\n".join(parts)), (3, "A heading\nmore text\n" + parts[2])]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == {
+        1: (texts[0][1], 0), 2: ("own text\n\n\n\n", 3), 3: (texts[2][1], 0)}
+
+
 @pytest.mark.parametrize("length", [20, 200])
 def test_repeated_passages(docs, length):
     raw = {i: (t or "").encode() for i, t in TEXTS}
