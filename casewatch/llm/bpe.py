@@ -10,13 +10,14 @@ The ids agree with encoding the whole text at once.
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casewatch.llm.textbytes import U, powers, prefix_hashes, text_bytes, mix
+from casewatch.llm.textbytes import U, mix, powers, prefix_hashes, text_bytes
 
 WINDOW_BYTES = 24
 CHUNK_BYTES = 512
@@ -27,7 +28,8 @@ CACHED_PIECES = 300_000
 # reach from another character into the white space after it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_SAFE = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+_FIRST_BREAK = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
+_LAST_BREAK = re.compile(f"(?s:.*)[^{_SPACE}](?=[{_SPACE}])")
 
 
 class ChunkEncoder:
@@ -48,10 +50,7 @@ class ChunkEncoder:
                 missing = set(pieces)
             missing = list(missing)
             known.update(zip(missing, self._encode_batch(missing), strict=True))
-        ids: list[int] = []
-        for piece in pieces:
-            ids += known[piece]
-        return np.array(ids, np.int32)
+        return np.array(list(chain.from_iterable(map(known.__getitem__, pieces))), np.int32)
 
     def _chunk(self, raw: bytes) -> tuple[str, np.ndarray | None, str]:
         """Text up to the first safe break, ids from there to the last one, text after it.
@@ -61,9 +60,10 @@ class ChunkEncoder:
         found = self._chunks.get(raw)
         if found is None:
             text = raw.decode()
-            breaks = [m.start() for m in _SAFE.finditer(text)]
-            found = ((text[:breaks[0]], self._encode(text[breaks[0]:breaks[-1]]), text[breaks[-1]:])
-                     if breaks else (text, None, ""))
+            found = text, None, ""
+            if first := _FIRST_BREAK.search(text):
+                start, stop = first.end(), _LAST_BREAK.match(text).end()
+                found = text[:start], self._encode(text[start:stop]), text[stop:]
             if len(self._chunks) >= CACHED_CHUNKS:
                 self._chunks.clear()
             self._chunks[raw] = found
@@ -133,6 +133,12 @@ def token_bytes(tokenizer) -> list[bytes]:
             for k in range(max(vocabulary, default=-1) + 1)]
 
 
+def decoded_texts(table: list[bytes], ids: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The text of each list of ids; ``ends`` are the lists' bounds in ``ids``."""
+    return [b"".join(map(table.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")
+            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+
 def _model(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -151,19 +157,38 @@ def encode_text(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _worker(model.value)[0]
-        data, offsets = text_bytes(texts)
-        ids = []
-        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-            own = data[start:end]
-            ids.append(encoder.encode(own.tobytes(), chunk_cuts(own).tolist()))
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
-            np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32()))
+        return _ids(texts, model.value)
 
     return encode(text)
 
 
+def round_trip(text: Column, tokenizer_file: str) -> Column:
+    """``ids`` as :func:`encode_text` gives them and the ``text`` decoded from them, encoding once."""
+    from pyspark.sql import SparkSession
+
+    model = SparkSession.active().sparkContext.broadcast(_model(tokenizer_file))
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, model.value)
+        decoded = decoded_texts(_worker(model.value)[1], ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "text"])
+
+    return both(text)
+
+
+def _ids(texts: pa.Array, model: str) -> pa.ListArray:
+    encoder = _worker(model)[0]
+    data, offsets = text_bytes(texts)
+    ids = []
+    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+        own = data[start:end]
+        ids.append(encoder.encode(own.tobytes(), chunk_cuts(own).tolist()))
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
+        np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32()))
+
+
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     """The text of each ``array<int>`` of ids, special tokens included; null as no ids.
 
@@ -175,8 +200,8 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        table = _worker(model.value)[1]
-        return pa.array([b"".join([table[k] for k in row.as_py() or ()]).decode("utf-8", "replace")
-                         for row in column], pa.string())
+        lengths = np.array([len(row) if row.is_valid else 0 for row in column], np.int64)
+        own = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        return pa.array(decoded_texts(_worker(model.value)[1], own, np.concatenate(([0], np.cumsum(lengths)))), pa.string())
 
     return decode(ids)

@@ -48,13 +48,12 @@ def default_tokenizer() -> str:
 def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer_file = tokenizer_file or default_tokenizer()
-    return (read(spark, tables_dir, "documents")
-            .select("doc_id", bpe.encode_text(F.col("text"), tokenizer_file).alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256)
+    found = bpe.round_trip(F.col("text"), tokenizer_file)
+    return (read(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), ",").cast("binary"), 256)
                     .alias("ids_sha256"),
-                    F.sha2(bpe.decode_ids(F.col("ids"), tokenizer_file).cast("binary"), 256)
-                    .alias("decoded_sha256")))
+                    F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

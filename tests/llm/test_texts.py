@@ -184,6 +184,12 @@ def test_monotone_sequences(tmp_path_factory, values):
     assert (packed.find(0 * n, n, values + 1)[~np.isin(values + 1, values)] == -1).all()
 
 
+def test_round_trip_gives_ids_and_text(docs, tokenizer_file):
+    both = bpe.round_trip(F.col("text"), tokenizer_file)
+    rows = docs.select("text", both.alias("both"), bpe.encode_text(F.col("text"), tokenizer_file).alias("ids")).collect()
+    assert all(r.both.ids == r.ids and r.both.text == (r.text or "") for r in rows)
+
+
 def test_archives_give_back_all_pages(spark, tmp_path):
     pages = [(3, "http://www.b.org/x", "same"), (1, "https://a.org/?q=1\r\n2", "é\r\n\r\nWARC/1.1\r\n\r\n"), (2, None, None),
              (5, "http://a.org/", "same"), (4, "http://b.org/x", ""), (6, "http://b.org/x", "same")]
