@@ -8,6 +8,7 @@ prefix sums: the hash of any byte range costs one subtraction and one multiply.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ U = np.uint64
 # Bytes handled at once inside a task: bounds the working arrays (about ten times this).
 SLICE_BYTES = 1 << 21
 
+# Long words with equal polynomial hashes can be written down, whatever the base is.
+LONG_WORD = 32
+
 _BASE = 0xD1342543DE82EF95  # odd and 5 modulo 8: its powers repeat as late as possible
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = (np.ones(1, U), np.ones(1, U))
@@ -98,6 +102,9 @@ class Words:
         self.ends = np.flatnonzero(stops) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
         self.hashes = range_hashes(prefix_hashes(data), self.starts, self.ends)
+        for k in np.flatnonzero(self.ends - self.starts > LONG_WORD):
+            word = data[self.starts[k]:self.ends[k]].tobytes()
+            self.hashes[k] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Word position and hash of each run of ``size`` words that lies in one document."""
