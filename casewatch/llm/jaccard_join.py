@@ -305,4 +305,4 @@ def drop_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     gone = (similar_groups(docs, text, doc_id, size, percent)
             .filter("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")))
-    return docs.join(gone, F.col(doc_id) == F.col("gone_id"), "left_anti")
+    return docs.join(gone, docs[doc_id] == gone["gone_id"], "left_anti")

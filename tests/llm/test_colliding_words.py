@@ -1,4 +1,4 @@
-"""Different words stay different even where their polynomial hashes are equal."""
+"""Different words and columns stay apart where their hashes or names are equal."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,3 +26,9 @@ def test_operators_tell_colliding_words_apart(spark):
     assert {r.doc_id: r.found.n_hit for r in found.collect()} == {1: 1, 2: 0}
     scores = ngram_model.score_texts(docs, F.col("doc_id") == 1).collect()
     assert {r.doc_id: r.n_known for r in scores} == {1: 2, 2: 1}
+
+
+def test_dropping_copies_allows_any_column_name(spark):
+    rows = [(1, "one two three four five six", 2), (2, "one two three four five six", 1)]
+    kept = jaccard_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string, gone_id long"))
+    assert [tuple(r) for r in kept.collect()] == [rows[0]]
