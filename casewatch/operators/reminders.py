@@ -127,6 +127,17 @@ def record_reminders(state: DataFrame, sends: DataFrame, policy: DataFrame,
         updated.alias("updated"))
 
 
+def with_logged_due(state: DataFrame, due_log: DataFrame, as_of) -> DataFrame:
+    """Add ``logged_due``, the due time that a log of past writes gives for the row as it is, and use it.
+
+    Of the entries stored by ``as_of`` about the row's change and count, the newest counts.
+    """
+    key = ["period_id", "changed_at", "reminder_count"]
+    newest = (due_log.filter((F.col("stored_at") <= _ts(as_of)) & F.col("next_due").isNotNull())
+              .groupBy(*key).agg(F.max_by("next_due", "log_id").alias("logged_due")))
+    return state.join(newest, key, "left").withColumn("next_due", F.coalesce("logged_due", "next_due"))
+
+
 def recompute_flagged(state: DataFrame, policy: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     """Every stored row, flagged rows rescheduled with their flag cleared;
     ``old_due`` keeps the previous due time and ``was_flagged`` marks them."""

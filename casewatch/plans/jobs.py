@@ -16,6 +16,7 @@ default to ``2024-04-01 00:00``.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -380,6 +381,27 @@ def replay_reminder_service(spark, tables_dir, start: dt.datetime = REPLAY_FROM,
                         "reminder_count")
 
 
+RESTORE_AT = dt.datetime(2024, 4, 30, 22, 0, tzinfo=dt.UTC)  # midnight in Oslo
+
+
+def restore_reminder_state(spark, tables_dir, at: dt.datetime = RESTORE_AT, zone: str = "Europe/Oslo",
+                           workspace: Workspace | None = None, seed=DEFAULT_SEED):
+    """The rows as they stood at ``at``, from an old export, the logs and the reminders sent since.
+
+    Due times come from the log of past writes where it has them, else from the policy.
+    """
+    messages, sends, due_log, policy = _read(spark, tables_dir, "messages", "reminder_sends", "due_log", "reminder_policy")
+    ws = _workspace(spark, "restore", workspace)
+    base = _base_version(ws, tables_dir)
+    local = at.astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+    ops = ws.kept(C.read_operations(messages.filter(F.col("published_at") <= F.lit(at))), "operations")
+    rows = fold(ops, ws.state.read(base["version"]), policy, seed)
+    sent = sends.filter(F.col("sent_at") <= F.lit(local.isoformat(" ")).cast("timestamp_ntz"))
+    restored = ws.kept(REM.with_logged_due(REM.record_reminders(rows, sent, policy, seed), due_log, local), "restored")
+    ws.state.write(restored, version=base["version"] + 1)
+    return restored.select(*STATE_COLUMNS, "logged_due")
+
+
 def policy_backtest(spark, tables_dir, start: dt.datetime = REPLAY_FROM, end: dt.datetime = REPLAY_UNTIL,
                     every: dt.timedelta = dt.timedelta(hours=1), candidate: DataFrame | None = None,
                     seed=DEFAULT_SEED):

@@ -62,3 +62,24 @@ def test_backtest_counts_the_reminders_of_both_replays(spark):
     same = [r for s, r in rows.items() if s not in check or check[s].verdict != "changed"]
     assert same and all(r.current_reminders == r.candidate_reminders for r in same)
     assert any(r.current_reminders != r.candidate_reminders for r in rows.values())
+
+
+def test_restored_rows_follow_the_logs(spark):
+    at, local = dt.datetime(2024, 4, 30, 22, tzinfo=dt.UTC), dt.datetime(2024, 5, 1)
+    ws = Workspace.fresh(spark, "restore")
+    rows = {r.period_id: r for r in jobs.restore_reminder_state(spark, TABLES, at=at, workspace=ws).collect()}
+    then = {r.period_id: r for r in jobs.state_as_of(spark, TABLES, at=at).collect()}
+    assert {k: (r.state, r.changed_at) for k, r in rows.items()} == {k: (r.state, r.changed_at) for k, r in then.items()}
+    sent, due = {}, {}
+    for r in read_table(spark, TABLES, "reminder_sends").filter(F.col("sent_at") <= F.lit(local)).collect():
+        sent.setdefault((r.period_id, r.changed_at), []).append(r.reminder_count)
+    for r in read_table(spark, TABLES, "due_log").filter("next_due is not null").orderBy("log_id").collect():
+        if r.stored_at <= local:
+            due[r.period_id, r.changed_at, r.reminder_count] = r.next_due
+    for k, r in rows.items():
+        newer = [n + 1 for n in sent.get((k, r.changed_at), ()) if n >= then[k].reminder_count]
+        assert r.reminder_count == max(newer, default=then[k].reminder_count)
+        assert r.logged_due == due.get((k, r.changed_at, r.reminder_count))
+        assert r.next_due == (r.logged_due or r.next_due)
+    assert sum(r.logged_due is not None for r in rows.values()) > 10
+    assert ws.state.read().count() == len(rows)
