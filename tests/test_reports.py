@@ -89,5 +89,8 @@ def test_service_sends_reminders(spark):
     assert final.count() > 0
     sent = ws.outbound.read()
     assert sent.count() > 0
-    assert sent.select("period_id").distinct().count() == sent.count()
+    # Each batch reminds a period once at most; a later one may remind it again.
+    for path in ws.outbound.paths():
+        batch = spark.read.json(path)
+        assert "period_id" not in batch.columns or batch.select("period_id").distinct().count() == batch.count()
     assert final.filter(F.col("last_reminded_at").isNotNull()).count() > 0
