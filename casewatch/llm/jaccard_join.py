@@ -5,9 +5,10 @@ most k shingles if they are similar enough.  The shingle domain is dealt into
 parts, so that at least one part has at most one difference; each part is cut
 again, and a signature covers all of its pieces but one.  Hence two similar sets
 share a signature for sure.  Signatures only bring sets together: every link is
-verified on the complete sets.  The least set of each signature is a hub, and sets
-are compared only with others around the same hub, so chance meetings don't chain
-unrelated texts into ever larger groups.
+verified on the complete sets.  The most typical set of each signature is a hub.  Each
+set is first compared with its closest hubs only, which joins nearly all near copies.
+Sets around a hub are compared with each other only where they still lie in different
+components.
 """
 
 from dataclasses import dataclass
@@ -117,8 +118,10 @@ def _signature_blocks(size: int, percent: int, parts: int):
 
     A row holds the upper 48 bits of each signature in ascending order, as three
     planes of 16 bits, and which of the row's nodes has it.  Nodes that share a
-    signature within the batch are linked here, and only the least of them goes on
-    with it, so a signature of very many nodes is sent once per batch.
+    signature within the batch are linked here, and only the most typical of them goes
+    on with it, so a signature of very many nodes is sent once per batch.  The text that
+    a group of near copies was made from is its most typical one: others share nearly all
+    of its signatures.
     """
 
     def run(batches):
@@ -134,114 +137,180 @@ def _signature_blocks(size: int, percent: int, parts: int):
             order = np.argsort(nodes)
             nodes, signed = np.array(nodes, np.int64)[order], [signed[k] for k in order]
             name, owner = np.concatenate(signed), np.repeat(np.arange(len(nodes)), list(map(len, signed)))
-            order = np.argsort(name, kind="stable")
+            order = np.argsort(name)
             name, owner = name[order] >> U(16), owner[order]
             first = np.concatenate(([True], name[1:] != name[:-1]))
-            hub = owner[first][np.cumsum(first) - 1]
-            linked = np.unique(hub[~first] * len(nodes) + owner[~first])
+            group = np.cumsum(first) - 1
+            shared = np.flatnonzero(np.bincount(group)[group] > 1)
+            typical = (255 * np.bincount(owner[shared], minlength=len(nodes)) // np.bincount(owner)).astype(np.uint8)
+            owner[shared] = owner[shared][np.lexsort((owner[shared], 255 - typical[owner[shared]], group[shared]))]
+            hub = owner[first][group]
+            linked, times = np.unique(hub[~first] * len(nodes) + owner[~first], return_counts=True)
             name, owner = name[first], owner[first]
             edges = np.searchsorted(name, [(k << 48) // parts for k in range(parts + 1)])
             rows = []
             for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                 used, place = np.unique(owner[a:b], return_inverse=True)
                 planes = name[a:b].view("<u2").reshape(-1, 4)[:, :3].T
-                pairs = linked[k::parts]
+                pairs, shares = linked[k::parts], times[k::parts]
                 rows.append((k, planes.tobytes(), place.astype("<u4" if len(used) >> 16 else "<u2").tobytes(),
-                             nodes[used].tobytes(),
-                             np.stack([nodes[pairs // len(nodes)], nodes[pairs % len(nodes)]]).tobytes()))
+                             nodes[used].tobytes(), typical[used].tobytes(),
+                             np.stack([nodes[pairs // len(nodes)], nodes[pairs % len(nodes)], shares]).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4),
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 5),
                                                 strict=True)],
-                names=["part", "names", "places", "nodes", "pairs"])
+                names=["part", "names", "places", "nodes", "typical", "pairs"])
 
     return run
 
 
 def _shared_signatures(batches):
-    """Edges from the least node of each signature to its other nodes, for one range of signatures.
+    """Edges from the most typical node of each signature to its other nodes, for one range of signatures.
 
     ``near`` edges were found within one batch: their node's signature got here
     only with the batch's own hub.
     """
-    names, nodes, pairs = [np.zeros(0, U)], [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
+    names, nodes, ranks, pairs = [np.zeros(0, U)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)], []
     for batch in batches:
-        for _, planes, places, own, linked in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for _, planes, places, own, typical, linked in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             own = np.frombuffer(own, np.int64)
             name = np.zeros((len(planes) // 6, 4), "<u2")
             name[:, :3] = np.frombuffer(planes, "<u2").reshape(3, -1).T
             names.append(name.view(U).ravel())
-            nodes.append(own[np.frombuffer(places, "<u4" if len(own) >> 16 else "<u2")])
-            pairs.append(np.frombuffer(linked, np.int64).reshape(2, -1))
+            place = np.frombuffer(places, "<u4" if len(own) >> 16 else "<u2")
+            nodes.append(own[place])
+            ranks.append(255 - np.frombuffer(typical, np.uint8)[place])
+            pairs.append(np.frombuffer(linked, np.int64).reshape(3, -1))
     name, node = np.concatenate(names), np.concatenate(nodes)
-    order = np.lexsort((node, name))
+    order = np.lexsort((node, np.concatenate(ranks), name))
     name, node = name[order], node[order]
     first = np.concatenate(([True], name[1:] != name[:-1]))[:len(name)]
     hub = node[first][np.cumsum(first) - 1]
-    far = np.stack([hub, node])[:, hub != node]
-    for found, near in ((far, False), (np.concatenate(pairs, axis=1), True)):
-        found = np.unique(found, axis=1)
+    far, times = np.unique(np.stack([hub, node])[:, hub != node], axis=1, return_counts=True)
+    for (hub, node, shares), near in [((*far, times), False), *((linked, True) for linked in pairs)]:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found[0]), pa.array(found[1]), pa.array(np.full(found.shape[1], near))],
-            names=["hub", "node", "near"])
+            [pa.array(hub), pa.array(node), pa.array(np.full(len(hub), near)), pa.array(shares)],
+            names=["hub", "node", "near", "shares"])
 
 
-def candidates(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """``hub, node``: any two nodes that share a signature are around one hub, or are it."""
+def signature_hubs(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """``hub, node, near, shares``: nodes are joined to the hub of each signature they have.
+
+    They reach it over ``near`` edges, found within a batch, and then over others.
+    ``shares`` is the number of signatures that an edge stands for.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(text).mapInArrow(
         _signature_blocks(size, percent, parts),
-        "part int, names binary, places binary, nodes binary, pairs binary")
-    edges = written(blocks.repartitionById(parts, F.col("part"))
-                    .mapInArrow(_shared_signatures, "hub long, node long, near boolean").distinct(),
-                    "signature-hubs")
-    near = edges.filter("near").select(F.col("hub").alias("node"), F.col("node").alias("next"))
-    behind = edges.filter("NOT near").join(near, "node").select("hub", F.col("next").alias("node"))
-    own = edges.select("hub", F.col("hub").alias("node"))
-    return edges.select("hub", "node").union(own).union(behind).distinct()
+        "part int, names binary, places binary, nodes binary, typical binary, pairs binary")
+    return written(blocks.repartitionById(parts, F.col("part"))
+                   .mapInArrow(_shared_signatures, "hub long, node long, near boolean, shares long")
+                   .groupBy("hub", "node", "near").agg(F.sum("shares").alias("shares")), "signature-hubs")
+
+
+def closest_hubs(edges: DataFrame) -> DataFrame:
+    """``hub, node``: the hubs with which a node shares most signatures, at most three per node.
+
+    These are one from its batch, one from others, and that of its hub in the batch.
+    """
+    best = edges.groupBy("node").agg(*(
+        F.expr(f"max_by(hub, struct(shares, hub)) FILTER (WHERE {rows})").alias(name)
+        for name, rows in (("near", "near"), ("far", "NOT near"))))
+    behind = best.select(F.col("node").alias("near"), F.col("far").alias("behind"))
+    return (best.join(behind, "near", "left").select(F.explode(F.array_distinct(F.array("near", "far", "behind")))
+                                                     .alias("hub"), "node").filter("hub <> node"))
+
+
+def open_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """``hub, node, component`` around the hubs whose sets lie in more than one component.
+
+    ``groups`` has the ``component`` of each linked ``node``.  Components are looked up
+    once per set, not once per edge, as a large group of near copies has many hubs.
+    """
+    ends = edges.select("hub", "node", "near").union(
+        edges.select(F.lit(None).cast("long"), "hub", F.lit(None).cast("boolean")).distinct())
+    sets = written(
+        ends.groupBy("node").agg(F.collect_list(F.expr("CASE WHEN near THEN hub END")).alias("near"),
+                                 F.collect_list(F.expr("CASE WHEN NOT near THEN hub END")).alias("far"))
+        .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "sets-of-hubs")
+    span = F.min("low").alias("low"), F.max("high").alias("high")
+    behind = (sets.select(F.explode(F.concat("near", F.array("node"))).alias("node"), F.col("component").alias("low"),
+                          F.col("component").alias("high")).groupBy("node").agg(*span))
+    reached = sets.select("node", F.explode(F.concat("far", F.array("node"))).alias("hub"))
+    mixed = (sets.join(behind, "node").select(F.explode(F.concat("far", F.array("node"))).alias("hub"), "low", "high")
+             .groupBy("hub").agg(*span).filter("low <> high").select("hub"))
+    around = written(reached.join(mixed, "hub"), "open-hubs")
+    near = sets.select(F.explode("near").alias("node"), F.col("node").alias("next"))
+    return (around.union(around.join(near, "node").select("hub", "next")).distinct()
+            .join(sets.select("node", "component"), "node").select("hub", "node", "component"))
+
+
+def _runs_of_sets(batches, size: int):
+    """Node, component and shingles of the sets of each key, whose rows stand together."""
+    key, held = None, []
+    for batch in batches:
+        *columns, texts = batch.columns
+        rows = zip(*(c.to_pylist() for c in columns), shingle_sets(texts, size), strict=True)
+        for *own, node, component, shingles in rows:
+            if own != key:
+                if held:
+                    yield held
+                key, held = own, []
+            if len(shingles) and set_key(shingles) == node:  # an id may stand on several texts
+                held.append((node, component, shingles))
+    if held:
+        yield held
 
 
 def _verified_links(size: int, percent: int):
-    """Rows sorted by ``hub, left, right``: compare the sets of each run and give the links found."""
+    """Rows sorted by ``hub, left, right``: compare the sets of each run that lie in different components."""
 
     def links(run):
-        """Walk over the links of the sets; each set is held against all others at once."""
-        if len(run) < 2:
-            return
-        sizes = np.array([len(shingles) for _, shingles in run])
+        """Hold each set outside the largest component against all others at once."""
+        sizes = np.array([len(shingles) for *_, shingles in run])
         ends = np.cumsum(sizes)
-        names, place = np.unique(np.concatenate([shingles for _, shingles in run]), return_inverse=True)
-        reached = np.zeros(len(run), bool)
-        for start in range(len(run)):
-            if reached[start]:
-                continue
-            reached[start], ahead = True, [start]
-            while ahead and not reached.all():
-                x = ahead.pop()
-                own = np.zeros(len(names), np.uint8)
-                own[place[ends[x] - sizes[x]:ends[x]]] = 1
-                both = np.add.reduceat(own[place], ends - sizes, dtype=np.int64)
-                found = np.flatnonzero(~reached & (100 * both >= percent * (sizes + sizes[x] - both)))
-                reached[found] = True
-                for y in found.tolist():
+        component = np.unique([c for _, c, _ in run], return_inverse=True)[1]
+        outside = np.flatnonzero(component != np.bincount(component).argmax())
+        if not len(outside):
+            return
+        names, place = np.unique(np.concatenate([shingles for *_, shingles in run]), return_inverse=True)
+        for x in outside.tolist():
+            apart = component != component[x]
+            if not apart.any():
+                return
+            own = np.zeros(len(names), np.uint8)
+            own[place[ends[x] - sizes[x]:ends[x]]] = 1
+            both = np.add.reduceat(own[place], ends - sizes, dtype=np.int64)
+            for y in np.flatnonzero(apart & (100 * both >= percent * (sizes + sizes[x] - both))).tolist():
+                if component[y] != component[x]:
                     yield run[x][0], run[y][0]
-                    ahead.append(y)
+                    component[component == component[y]] = component[x]
 
     def run(batches):
-        key, held = None, []
+        for held in _runs_of_sets(batches, size):
+            yield _edges(list(links(held)))
+
+    return run
+
+
+def _links_to_hubs(size: int, percent: int):
+    """Rows sorted by ``hub, block``, the hub first: compare each set with the hub only."""
+
+    def run(batches):
+        hub, shingles = None, None
         for batch in batches:
             found = []
-            *columns, texts = batch.columns
-            rows = zip(*(c.to_pylist() for c in columns), shingle_sets(texts, size), strict=True)
-            for *own, node, shingles in rows:
-                if own != key:
-                    if key:
-                        found += links(held)
-                    key, held = own, []
-                if set_key(shingles) == node:  # an id may stand on several texts
-                    held.append((node, shingles))
+            own, _, nodes, texts = batch.columns
+            for wanted, node, other in zip(own.to_pylist(), nodes.to_pylist(), shingle_sets(texts, size), strict=True):
+                if not len(other) or set_key(other) != node:  # an id may stand on several texts
+                    continue
+                if node == wanted:
+                    hub, shingles = node, other
+                elif hub == wanted:
+                    both = len(np.intersect1d(shingles, other, assume_unique=True))
+                    if 100 * both >= percent * (len(shingles) + len(other) - both):
+                        found.append((hub, node))
             yield _edges(found)
-        if key:
-            yield _edges(list(links(held)))
 
     return run
 
@@ -251,6 +320,12 @@ def _edges(found) -> pa.RecordBatch:
         [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
+def _dealt(around: DataFrame) -> DataFrame:
+    """Deal the sets around each hub to ``blocks`` of bounded size."""
+    blocks = around.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    return around.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+
 def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                    size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
@@ -271,21 +346,31 @@ def similar_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     members = written(docs.select(F.col(doc_id).alias("doc_id"), describe(text).alias("set"))
                       .select("doc_id", F.col("set.n").alias("n_shingles"), F.col("set.node").alias("node")),
                       "shingle-sets")
-    # One text stands for each set; the sets around one hub are dealt to blocks.
+    # One text stands for each set.  Candidates grow with the corpus, so they are not for broadcasting.
     chosen = (members.filter("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
-    around = written(candidates(docs, text, size, percent).join(chosen, "node"), "candidates")
-    blocks = around.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    dealt = around.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("own_text"))
-    # Candidates grow with the corpus, so they are not for broadcasting.
+    edges = signature_hubs(docs, text, size, percent)
+
+    # Most near copies are similar to one of their closest hubs.
+    dealt = _dealt(written(closest_hubs(edges).join(chosen, "node"), "closest-hubs"))
+    dealt = dealt.select("hub", "block", "node", "doc_id").union(
+        dealt.select("hub", "block").distinct().join(chosen.withColumnRenamed("node", "hub"), "hub")
+        .select("hub", "block", "hub", "doc_id"))
+    to_hubs = (dealt.hint("merge").join(texts, "doc_id").select("hub", "block", "node", "own_text")
+               .repartition("hub", "block").sortWithinPartitions("hub", "block", F.col("hub") != F.col("node"))
+               .mapInArrow(_links_to_hubs(size, percent), "a long, b long"))
+    groups = connected_components(written(to_hubs, "links-to-hubs"))
+
+    # What is similar beyond that lies around hubs whose sets are still apart.
+    dealt = _dealt(written(open_groups(edges, groups).join(chosen, "node"), "candidates"))
     sets = (dealt.hint("merge").join(texts, "doc_id")
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                    "node", "own_text"))
+                    "node", "component", "own_text"))
     links = (sets.repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right")
              .mapInArrow(_verified_links(size, percent), "a long, b long"))
-    groups = connected_components(written(links, "near-copy-links"))
+    groups = connected_components(written(links.union(groups), "near-copy-links"))
 
     linked = members.join(groups, "node")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
