@@ -1,12 +1,14 @@
 """Web archives: write pages as WARC records, read them back, and merge their indexes.
 
-Archives are files of records in any order.  Each file's index is a run sorted
+Archives are files of records in any order.  Each record is compressed on its own, so
+it can be read by its offset and length.  Each file's index is a run sorted
 by URL key and capture time.  The runs are dealt into ranges of keys, and each
 range merges its runs with a loser tree, which gives every URL's captures in
 order over all archives.
 """
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
 PAGES_PER_FILE = 5_000
+# A gzip member of fewer bytes ends with a zero byte, the highest one of its size.
+MEMBER_BYTES = 1 << 24
 _PAGE_URN = "urn:page:"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -58,7 +62,7 @@ def mark_revisits(pages: DataFrame, html: str = "html", page_id: str = "page_id"
 
 
 def warc_records(captures: DataFrame) -> DataFrame:
-    """The text of one WARC record per capture, without the two line ends that close it."""
+    """The text of one WARC record per capture."""
     size = F.octet_length("payload").cast("string")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size,
                     F.lit(RECORD_END))
@@ -82,24 +86,60 @@ def warc_records(captures: DataFrame) -> DataFrame:
         line("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit(
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "),
-        F.octet_length("block").cast("string"), F.lit(RECORD_END), "block").alias("value"))
+        F.octet_length("block").cast("string"), F.lit(RECORD_END), "block", F.lit(RECORD_END)).alias("value"))
+
+
+def compressed_record(record: bytes) -> bytes:
+    """One gzip member, or several for a very long record; the last byte is always zero."""
+    members = []
+    for start in range(0, max(len(record), 1), MEMBER_BYTES - 1):
+        packer = zlib.compressobj(4, wbits=31)
+        members.append(packer.compress(record[start:start + MEMBER_BYTES - 1]) + packer.flush())
+    return b"".join(members)
 
 
 def write_archives(captures: DataFrame, path: str, pages_per_file: int = PAGES_PER_FILE) -> None:
-    """Write one or more WARC files per partition to a new folder, on any file system Spark can write."""
-    (warc_records(captures).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", pages_per_file)
-     .text(path))
+    """Write one or more compressed WARC files per partition to a new folder, on any file system Spark can write."""
+
+    def compress(batches):
+        for batch in batches:
+            for record in batch.column(0):
+                # The text writer ends each row with a separator: the zero byte left out here.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([compressed_record(record.as_buffer().to_pybytes())[:-1]], pa.binary())], names=["value"])
+
+    (warc_records(captures).mapInArrow(compress, "value binary").select(F.col("value").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_file).text(path))
+
+
+def _member(data: bytes, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member that starts at a place, and where it ends."""
+    reader, parts = zlib.decompressobj(wbits=31), []
+    while not reader.eof:
+        if at >= len(data):
+            raise ValueError("the archive ends within a record")
+        parts.append(reader.decompress(data[at:at + (1 << 16)]))
+        at = min(at + (1 << 16), len(data))
+    return b"".join(parts), at - len(reader.unused_data)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], int, int, bytes]]:
-    """Header fields, offset, length and block of each record of an uncompressed WARC file."""
+    """Header fields, offset, compressed length and block of each record of a WARC file."""
     at = 0
     while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:head].decode("utf-8").split("\r\n")[1:])
-        start, stop = head + 4, head + 4 + int(fields["Content-Length"])
-        yield fields, at, stop - at, data[start:stop]
-        at = stop + len(RECORD_END)
+        record, stop = _member(data, at)
+        while (head := record.find(b"\r\n\r\n")) < 0:
+            part, stop = _member(data, stop)
+            record += part
+        fields = dict(line.split(": ", 1) for line in record[:head].decode("utf-8").split("\r\n")[1:])
+        start, size, more = head + 4, int(fields["Content-Length"]), [record]
+        missing = start + size + len(RECORD_END) - len(record)
+        while missing > 0:
+            part, stop = _member(data, stop)
+            more.append(part)
+            missing -= len(part)
+        yield fields, at, stop - at, b"".join(more)[start:start + size]
+        at = stop
 
 
 _INDEX = pa.schema([

@@ -1,6 +1,7 @@
 """Language, tokens, benchmark passages, personal data, likelihood, archives and the pipeline."""
 
 import base64
+import gzip
 import hashlib
 import math
 import re
@@ -205,7 +206,17 @@ def test_archives_give_back_all_pages(spark, tmp_path):
     for r in rows:
         with open(r.archive.removeprefix("file:"), "rb") as file:
             file.seek(r.offset)
-            assert file.read(r.length).startswith(b"WARC/1.1\r\n")
+            assert gzip.decompress(file.read(r.length)).startswith(b"WARC/1.1\r\n")
+
+
+def test_long_records_span_members(monkeypatch):
+    monkeypatch.setattr(web_archive, "MEMBER_BYTES", 50)
+    records = [f"WARC/1.1\r\nContent-Length: {n}\r\nA: {'b' * 30}\r\n\r\n{'c' * n}\r\n\r\n".encode() for n in (0, 300, 7)]
+    packed = [web_archive.compressed_record(r) for r in records]
+    assert all(p.endswith(b"\0") for p in packed)
+    found = list(web_archive.parse_records(b"".join(packed)))
+    assert [block for *_, block in found] == [b"", b"c" * 300, b"c" * 7]
+    assert [length for _, _, length, _ in found] == [len(p) for p in packed]
 
 
 @given(st.lists(st.lists(st.tuples(st.integers(0, 9), st.integers()), max_size=6), max_size=9))
