@@ -34,6 +34,7 @@ from casewatch.operators.schedule import DEFAULT_SEED, due_expression
 from casewatch.schemas import CURRENT_ROW_COLUMNS
 
 _BATCH_ROWS = 50_000
+_HELD_REMINDERS = 1_000_000  # five numbers each
 _HOUR_US = 3_600_000_000
 _NEVER_US = int(np.datetime64(NEVER_DUE, "us").astype(np.int64))
 _ROW = ["person_id", "org_id", "state", "changed_at", "changed_at_nanos", "payload"]
@@ -157,7 +158,7 @@ def rows_left(lives: DataFrame, sends: DataFrame, ticks: Ticks) -> DataFrame:
             .select(*CURRENT_ROW_COLUMNS, "created_at"))
 
 
-def _sender(ticks: Ticks, seed):
+def _walker(ticks: Ticks, seed):
     clock = ticks.local_micros()
     latest = np.maximum.accumulate(clock)  # the clock goes back once a year
 
@@ -168,44 +169,59 @@ def _sender(ticks: Ticks, seed):
             found[early] += 1
         return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = ["period_id", "state", "rule"]
-            period, state, rule = (batch[name].to_numpy(zero_copy_only=False) for name in names)
-            low, high = (batch[name].fill_null(0).to_numpy().astype(np.int64) for name in ("lo_hours", "hi_hours"))
-            gone, due, count = (batch[name].to_numpy().astype(np.int64) for name in ("gone", "due_us", "reminder_count"))
-            waiting, held = [], 0
-            tick, row = first_tick(due, batch["born"].to_numpy().astype(np.int64)), np.arange(len(due))
+    def walk(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """The reminders of a batch of lives, one per life at a time: life, tick, count, due and next due time."""
+        period, state, rule = (batch[name].to_numpy(zero_copy_only=False) for name in ("period_id", "state", "rule"))
+        low, high = (batch[name].fill_null(0).to_numpy().astype(np.int64) for name in ("lo_hours", "hi_hours"))
+        born, gone, due, count = (batch[name].to_numpy().astype(np.int64)
+                                  for name in ("born", "gone", "due_us", "reminder_count"))
+        tick = first_tick(due, born)
+        for kind in set(rule):
+            row = np.flatnonzero(rule == kind)
             while len(row := row[tick[row] < gone[row]]):
                 now = clock[tick[row]]
-                then = next_due(rule[row], low[row], high[row], now, seed, period[row], state[row], count[row] + 1)
-                sent = batch.take(pa.array(row)).select(["period_id", "person_id", "org_id", "state", "changed_at", "born"])
-                new = {"tick": tick[row].astype(np.int32), "reminder_count": count[row].astype(np.int32),
-                       "due_us": due[row], "then_us": then}
-                waiting.append(pa.RecordBatch.from_arrays([*sent.columns, *map(pa.array, new.values())],
-                                                          [*sent.schema.names, *new]))
-                held += len(row)
-                if held >= _BATCH_ROWS:
-                    yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                    waiting, held = [], 0
+                if kind == "fixed":
+                    then = now + low[row] * _HOUR_US
+                elif kind == "never":
+                    then = np.full(len(row), _NEVER_US)
+                else:
+                    then = next_due_micros(rule[row], low[row], high[row], now, seed, period[row], state[row], count[row] + 1)
+                yield row, tick[row], count[row], due[row], then
                 count[row] += 1
                 due[row] = then
                 tick[row] = first_tick(then, tick[row] + 1)
-            if waiting:
-                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
-    return run
+    return walk
+
 
+def _sender(ticks: Ticks, seed):
+    walk = _walker(ticks, seed)
+    names = ["period_id", "person_id", "org_id", "state", "changed_at", "born"]
+
+    def together(batch: pa.RecordBatch, steps: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        """The reminders of each life next to each other: so they take a fraction of the space once compressed."""
+        row, *new = (np.concatenate(x) for x in zip(*steps, strict=True))
+        order = np.argsort(row, kind="stable")
+        for start in range(0, len(order), _BATCH_ROWS):
+            part = order[start:start + _BATCH_ROWS]
+            tick, count, due, then = (x[part] for x in new)
+            sent = batch.select(names).take(pa.array(row[part]))
+            added = {"tick": tick.astype(np.int32), "reminder_count": count.astype(np.int32), "due_us": due, "then_us": then}
+            yield pa.RecordBatch.from_arrays([*sent.columns, *map(pa.array, added.values())], [*names, *added])
 
-def next_due(rule, low, high, anchor, seed, period, state, count) -> np.ndarray:
-    """The due time after ``anchor`` by any rule, on arrays of wall-clock microseconds."""
-    fixed, never = rule == "fixed", rule == "never"
-    out = np.where(fixed, anchor + low * _HOUR_US, _NEVER_US)
-    drawn = ~(fixed | never)
-    if drawn.any():
-        out[drawn] = next_due_micros(*(x[drawn] for x in (rule, low, high, anchor)), seed,
-                                     *(x[drawn] for x in (period, state, count)))
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps, held = [], 0
+            for step in walk(batch):
+                steps.append(step)
+                held += len(step[0])
+                if held >= _HELD_REMINDERS:
+                    yield from together(batch, steps)
+                    steps, held = [], 0
+            if steps:
+                yield from together(batch, steps)
+
+    return run
 
 
 def compare_policies(lives: DataFrame, current: DataFrame, candidate: DataFrame, ticks: Ticks,

@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,11 @@ def test_wall_clock_goes_back_in_october():
                   dt.timedelta(minutes=30))
     hours = night.local_micros() // 60_000_000 % 1440 / 60
     assert hours.tolist() == [1, 1.5, 2, 2.5, 2, 2.5, 3, 3.5, 4]
+
+
+def test_published_reminders_take_little_space(replayed):
+    sends, ws = replayed
+    text = ws.outbound.read().agg(F.sum(F.length("value"))).first()[0]
+    files = [f for path in ws.outbound.paths() for f in Path(path.removeprefix("file:")).glob("part-*")]
+    assert text > 100 * sends.count()
+    assert sum(f.stat().st_size for f in files) < text / 3
