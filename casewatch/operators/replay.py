@@ -130,14 +130,19 @@ def scheduled(lives: DataFrame, policy: DataFrame, seed=DEFAULT_SEED) -> DataFra
             .withColumn("recompute", F.coalesce("recompute", F.lit(False))))
 
 
-def sent_reminders(lives: DataFrame, ticks: Ticks, seed=DEFAULT_SEED) -> DataFrame:
-    """Every reminder of every life, with the due time that it set (``then_due``)."""
-    spark = lives.sparkSession
-    rows = (lives.filter(~F.col("is_terminal") & (F.col("next_due") < F.lit(NEVER_DUE).cast("timestamp_ntz")))
-            .select("period_id", "person_id", "org_id", "state", "changed_at", "rule", "lo_hours", "hi_hours",
+def _waiting(lives: DataFrame, ticks: Ticks, *columns: str) -> DataFrame:
+    """The lives that can have reminders, spread evenly, with what a walk along the ticks needs."""
+    parts = int(lives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (lives.filter(~F.col("is_terminal") & (F.col("next_due") < F.lit(NEVER_DUE).cast("timestamp_ntz")))
+            .select("period_id", "state", *columns, "rule", "lo_hours", "hi_hours",
                     "born", F.coalesce("gone", F.lit(len(ticks))).alias("gone"), "reminder_count",
                     epoch_micros(F.col("next_due")).alias("due_us"))
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+            .repartition(parts))
+
+
+def sent_reminders(lives: DataFrame, ticks: Ticks, seed=DEFAULT_SEED) -> DataFrame:
+    """Every reminder of every life, with the due time that it set (``then_due``)."""
+    rows = _waiting(lives, ticks, "person_id", "org_id", "changed_at")
     sends = rows.mapInArrow(_sender(ticks, seed), "period_id string, person_id string, org_id string, state string, "
                             "changed_at timestamp_ntz, born int, tick int, reminder_count int, due_us long, then_us long")
     return sends.select("period_id", ticks.instant(F.col("tick")).alias("sent_at"), "person_id", "org_id", "state",
@@ -145,6 +150,11 @@ def sent_reminders(lives: DataFrame, ticks: Ticks, seed=DEFAULT_SEED) -> DataFra
                         ntz_from_micros(F.col("then_us")).alias("then_due"))
 
 
+def reminders_per_life(lives: DataFrame, ticks: Ticks, seed=DEFAULT_SEED) -> DataFrame:
+    """How many reminders :func:`sent_reminders` has for each life that has any, without a row for each."""
+    return _waiting(lives, ticks).mapInArrow(_counter(ticks, seed), "period_id string, state string, reminders long")
+
+
 def rows_left(lives: DataFrame, sends: DataFrame, ticks: Ticks) -> DataFrame:
     """The reminder rows after the last tick."""
     last = sends.groupBy("period_id", "born").agg(F.max_by(
@@ -224,6 +234,21 @@ def _sender(ticks: Ticks, seed):
     return run
 
 
+def _counter(ticks: Ticks, seed):
+    walk = _walker(ticks, seed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reminders = np.zeros(batch.num_rows, dtype=np.int64)
+            for row, *_ in walk(batch):
+                reminders[row] += 1
+            lives = batch.select(["period_id", "state"])
+            counted = pa.RecordBatch.from_arrays([*lives.columns, pa.array(reminders)], ["period_id", "state", "reminders"])
+            yield counted.filter(pa.array(reminders > 0))
+
+    return run
+
+
 def compare_policies(lives: DataFrame, current: DataFrame, candidate: DataFrame, ticks: Ticks,
                      seed=DEFAULT_SEED) -> DataFrame:
     """Reminders and reminded periods per state, had each policy been in force.
@@ -236,8 +261,8 @@ def compare_policies(lives: DataFrame, current: DataFrame, candidate: DataFrame,
               .unionByName(current.join(unusable, "state", "left_semi")))
     counts = None
     for name, policy in (("current", current), ("candidate", usable)):
-        own = (sent_reminders(scheduled(lives, policy, seed), ticks, seed).groupBy("state")
-               .agg(F.count("*").alias(f"{name}_reminders"), F.count_distinct("period_id").alias(f"{name}_periods")))
+        own = (reminders_per_life(scheduled(lives, policy, seed), ticks, seed).groupBy("state")
+               .agg(F.sum("reminders").alias(f"{name}_reminders"), F.count_distinct("period_id").alias(f"{name}_periods")))
         counts = own if counts is None else counts.join(own, "state", "full")
     return counts.na.fill(0).select("state", "current_reminders", "candidate_reminders", "current_periods",
                                     "candidate_periods")

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from casewatch.operators.replay import Ticks, reminders_per_life, sent_reminders
 from casewatch.plans import jobs
 from casewatch.plans.workspace import Workspace
 from casewatch.sources.tables import read_table
@@ -64,6 +65,25 @@ def test_backtest_counts_the_reminders_of_both_replays(spark):
     assert any(r.current_reminders != r.candidate_reminders for r in rows.values())
 
 
+def test_backtest_has_one_row_per_life_not_per_reminder(spark):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.UTC)
+    ticks = Ticks(start, start + dt.timedelta(days=30), dt.timedelta(hours=1))
+    never = dt.datetime(9999, 1, 1)
+    columns = ("period_id string, person_id string, org_id string, state string, changed_at timestamp_ntz, rule string, "
+               "lo_hours int, hi_hours int, is_terminal boolean, born int, gone int, reminder_count int, next_due timestamp_ntz")
+    lives = spark.createDataFrame(
+        [(f"p{k}", "a", "b", rule, dt.datetime(2024, 3, 1), rule, 1, 3, rule == "end", k, gone, k, due)
+         for k, (rule, gone, due) in enumerate([
+             ("fixed", None, dt.datetime(2024, 3, 1)), ("fixed", 40, dt.datetime(2024, 3, 2)), ("jitter", None, dt.datetime(2024, 3, 1)),
+             ("business", 300, dt.datetime(2024, 3, 5)), ("night", None, dt.datetime(2024, 3, 9)), ("never", None, never),
+             ("end", None, dt.datetime(2024, 3, 1)), ("fixed", 9, dt.datetime(2024, 3, 20))])], columns)
+    counted = reminders_per_life(lives, ticks).collect()
+    sent = sent_reminders(lives, ticks).groupBy("period_id", "state").count().collect()
+    assert len(counted) == 5
+    assert {tuple(r) for r in counted} == {tuple(r) for r in sent}
+    assert max(r.reminders for r in counted) > 700
+
+
 def test_restored_rows_follow_the_logs(spark):
     at, local = dt.datetime(2024, 4, 30, 22, tzinfo=dt.UTC), dt.datetime(2024, 5, 1)
     ws = Workspace.fresh(spark, "restore")
