@@ -3,6 +3,7 @@
 from casewatch.operators import changelog as C
 from casewatch.operators import reminders as REM
 from casewatch.operators.fold import fold
+from casewatch.operators.persons import activity_events
 from casewatch.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -34,3 +35,8 @@ def test_scan_reads_only_needed_columns(spark):
     state = read_table(spark, tables, "reminder_state")
     plan = plan_text(state.select("period_id", "next_due").filter("next_due is not null"))
     assert "ReadSchema: struct<period_id:string,next_due:timestamp_ntz>" in plan
+
+
+def test_activity_reads_the_text_once(spark):
+    messages = read_table(spark, data_dir("sf0.001"), "messages")
+    assert plan_text(activity_events(messages)).count("FileScan parquet") == 1
