@@ -96,7 +96,7 @@ class Level:
         edges = np.arange(((self.most - self.least) >> self.shift) + 2)
         self.begin = np.searchsorted(keys >> self.shift, edges)
         self.keys = MonotoneSequence(keys, f"{path}-keys")
-        self.counts = _mapped(counts, f"{path}-counts")
+        self.counts = _mapped(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))), f"{path}-counts")
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         """Count of each run; 0 where it is missing."""
@@ -131,32 +131,44 @@ def _runs(tokens: np.ndarray, bounds: np.ndarray, order: int):
         yield at, (hashes[at] >> U(64 - _KEY_BITS)).view(np.int64)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes as the largest needs, all last bytes first, compressed.
+
+    The first bytes are mostly zero and small counts take a bit or two, which Spark's
+    own faster compression of shuffled rows doesn't find.
+    """
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(numbers).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    width, size = packed[0], int.from_bytes(packed[1:5])
+    planes = pa.decompress(packed[5:], width * size, "zstd", asbytes=True)
+    numbers = np.zeros((size, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, size).T
+    return numbers.view("<i8").ravel()
+
+
 def _packed(keys: np.ndarray) -> bytes:
-    """Ascending keys as their differences, in as many bytes as the largest one has."""
-    steps = np.diff(keys, prepend=0)
-    width = max(1, -(-int(steps[1:].max(initial=0)).bit_length() // 8))
-    return keys[:1].tobytes() + bytes([width]) + steps[1:].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """Ascending keys as the first one and the differences."""
+    return keys[:1].tobytes() + _planes(np.diff(keys))
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    width = packed[8]
-    steps = np.zeros(((len(packed) - 9) // width + 1, 8), np.uint8)
-    steps[0] = np.frombuffer(packed, np.uint8, 8)
-    steps[1:, :width] = np.frombuffer(packed, np.uint8, offset=9).reshape(-1, width)
-    return np.cumsum(steps.view("<i8").ravel())
+    return np.cumsum(np.concatenate((np.frombuffer(packed, np.int64, 1), _numbers(packed[8:]))))
 
 
-def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes as the largest needs, all last bytes first: they compress well."""
-    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + counts.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def _closed(texts: pa.Array) -> bytes:
+    """Texts as one compressed piece: they are written and shuffled, and plain rows take more space."""
+    batch, out = pa.record_batch([texts], names=["text"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
 
-def _wide(narrow: bytes) -> np.ndarray:
-    planes = np.frombuffer(narrow, np.uint8, offset=1).reshape(narrow[0], -1)
-    counts = np.zeros((planes.shape[1], 8), np.uint8)
-    counts[:, :narrow[0]] = planes.T
-    return counts.view("<i8").ravel()
+def _opened(closed: pa.Scalar) -> pa.Array:
+    return pa.ipc.open_stream(closed.as_buffer()).read_next_batch().column(0)
 
 
 def _text_blocks(batches):
@@ -165,9 +177,9 @@ def _text_blocks(batches):
         _, offsets = text_bytes(batch.column(2))
         for a, b in slices(offsets):
             ends = pa.array([0, b - a], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(ends, pa.concat_arrays([c[a:b]])) for c in batch.columns],
-                names=["ids", "learn", "texts"])
+            ids, learn = (pa.ListArray.from_arrays(ends, pa.concat_arrays([c[a:b]])) for c in batch.columns[:2])
+            yield pa.RecordBatch.from_arrays([ids, learn, pa.array([_closed(batch.column(2)[a:b])], pa.binary())],
+                                             names=["ids", "learn", "texts"])
 
 
 def _questions(order: int, parts: int):
@@ -177,7 +189,7 @@ def _questions(order: int, parts: int):
         for batch in batches:
             for k in range(len(batch)):
                 learn = batch.column(1)[k].values.to_numpy(zero_copy_only=False).astype(bool)
-                for _, _, tokens, bounds in _token_rows(batch.column(2)[k].values):
+                for _, _, tokens, bounds in _token_rows(_opened(batch.column(2)[k])):
                     learned = np.repeat(learn, np.diff(bounds))
                     for size, (at, keys) in enumerate(_runs(tokens, bounds, order), 1):
                         by_key = np.argsort(keys)
@@ -194,7 +206,7 @@ def _questions(order: int, parts: int):
                             [pa.array(own.astype(np.int32)), pa.array(np.full(len(own), batch.column(0)[k].as_py())),
                              pa.array(np.full(len(own), size, np.int32)),
                              pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
-                             pa.array([_narrow(counts[a:b]) for a, b in cuts], pa.binary())],
+                             pa.array([_planes(counts[a:b]) for a, b in cuts], pa.binary())],
                             names=["part", "block", "size", "keys", "counts"])
 
     return run
@@ -210,10 +222,11 @@ def _answers(batches):
         for part, block, size, keys, counts in zip(*batch.columns, strict=True):
             asked.setdefault(size.as_py(), []).append(
                 (part.as_py(), block.as_py(), keys.as_py(), counts.as_py()))
-    with tempfile.TemporaryDirectory(prefix="ngrams-") as folder:
-        for size in sorted(asked):
+    for size in sorted(asked):
+        # A folder for each length, so that only one is on disk at a time.
+        with tempfile.TemporaryDirectory(prefix="ngrams-") as folder:
             rows = asked.pop(size)
-            counts = np.concatenate([_wide(r[3]) for r in rows])
+            counts = np.concatenate([_numbers(r[3]) for r in rows])
             keys = np.concatenate([_unpacked(r[2]) for r in rows])[counts > 0]
             order = np.argsort(keys)
             keys, counts = keys[order], counts[counts > 0][order].astype(np.int64)
@@ -222,8 +235,8 @@ def _answers(batches):
             level = Level(keys[first], totals, os.path.join(folder, str(size)))
             del keys, counts, order
             if size == 1:
-                rows.append((None, None, None, _narrow(np.array([totals.sum(), len(totals)]))))
-            told = [_narrow(level[_unpacked(r[2])]) if r[2] else r[3] for r in rows]
+                rows.append((None, None, None, _planes(np.array([totals.sum(), len(totals)]))))
+            told = [_planes(level[_unpacked(r[2])]) if r[2] else r[3] for r in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int64()),
                  pa.array([size] * len(rows), pa.int32()), pa.array(told, pa.binary())],
@@ -252,7 +265,7 @@ def _scores(order: int, total: int, kinds: int, strength: float):
         for batch in batches:
             for k in range(len(batch)):
                 answers = _by_size(batch.column(2)[k].values, order)
-                for _, _, tokens, bounds in _token_rows(batch.column(1)[k].values):
+                for _, _, tokens, bounds in _token_rows(_opened(batch.column(1)[k])):
                     counts = []
                     for (at, keys), told in zip(_runs(tokens, bounds, order), answers, strict=True):
                         counts.append(np.zeros(len(tokens), np.int64))
@@ -272,7 +285,7 @@ def _by_size(answers: pa.StructArray, order: int) -> list[np.ndarray]:
     size, part = (answers.field(c).to_numpy() for c in ("size", "part"))
     counts = answers.field("counts")
     return [np.concatenate([np.zeros(0, np.int64), *(
-        _wide(counts[int(k)].as_py()) for k in np.lexsort((part, size)) if size[k] == wanted)])
+        _numbers(counts[int(k)].as_py()) for k in np.lexsort((part, size)) if size[k] == wanted)])
         for wanted in range(1, order + 1)]
 
 
@@ -288,7 +301,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.col(text).alias("text"))
-    blocks = written(rows.mapInArrow(_text_blocks, "ids array<long>, learn array<boolean>, texts array<string>")
+    blocks = written(rows.mapInArrow(_text_blocks, "ids array<long>, learn array<boolean>, texts binary")
                      .select(F.monotonically_increasing_id().alias("block"), "*"), "text-blocks")
     # What one task adds up stays the same as the text grows.
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_RANGE)
@@ -297,7 +310,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str
         .mapInArrow(_questions(order, parts), "part int, block long, size int, keys binary, counts binary")
         .repartitionById(parts, F.col("part"))
         .mapInArrow(_answers, "part int, block long, size int, counts binary"), "run-counts")
-    words = [_wide(bytes(r.counts)) for r in answers.filter("block IS NULL").collect()]
+    words = [_numbers(bytes(r.counts)) for r in answers.filter("block IS NULL").collect()]
     total, kinds = np.sum(words, axis=0).tolist() if words else (0, 0)
     told = (answers.filter("block IS NOT NULL").groupBy("block")
             .agg(F.collect_list(F.struct("size", "part", "counts")).alias("answers")))

@@ -244,3 +244,15 @@ def test_pipeline_keeps_one_of_each(spark, docs):
         assert docs_after.columns == docs.columns
         docs = docs_after
     assert sorted(r.doc_id for r in docs.collect()) == [-3, 1, 7, 8, 10, 12, 13, 14]
+
+
+def test_hashes_and_counts_travel_in_few_bits():
+    rng = np.random.default_rng(0)
+    keys, counts = np.unique(rng.integers(0, 1 << 51, 20_000)), rng.geometric(0.7, 20_000) - 1
+    for own in (keys, keys[:2], keys[:1]):
+        assert ngram_model._unpacked(ngram_model._packed(own)).tolist() == own.tolist()
+    for own in (counts, counts[:0], np.array([1 << 40, 3, 0])):
+        assert ngram_model._numbers(ngram_model._planes(own)).tolist() == own.tolist()
+    # In whole bytes, each of these hashes would take six and each count one.
+    assert len(ngram_model._packed(keys)) < 5.1 * len(keys)
+    assert len(ngram_model._planes(counts)) < len(counts) / 3
