@@ -52,15 +52,20 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def sequence_hashes(values: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, ... ``len(values)`` values, which are 64-bit hashes themselves."""
+    out = np.zeros(len(values) + 1, U)
+    np.cumsum(values * powers(len(values) + 1)[0][:len(values)], out=out[1:])
+    return out
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Hashes of the first 0, 1, ... ``len(data)`` bytes."""
-    out = np.zeros(len(data) + 1, U)
-    np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][:len(data)], out=out[1:])
-    return out
+    return sequence_hashes(_BYTE_VALUES[data])
 
 
 def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte range; equal bytes give equal hashes wherever they lie."""
+    """Hash of each range of bytes or values; equal ones give equal hashes wherever they lie."""
     return mix((prefix[ends] - prefix[starts]) * powers(len(prefix))[1][starts])
 
 
@@ -88,12 +93,17 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 class Words:
-    """The words of some documents: byte ranges, hashes, and each document's word range."""
+    """The words of some documents: byte ranges, hashes, and each document's word range.
+
+    Words also end at the byte offsets in ``breaks``.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray,
+                 breaks: np.ndarray | tuple = ()):
         inside = word_bytes[data]
         edges = np.zeros(len(data) + 1, bool)
         edges[offsets] = True  # a document's end also ends its last word
+        edges[np.asarray(breaks, np.int64)] = True
         begins = inside & np.concatenate(([True], ~inside[:-1])) if len(data) else inside
         begins = begins | (inside & edges[:-1])
         stops = inside & np.concatenate((~inside[1:], [True])) if len(data) else inside

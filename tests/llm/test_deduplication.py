@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -77,14 +78,22 @@ def test_similar_sets_share_a_signature(n, percent, random):
 
 @pytest.mark.parametrize("least", [None, 5])
 def test_repeated_lines(docs, least):
-    seen, expected = set(), {}
+    seen, passages, expected = set(), {}, {}
     for i, t in sorted(TEXTS):
-        lines = []
-        for line in (t or "").split("\n"):
+        t = t or ""
+        words, gone = list(re.finditer(r"[\u3000-\u9fff]|[^ \t-\r\u3000-\u9fff]+", t)), np.zeros(len(t), bool)
+        for k in range(len(words) - 49):
+            if passages.setdefault(_plain(" ".join(w[0].lower() for w in words[k:k + 50])), i) != i:
+                gone[words[k].start():words[k + 49].end()] = True
+        lines, start = [], 0
+        for line in t.split("\n"):
             key = " ".join(line.lower().split())
             long = len(key.replace(" ", "")) >= (least or 1)
-            lines.append("" if long and key in seen else line)
+            own = gone[start:start + len(line)] | (long and key in seen)
+            pieces = ((cut, "".join(c for _, c in piece)) for cut, piece in groupby(zip(own, line), lambda c: c[0]))
+            lines.append("".join(piece for cut, piece in pieces if not (cut and piece.strip())))
             seen |= {key} if long else set()
+            start += len(line) + 1
         expected[i] = "\n".join(lines)
     rows = line_dedup.drop_repeated_lines(docs, least_run=1, **({"least_chars": least} if least else {})).collect()
     assert {r.doc_id: r.text for r in rows} == expected
@@ -108,6 +117,35 @@ def test_only_long_runs_of_repeated_lines_go(spark):
         1: (texts[0][1], 0), 2: ("own text\n\n\n\n", 3), 3: (texts[2][1], 0)}
 
 
+def test_copied_passages_go_wherever_their_lines_end(spark):
+    # Texts made up for the test: a passage of 60 words inside longer lines, wrapped anew, and 49 words of it.
+    passage = [f"Wört{k}" for k in range(60)]
+    chinese = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    texts = {1: "One begins " + " ".join(passage) + " and ends.", 2: "Two: " + " ".join(passage[:30]) + "\n"
+             + "  ".join(passage[30:]).replace("W", "w") + " is over.", 3: "Three " + " ".join(passage[:49]) + " own",
+             4: "前言" + chinese + "。", 5: "另外" + chinese + "完"}
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows.collect()} == {
+        1: (texts[1], 0), 2: ("Two: \n is over.", 2), 3: (texts[3], 0), 4: (texts[4], 0), 5: ("另外完", 1)}
+
+
+@pytest.mark.parametrize("size", [5, 12])
+def test_passages_of_earlier_documents(spark, size):
+    """Against all passages of all texts, which are made up of few words so that many repeat."""
+    draw = np.random.default_rng(size)
+    pool = [" ".join(draw.choice(["a", "B", "cé", "d,"], 30)) for _ in range(4)]
+    texts = [(i, " ".join(p[draw.integers(9):draw.integers(20, 60)] for p in draw.choice(pool, 3))) for i in range(40)]
+    first, expected = {}, set()
+    for i, t in texts:
+        words = list(re.finditer(r"\S+", t))
+        for k in range(len(words) - size + 1):
+            key = tuple(w[0].lower() for w in words[k:k + size])
+            if first.setdefault(key, i) != i:
+                expected |= {(i, c) for c in range(words[k].start(), words[k + size - 1].end())}
+    found = line_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), size).collect()
+    assert {(r.doc_id, c) for r in found for c in range(r.start, r.stop)} == expected
+
+
 @pytest.mark.parametrize("length", [20, 200])
 def test_repeated_passages(docs, length):
     raw = {i: (t or "").encode() for i, t in TEXTS}
