@@ -58,8 +58,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     dealt = lambda count: F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
     there = rows.select(dealt(parts).alias("part"), every(query_parts).alias("query_part"), "vec_id", "v")
+    # With names of its own: Spark may drop columns that both sides share when only rows are counted.
     asked = rows.filter("asks").select(every(parts).alias("part"), dealt(query_parts).alias("query_part"),
-                                       "row", "vec_id", "v")
+                                       "row", F.col("vec_id").alias("query_id"), F.col("v").alias("wanted"))
 
     def tile(found: pa.Table, queries: pa.Table) -> pa.Table:
         return _best_in_tile(found, queries, k)
@@ -74,8 +75,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 def _best_in_tile(found: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if not found.num_rows or not queries.num_rows:  # a group that one side lacks comes without columns
         return pa.table({name: pa.array([], pa.int64()) for name in ("row", "query_id", "vec_id", "score")})
-    ids, asked = found["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    values, wanted = _matrix(found["v"]), _matrix(queries["v"])
+    ids, asked = found["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+    values, wanted = _matrix(found["v"]), _matrix(queries["wanted"])
     width = max(values.shape[1], wanted.shape[1])
     values, wanted = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (values, wanted))
     best = [(np.zeros(0, np.int64),) * 3]
