@@ -55,7 +55,7 @@ _RUN = "seeds array<long>, wholes array<long>, ids array<long>, starts array<lon
 
 
 def _landmark_blocks(length: int, parts: int):
-    """One row per batch and range of landmark hashes.
+    """One row per batch and part of the landmarks.
 
     Surroundings that occur twice within the batch are settled here: all but two
     of them go on as settled spans only, however many there are.
@@ -76,7 +76,7 @@ def _landmark_blocks(length: int, parts: int):
             order = np.lexsort((whole, seed))
             same = np.concatenate(([False], (whole[order][1:] == whole[order][:-1]) & (seed[order][1:] == seed[order][:-1])))
             settled = order[np.flatnonzero(same & np.concatenate(([False], same[:-1])))]
-            part = ((seed >> U(32)) * U(parts)) >> U(32)
+            part = ((mix(seed) >> U(32)) * U(parts)) >> U(32)  # landmarks have small hashes: mixed, they spread evenly
             seed = seed.view(np.int64)
             seed[settled] = 0  # a landmark no longer, only a span
             part[settled] = np.arange(len(settled)) % parts
@@ -92,7 +92,7 @@ def _landmark_blocks(length: int, parts: int):
 
 
 def _settle(length: int):
-    """Split one range of landmarks into spans that surely repeat and runs that must be sorted."""
+    """Split one part of the landmarks into spans that surely repeat and runs that must be sorted."""
 
     def run(batches):
         held = [[] for _ in range(6)]

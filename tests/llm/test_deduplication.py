@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -160,6 +161,15 @@ def test_repeated_passages(docs, length):
         assert sum(s.stop - s.start for s in r.removed) == gone.sum()
 
 
+def test_landmarks_spread_evenly():
+    """Every part has its share, so none outgrows the memory of its task."""
+    letters = np.random.default_rng(1).integers(97, 123, (20, 5000), np.uint8)  # texts made up for the test
+    docs = pa.RecordBatch.from_pydict({"doc_id": range(20), "text": [bytes(x).decode() for x in letters]})
+    blocks, = repeated_passages._landmark_blocks(200, 8)(iter([docs]))
+    sizes = np.array([len(x) for x in blocks.column("seeds")])
+    assert len(sizes) == 8 and sizes.min() > 0.7 * sizes.mean() and sizes.max() < 1.3 * sizes.mean()
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text("ab", min_size=4, max_size=30), min_size=1, max_size=8))
 def test_suffixes_are_sorted(texts):
