@@ -9,8 +9,7 @@ The ids agree with encoding the whole text at once.
 """
 
 import re
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,39 +22,88 @@ WINDOW_BYTES = 24
 CHUNK_BYTES = 512
 CACHED_CHUNKS = 20_000
 CACHED_PIECES = 300_000
+WAITING_CHARS = 1 << 20
+JOINED_PIECES = 200
 
 # Unicode white space.  Byte-level tokenizers split words there, so tokens never
 # reach from another character into the white space after it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = frozenset(re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001)))))
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _FIRST_BREAK = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 _LAST_BREAK = re.compile(f"(?s:.*)[^{_SPACE}](?=[{_SPACE}])")
 
 
+class _Stretch:
+    """Text that starts and ends where tokens break, then its ids as 32-bit numbers."""
+
+    __slots__ = ("ids", "text")
+
+    def __init__(self, text: str):
+        self.text, self.ids = text, b""
+
+
 class ChunkEncoder:
-    """Encodes texts with one tokenizer, remembering chunks and the pieces between white space."""
+    """Encodes texts with one tokenizer, remembering chunks and the pieces between white space.
+
+    New stretches wait until there is enough text to encode all their new pieces at once.
+    With ``sizes``, the bytes of each token, many pieces are encoded as one text.
+    """
 
-    def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_batch: Callable[[list[str]], list[list[int]]], sizes: np.ndarray | None = None):
         self._encode_batch = encode_batch
-        self._chunks: dict[bytes, tuple[str, np.ndarray | None, str]] = {}
-        self._pieces: dict[str, list[int]] = {}
+        self._sizes = sizes
+        self._chunks: dict[bytes, tuple[str, _Stretch | None, str]] = {}
+        self._pieces: dict[str, bytes] = {}
+        self._waiting: list[_Stretch] = []
+        self._waiting_chars = 0
+
+    def _stretch(self, text: str) -> _Stretch:
+        self._waiting.append(found := _Stretch(text))
+        self._waiting_chars += len(text)
+        if self._waiting_chars > WAITING_CHARS:
+            self._encode_waiting()
+        return found
 
-    def _encode(self, text: str) -> np.ndarray:
-        """Ids of a text that starts and ends where tokens break."""
-        pieces = _PIECE.findall(text)
+    def _encode_waiting(self) -> None:
+        pieces = [_PIECE.findall(s.text) for s in self._waiting]
         known = self._pieces
-        if missing := {p for p in pieces if p not in known}:
+        if missing := set().union(*pieces).difference(known):
             if len(known) + len(missing) > CACHED_PIECES:
                 known.clear()
-                missing = set(pieces)
-            missing = list(missing)
-            known.update(zip(missing, self._encode_batch(missing), strict=True))
-        return np.array(list(chain.from_iterable(map(known.__getitem__, pieces))), np.int32)
-
-    def _chunk(self, raw: bytes) -> tuple[str, np.ndarray | None, str]:
-        """Text up to the first safe break, ids from there to the last one, text after it.
-
-        A chunk without a safe break is all ragged: the ids are None.
+                missing = set().union(*pieces)
+            joined = self._encode_joined(missing) if self._sizes is not None else {}
+            known.update(joined)
+            alone = list(missing.difference(joined))
+            known.update((p, np.array(ids, np.int32).tobytes())
+                         for p, ids in zip(alone, self._encode_batch(alone), strict=True))
+        for stretch, own in zip(self._waiting, pieces, strict=True):
+            stretch.text, stretch.ids = "", b"".join(map(known.__getitem__, own))
+        self._waiting, self._waiting_chars = [], 0
+
+    def _encode_joined(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of the pieces that can be encoded together, which saves most of the cost of a call.
+
+        Tokens break between a piece that ends with a visible character and one that
+        starts with white space.  The tokens' sizes tell which ids belong to which
+        piece.  Where they don't add up, as with a tokenizer that changes texts first,
+        there are none.
+        """
+        joined = [p for p in pieces if p[0] in _SPACES and p[-1] not in _SPACES]
+        found = self._encode_batch(["".join(joined[k:k + JOINED_PIECES]) for k in range(0, len(joined), JOINED_PIECES)])
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(own, np.int32) for own in found)])
+        stops = np.concatenate(([0], np.cumsum(self._sizes[ids])))
+        wanted = np.cumsum([0, *(len(p.encode()) for p in joined)])
+        ends = np.searchsorted(stops, wanted)
+        if stops[-1] != wanted[-1] or (stops[ends] != wanted).any():
+            return {}
+        raw, ends = ids.tobytes(), (ends * ids.itemsize).tolist()
+        return {p: raw[a:b] for p, a, b in zip(joined, ends[:-1], ends[1:], strict=True)}
+
+    def _chunk(self, raw: bytes) -> tuple[str, _Stretch | None, str]:
+        """Text up to the first safe break, the stretch from there to the last one, text after it.
+
+        A chunk without a safe break is all ragged: it has no stretch.
         """
         found = self._chunks.get(raw)
         if found is None:
@@ -63,29 +111,33 @@ class ChunkEncoder:
             found = text, None, ""
             if first := _FIRST_BREAK.search(text):
                 start, stop = first.end(), _LAST_BREAK.match(text).end()
-                found = text[:start], self._encode(text[start:stop]), text[stop:]
+                found = text[:start], self._stretch(text[start:stop]), text[stop:]
             if len(self._chunks) >= CACHED_CHUNKS:
                 self._chunks.clear()
             self._chunks[raw] = found
         return found
 
-    def encode(self, raw: bytes, cuts: list[int]) -> np.ndarray:
-        """Ids of the whole text; ``cuts`` are byte positions between characters."""
-        parts, seam, start = [], [], 0
+    def _stretches(self, raw: bytes, cuts: list[int]) -> list[_Stretch]:
+        found, seam, start = [], [], 0
         for cut in [*cuts, len(raw)]:
-            head, ids, tail = self._chunk(raw[start:cut])
+            head, inner, tail = self._chunk(raw[start:cut])
             start = cut
             seam.append(head)
-            if ids is not None:
-                self._close(seam, parts)
-                parts.append(ids)
+            if inner is not None:
+                found += self._stretch("".join(seam)), inner
                 seam = [tail]
-        self._close(seam, parts)
-        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+        found.append(self._stretch("".join(seam)))
+        return found
 
-    def _close(self, seam: list[str], parts: list[np.ndarray]) -> None:
-        if text := "".join(seam):
-            parts.append(self._encode(text))
+    def encode_all(self, texts: Iterable[tuple[bytes, list[int]]]) -> list[np.ndarray]:
+        """Ids of each whole text, given with byte positions between characters to cut it at."""
+        found = [self._stretches(raw, cuts) for raw, cuts in texts]
+        self._encode_waiting()
+        return [np.frombuffer(b"".join([s.ids for s in own]), np.int32) for own in found]
+
+    def encode(self, raw: bytes, cuts: list[int]) -> np.ndarray:
+        """Ids of one whole text."""
+        return self.encode_all([(raw, cuts)])[0]
 
 
 def chunk_cuts(data: np.ndarray, chunk: int = CHUNK_BYTES, window: int = WINDOW_BYTES) -> np.ndarray:
@@ -112,9 +164,12 @@ def _worker(model: str) -> tuple:
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        encoder = ChunkEncoder(lambda texts: [
-            e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        _workers[model] = encoder, token_bytes(tokenizer)
+        table = TokenTable(token_bytes(tokenizer))
+
+        def encode_batch(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        _workers[model] = ChunkEncoder(encode_batch, table.sizes), table
     return _workers[model]
 
 
@@ -133,10 +188,23 @@ def token_bytes(tokenizer) -> list[bytes]:
             for k in range(max(vocabulary, default=-1) + 1)]
 
 
-def decoded_texts(table: list[bytes], ids: np.ndarray, ends: np.ndarray) -> list[str]:
-    """The text of each list of ids; ``ends`` are the lists' bounds in ``ids``."""
-    return [b"".join(map(table.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")
-            for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+class TokenTable:
+    """The bytes of all tokens in one array, to decode many ids at once."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def text(self, ids: np.ndarray) -> str:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self._starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())
+        return self._data[places].tobytes().decode("utf-8", "replace")
+
+    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The text of each list of ids; ``ends`` are the lists' bounds in ``ids``."""
+        return [self.text(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
 
 def _model(path: str) -> str:
@@ -171,7 +239,7 @@ def round_trip(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, text: string>")
     def both(texts: pa.Array) -> pa.Array:
         ids = _ids(texts, model.value)
-        decoded = decoded_texts(_worker(model.value)[1], ids.values.to_numpy(), ids.offsets.to_numpy())
+        decoded = _worker(model.value)[1].texts(ids.values.to_numpy(), ids.offsets.to_numpy())
         return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "text"])
 
     return both(text)
@@ -180,10 +248,8 @@ def round_trip(text: Column, tokenizer_file: str) -> Column:
 def _ids(texts: pa.Array, model: str) -> pa.ListArray:
     encoder = _worker(model)[0]
     data, offsets = text_bytes(texts)
-    ids = []
-    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-        own = data[start:end]
-        ids.append(encoder.encode(own.tobytes(), chunk_cuts(own).tolist()))
+    own = (data[start:end] for start, end in zip(offsets[:-1], offsets[1:], strict=True))
+    ids = encoder.encode_all((text.tobytes(), chunk_cuts(text).tolist()) for text in own)
     ends = np.cumsum([0, *map(len, ids)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
         np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32()))
@@ -202,6 +268,6 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     def decode(column: pa.Array) -> pa.Array:
         lengths = np.array([len(row) if row.is_valid else 0 for row in column], np.int64)
         own = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        return pa.array(decoded_texts(_worker(model.value)[1], own, np.concatenate(([0], np.cumsum(lengths)))), pa.string())
+        return pa.array(_worker(model.value)[1].texts(own, np.concatenate(([0], np.cumsum(lengths)))), pa.string())
 
     return decode(ids)

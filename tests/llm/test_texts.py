@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from casewatch.llm import bpe, decontamination, language_id, ngram_model, queries, surrogates, web_archive
 from tests.conftest import data_dir
@@ -57,6 +57,38 @@ def encoder(tokenizer_file):
     return library, bpe.ChunkEncoder(lambda texts: [e.ids for e in library.encode_batch(texts, add_special_tokens=False)])
 
 
+@pytest.fixture(scope="module")
+def joining_encoder(tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    return library, bpe.ChunkEncoder(lambda texts: [e.ids for e in library.encode_batch(texts, add_special_tokens=False)],
+                                     bpe.TokenTable(bpe.token_bytes(library)).sizes)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("ab '\n\t\x1c\x85　é漢!1s<|endoftext|>") | st.characters(codec="utf-8"), max_size=60), max_size=4))
+def test_joined_pieces_give_the_same_tokens(joining_encoder, texts):
+    library, chunks = joining_encoder
+    found = chunks.encode_all((t.encode(), []) for t in texts)
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("changed", [False, True])
+def test_new_words_are_encoded_together(tokenizer_file, changed):
+    library, given_texts = Tokenizer.from_file(tokenizer_file), []
+    if changed:  # ids then stand for other bytes than those of the text
+        library.normalizer = normalizers.NFD()
+
+    def encode_batch(texts):
+        given_texts.extend(texts)
+        return [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+    text = " ".join(f"wörd{k}" for k in range(5000))
+    chunks = bpe.ChunkEncoder(encode_batch, bpe.TokenTable(bpe.token_bytes(library)).sizes)
+    cuts = bpe.chunk_cuts(np.frombuffer(text.encode(), np.uint8)).tolist()
+    assert chunks.encode(text.encode(), cuts).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert changed or len(given_texts) < 100
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 10])
 def test_benchmark_passages(spark, docs, index_bytes):
     items = [("b", "ONE two"), ("a", " ".join(STORY.split()[30:50])), ("c", None), ("d", "?!"), (None, "one"), ("e", "one two")]
